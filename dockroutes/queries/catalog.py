@@ -12,6 +12,7 @@ from dockroutes.queries import (
     estimates,
     fleet,
     ingest,
+    learning,
     network,
     reports,
     riders,
@@ -37,6 +38,7 @@ TOPICS = (
     streams,
     network,
     estimates,
+    learning,
 )
 
 QUERIES: dict[str, Query] = {
