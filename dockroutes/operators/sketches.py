@@ -92,11 +92,12 @@ def estimate_heavy_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("trips"),
             F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"),
         )
+        # Without a grouping key, Spark's sketch merge fails in any task that gets no rows.
+        .groupBy(F.lit("all").alias("merger"))
         .agg(
             F.sum("trips").alias("trips"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
-        .where(F.col("trips") > 0)
     )
     heavy = merged.select("trips", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
     parts = F.split("item", ":", 2)

@@ -7,10 +7,13 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,9 +57,9 @@ def trip(trip_id: int, start: str | None, end: str | None, **columns: object) ->
     return {"trip_id": trip_id, "start_station_id": start, "end_station_id": end, **defaults, **columns}
 
 
-def _sort_key(row: tuple) -> list:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return [(known, str(value)) for known, value in exact if known] + [(False, repr(row))]
+def _sort_key(row: tuple) -> tuple[str, str]:
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), repr(row)
 
 
 def tuples(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
@@ -110,3 +113,24 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark names them anew in every write."""
+    return set(folder.rglob("part-*.parquet"))
+
+
+class Stopped(Exception):
+    """Stands in for the application being killed."""
+
+
+def stop_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, after: int = 0) -> None:
+    """Let ``after`` calls of a function pass, make the next raise :class:`Stopped`, then heal."""
+    original, calls = getattr(owner, name), count()
+
+    def stopping(*arguments: object, **options: object) -> object:
+        if next(calls) == after:
+            raise Stopped(name)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, stopping)
