@@ -95,6 +95,14 @@ def store_trips_by_user(spark: SparkSession, trips: str, output: str) -> JobResu
     return finished("trips by user", table.read(), buckets=table.buckets)
 
 
+def fetch_user_trips(spark: SparkSession, store: str, user_id: str) -> JobResult:
+    """Fetch one user's trips from the trips saved by user."""
+    table = user_trip_table(spark, store)
+    if not table.exists():
+        raise FileNotFoundError(f"No trips have been saved in {store}")
+    return finished("user trips", table.fetch_one(user_id))
+
+
 def run_user_document_report(
     spark: SparkSession, user_docs: str, period: Period, output: str
 ) -> JobResult:
