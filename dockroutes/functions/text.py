@@ -26,13 +26,22 @@ def is_decimal_number(text: Column) -> Column:
     return text.rlike(DECIMAL_NUMBER)
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a CSV record, still quoted; null if the quoting is not valid.
+def csv_fields(line: Column, count: int) -> Column:
+    """The first ``count`` fields of a CSV record, possibly still quoted.
 
-    A field is either bare, with no quote or comma, or wholly quoted with inner quotes doubled.
+    Null unless every field of the line is either bare, with no quote or comma, or wholly quoted
+    with inner quotes doubled. Most records quote no field or all of them and have no inner quotes;
+    a plain split handles those much faster than the patterns do.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
-    return F.when(line.rlike(CSV_RECORD), fields)
+    # If all fields are quoted, this leaves no quote, and a line break before and after each field.
+    unwrapped = F.replace(F.concat(F.lit('",'), line, F.lit(',"')), F.lit('","'), F.lit("\n"))
+    all_quoted = ~unwrapped.contains('"') & ~line.contains("\n")
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
+    return (
+        F.when(~line.contains('"'), F.slice(F.split(line, ",", count + 1), 1, count))
+        .when(all_quoted, F.slice(F.split(unwrapped, "\n", count + 2), 2, count))
+        .when(line.rlike(CSV_RECORD), F.slice(matched, 1, count))
+    )
 
 
 def csv_value(fields: Column, position: int) -> Column:
@@ -44,3 +53,8 @@ def csv_value(fields: Column, position: int) -> Column:
         .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
         .otherwise(field)
     )
+
+
+def may_hold_csv_value(line: Column, value: str) -> Column:
+    """A quick test that is true at least for every record with a field equal to ``value``."""
+    return line.contains(value.replace('"', '""'))

@@ -11,17 +11,18 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dockroutes.schemas import TIME
+
 EPOCH = datetime(1970, 1, 1)
 
-# M/d/yyyy H:mm:ss, as in trip files, and yyyyMMddHHmmss, as in request files. The patterns rule
-# out year 0 and second 60, which Spark would accept; the calendar rules out the rest.
-SLASHED_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-5][0-9]\z"
-PACKED_TIME = r"\A(?!0000)[0-9]{12}[0-5][0-9]\z"
+# M/d/yyyy H:mm:ss, as in trip files, and yyyyMMddHHmmss, as in request files. There is no year 0.
+SLASHED_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d:\d\d)\z"
+PACKED_TIME = r"\A(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
 
 
 def wall_clock(value: datetime) -> Column:
     """A literal zone-less time. ``F.lit`` would read the value in the machine's zone."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value.isoformat()).cast(TIME)
 
 
 def day_of(time: Column) -> Column:
@@ -36,7 +37,7 @@ def month_of(time: Column) -> Column:
 
 def hour_start(time: Column) -> Column:
     """A time rounded down to the whole hour."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return day_of(time).cast(TIME) + F.make_dt_interval(hours=F.hour(time))
 
 
 def is_weekend(time: Column) -> Column:
@@ -56,16 +57,15 @@ def epoch_seconds(time: Column) -> Column:
     return seconds_between(wall_clock(EPOCH), time)
 
 
+def _parse_as(text: Column, pattern: str, iso_form: str) -> Column:
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_form)).try_cast(TIME)
+
+
 def parse_slashed_time(text: Column) -> Column:
     """Read ``M/d/yyyy H:mm:ss``; null unless the text is exactly that and a real time."""
-    parts = F.split(F.translate(text, " :", "//"), "/")
-    month, day, year, hour, minute, second = (F.get(parts, i).cast("int") for i in range(6))
-    parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(text.rlike(SLASHED_TIME), parsed)
+    return _parse_as(text, SLASHED_TIME, "$3-$1-$2 $4")
 
 
 def parse_packed_time(text: Column) -> Column:
     """Read ``yyyyMMddHHmmss``; null unless the text is exactly that and a real time."""
-    year = text.substr(1, 4).cast("int")
-    rest = (text.substr(position, 2).cast("int") for position in range(5, 15, 2))
-    return F.when(text.rlike(PACKED_TIME), F.try_make_timestamp_ntz(year, *rest))
+    return _parse_as(text, PACKED_TIME, "$1-$2-$3 $4:$5:$6")

@@ -43,10 +43,10 @@ def count_user_routes(trips: DataFrame) -> DataFrame:
     return count_routes(complete(trips, "user_id"), "user_id")
 
 
-def count_daily_routes(trips: DataFrame) -> DataFrame:
-    """Trips per ``trip_date`` and route."""
+def count_daily_routes(trips: DataFrame, *keys: Column | str) -> DataFrame:
+    """Trips per ``trip_date`` and route, within ``keys`` if given."""
     trip_date = day_of(F.col("start_time")).alias("trip_date")
-    return count_routes(complete(trips, "start_time"), trip_date)
+    return count_routes(complete(trips, "start_time"), *keys, trip_date)
 
 
 def count_monthly_routes(trips: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockroutes.functions.times import epoch_seconds, hour_start
 from dockroutes.operators.ordered import OrderedGroups
+from dockroutes.operators.skew import as_lookup
 
 PICKUP, RETURN, SERVICE = "pickup", "return", "service"
 EVENT_ORDER = ("event_time", "event_id")
@@ -104,7 +105,7 @@ def overdue_pickups(events: DataFrame, allowed: timedelta) -> DataFrame:
     )
     pickups = usable.where(F.col("kind") == PICKUP).withColumn("slot", slot)
     return (
-        pickups.join(returns, ["board_id", "slot"], "left")
+        pickups.join(as_lookup(returns), ["board_id", "slot"], "left")
         .where(~returned.eqNullSafe(True))
         .select("event_id", "board_id", "user_id", "station_id", "event_time")
         .distinct()

@@ -1,12 +1,13 @@
-"""Row selections on trips. All of them reach the Parquet scan as pushed filters."""
+"""Row selections on trips, written so that Spark can push them into the scan."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockroutes.functions.times import month_of, wall_clock
 from dockroutes.periods import Period
-from dockroutes.schemas import END, ROUTE, START
+from dockroutes.schemas import END, ROUTE, START, START_MONTH
 
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
@@ -29,8 +30,20 @@ def each_trip_once(trips: DataFrame, *columns: Column | str) -> DataFrame:
     return trips.select("trip_id", *columns).distinct()
 
 
+def with_start_month(trips: DataFrame) -> DataFrame:
+    """Add the column by which stored trip tables are partitioned."""
+    return trips.withColumn(START_MONTH, month_of(F.col("start_time")))
+
+
 def in_period(trips: DataFrame, period: Period, *, inclusive: bool = True) -> DataFrame:
-    """Trips that start within the period, or strictly between its bounds."""
+    """Trips that start within the period, or strictly between its bounds.
+
+    Spark does not use Parquet statistics for zone-less times, so other months are skipped unread
+    only in a table that is partitioned by ``start_month``.
+    """
+    if START_MONTH in trips.columns:
+        months = (month_of(wall_clock(bound)) for bound in (period.start, period.end))
+        trips = trips.where(F.col(START_MONTH).cast("date").between(*months))
     return trips.where(period.encloses(F.col("start_time"), inclusive=inclusive))
 
 

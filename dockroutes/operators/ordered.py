@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ DEFAULT_GROUP_ROWS = 20_000
 # ordinary window gives the same result.
 MAX_SLICED_GROUPS = 10_000
 
-GROUP, SLICE, CARRIED = "_group", "_slice", "_carried"
+GROUP, SLICE, CARRIED, IS_COPY = "_group", "_slice", "_carried", "_is_copy"
 
 
 def _oversized_groups(rows: DataFrame, group: Column) -> list[int]:
@@ -56,17 +57,21 @@ class OrderedGroups:
         """
         group = F.xxhash64(*keys) if keys else F.lit(0)
         oversized = _oversized_groups(rows, group) if keys else [0]
+        is_oversized = group.isin(oversized)
+        whole, large = rows.where(~is_oversized), rows.where(is_oversized)
         if drop_copies:
-            rows = rows.distinct()
+            # Copies are neighbours in a sorted group, so small groups need no shuffle for this.
+            position = F.struct(*order)
+            before = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order))
+            whole = whole.withColumn(IS_COPY, position.eqNullSafe(before))
+            whole, large = whole.where(~F.col(IS_COPY)).drop(IS_COPY), large.distinct()
         if not oversized:
-            return cls(keys, order, rows, None)
+            return cls(keys, order, whole, None)
         # Range bounds come from a sample, so the slices are written once for all later readers.
-        sliced = materialize(
-            rows.where(group.isin(oversized))
-            .repartitionByRange(*keys, *order)
-            .withColumns({GROUP: group, SLICE: F.spark_partition_id()})
+        sliced = large.repartitionByRange(*keys, *order).withColumns(
+            {GROUP: group, SLICE: F.spark_partition_id()}
         )
-        return cls(keys, order, rows.where(~group.isin(oversized)), sliced)
+        return cls(keys, order, whole, materialize(sliced))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -74,6 +79,12 @@ class OrderedGroups:
             return self.whole
         return self.whole.unionByName(self.sliced.drop(GROUP, SLICE))
 
+    def aggregate(self, by: str, *aggregates: Column) -> DataFrame:
+        """Aggregate per group and value of ``by``. Unsliced groups need no new shuffle for this."""
+        parts = [part for part in (self.whole, self.sliced) if part is not None]
+        totals = (part.groupBy(*self.keys, by).agg(*aggregates) for part in parts)
+        return reduce(lambda first, second: first.unionByName(second), totals)
+
     def with_previous(self, name: str, *columns: str) -> OrderedGroups:
         """Add a struct of ``columns`` from the row before; null in a group's first row."""
         return self._with_neighbour(name, F.struct(*columns), F.lag, F.max_by)

@@ -17,9 +17,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockroutes.functions.times import EPOCH, epoch_seconds, wall_clock
+from dockroutes.functions.times import EPOCH, day_of, epoch_seconds, wall_clock
 from dockroutes.operators.counts import count_trips
 from dockroutes.operators.filters import complete
+from dockroutes.operators.skew import as_lookup
 
 BOUNDS = ("time_start", "time_end")
 
@@ -98,7 +99,7 @@ def _tile_counts(
     tiled = (
         trips.withColumn("minute", _minute("start_time"))
         .withColumn("day", F.floor(minute / DAY))
-        .join(detailed, [*keys, "day"], "left")
+        .join(as_lookup(detailed), [*keys, "day"], "left")
         .select(*keys, *by, F.inline(tiles))
     )
     return count_trips(tiled, *tiled.columns)
@@ -117,7 +118,7 @@ def count_in_ranges(
     trips = complete(trips, "start_time")
     runs = _tile_runs(_with_cover(distinct, trips))
     if keys:
-        trips = trips.join(distinct.select(*keys).distinct(), list(keys), "left_semi")
+        trips = trips.join(as_lookup(distinct.select(*keys).distinct()), list(keys), "left_semi")
 
     numbers = F.sequence(F.col("low"), F.col("high") - 1)
     # Spark's size estimate ignores the explosion, so the hint rules out a broadcast.
@@ -139,22 +140,19 @@ def count_in_ranges(
 def in_any_range(trips: DataFrame, ranges: DataFrame, *, inclusive: bool = True) -> DataFrame:
     """The trips that start within, or strictly between, the bounds of at least one range.
 
-    Overlapping ranges add no rows. Ranges are cut into days, and all that cover a day wholly become
-    one piece, so a trip is only tested against ranges that begin or end on its own day.
+    Overlapping ranges add no rows. For each day, the ranges that reach into it from earlier days
+    are fused into one, and so are those that reach on into later days. A trip is tested against
+    these two and the ranges that lie wholly within its day.
     """
-    days = F.sequence(F.floor(F.col("first") / DAY), F.floor((F.col("stop") - 1) / DAY))
     day = F.col("range_day")
-    bounds_on_day = [
-        F.when(F.floor(_minute(bound) / DAY) == day, F.col(bound)).alias(bound) for bound in BOUNDS
-    ]
+    days = F.sequence(F.floor(F.col("first") / DAY), F.floor((F.col("stop") - 1) / DAY))
+    begins, ends = (F.floor(_minute(bound) / DAY) == day for bound in BOUNDS)
     pieces = (
-        _with_cover(ranges, trips)
-        .select(*BOUNDS, F.explode(days).alias("range_day"))
-        .select(day, *bounds_on_day)
-        .distinct()
+        _with_cover(ranges.select(*BOUNDS).distinct(), trips)
+        .withColumn("range_day", F.explode(days))
+        .groupBy(day, begins, F.when(begins & ends, F.col("time_start")))
+        .agg(F.min("time_start").alias("range_start"), F.max("time_end").alias("range_end"))
     )
-    time, lower, upper = map(F.col, ("start_time", *BOUNDS))
-    after, before = (time >= lower, time <= upper) if inclusive else (time > lower, time < upper)
-    same_day = F.floor(_minute("start_time") / DAY) == day
-    inside = (lower.isNull() | after) & (upper.isNull() | before)
-    return trips.join(pieces, same_day & inside, "left_semi")
+    time, lower, upper = map(F.col, ("start_time", "range_start", "range_end"))
+    inside = time.between(lower, upper) if inclusive else (time > lower) & (time < upper)
+    return trips.join(pieces, (F.unix_date(day_of(time)) == day) & inside, "left_semi")

@@ -10,6 +10,7 @@ from dockroutes.operators.ranking import TOP_LENGTH, rank_per_station, top_overa
 from dockroutes.operators.stations import current_names, with_station_names
 from dockroutes.periods import Period
 from dockroutes.schemas import END, LONG, START, TEXT, record
+from dockroutes.storage.scratch import materialize
 
 USER_ROUTES = record(
     user_id=TEXT,
@@ -58,8 +59,9 @@ def top_routes(trips: DataFrame, period: Period, length: int = TOP_LENGTH) -> Da
 def user_routes(trips: DataFrame, period: Period, user_id: str | None = None) -> DataFrame:
     """The period's route counts of one user or of all, under the stations' current names.
 
-    Names come from all trips, also those of other users and periods.
+    Names come from all trips, also those of other users and periods. They are stored first, so that
+    Spark knows their size and need not shuffle the counts to attach them.
     """
     counted = in_period(trips if user_id is None else by_user(trips, user_id), period)
-    named = with_station_names(count_user_routes(counted), current_names(trips))
+    named = with_station_names(count_user_routes(counted), materialize(current_names(trips)))
     return named.select(*USER_ROUTES.names)

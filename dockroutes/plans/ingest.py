@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dockroutes.operators.filters import with_start_month
 from dockroutes.results import JobResult, finished
-from dockroutes.schemas import LOADED_TRIPS, LONG, TEXT, record
+from dockroutes.schemas import DATE, LOADED_TRIPS, LONG, START_MONTH, TEXT, extended, record
 from dockroutes.sources.lines import read_lines
 from dockroutes.sources.request_files import parse_request_lines
 from dockroutes.sources.trip_files import DAMAGED_TRIP, parse_trip_lines
@@ -30,8 +31,9 @@ def _refuse_any(lines: DataFrame, is_bad: Column, reason: str) -> None:
 
 
 def read_loaded_trips(spark: SparkSession, output: str) -> DataFrame:
-    """The typed trips that a load wrote below ``output``."""
-    return files.read_if_present(spark, f"{output}/lines/outcome=loaded", LOADED_TRIPS)
+    """The typed trips that a load wrote below ``output``, partitioned by ``start_month``."""
+    schema = extended(LOADED_TRIPS, start_month=DATE)
+    return files.read_if_present(spark, f"{output}/lines/outcome=loaded", schema)
 
 
 def read_rejected_lines(spark: SparkSession, output: str) -> DataFrame:
@@ -55,9 +57,11 @@ def load_trip_lines(lines: DataFrame, output: str, strict: bool = False) -> JobR
         F.when(loaded, "loaded").otherwise("rejected").alias("outcome"),
         *(F.when(loaded, F.col(name)).alias(name) for name in LOADED_TRIPS.names),
         *(F.when(~loaded, F.col(name)).alias(name) for name in REJECTED_LINES.names),
-    ).observe(tally, F.count_if(loaded).alias("loaded_lines"), F.count(reason).alias("rejected_lines"))
-    writer = sorted_lines.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(f"{output}/lines")
+    )
+    counted = with_start_month(sorted_lines).observe(
+        tally, F.count_if(loaded).alias("loaded_lines"), F.count(reason).alias("rejected_lines")
+    )
+    files.write_table(counted, f"{output}/lines", ["outcome", START_MONTH])
     return finished("trip load", read_loaded_trips(lines.sparkSession, output), **tally.get)
 
 
@@ -91,7 +95,7 @@ def load_request_lines(lines: DataFrame, output: str, strict: bool = False) -> J
         F.count_if(malformed).alias("malformed_lines"),
     )
     requests = counted.where(status == "ok").drop("line_text", "load_status")
-    files.save_table(requests, f"{output}/requests")
+    files.write_table(requests, f"{output}/requests")
     return finished("request load", parsed, **tally.get)
 
 

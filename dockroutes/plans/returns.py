@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockroutes.operators.counts import count_routes
 from dockroutes.operators.dock_events import pair_events
-from dockroutes.operators.filters import in_period
+from dockroutes.operators.filters import in_period, with_start_month
 from dockroutes.operators.ranking import rank_routes
 from dockroutes.periods import Period
 from dockroutes.results import JobResult, finished
-from dockroutes.schemas import PAIRED_TRIPS, RANKED_ROUTES
+from dockroutes.schemas import DATE, PAIRED_TRIPS, RANKED_ROUTES, START_MONTH, extended
 from dockroutes.sources.tables import read_table
 from dockroutes.storage import files
 from dockroutes.storage.steps import RestartableRun
 
+ROUTE_TABLE = extended(PAIRED_TRIPS, start_month=DATE)
+
+
+def _paired_trips(spark: SparkSession, dock_events: str) -> DataFrame:
+    return with_start_month(pair_events(read_table(spark, dock_events, "dock_events")))
+
 
 def save_paired_trips(spark: SparkSession, dock_events: str, output: str) -> JobResult:
     """Pair all dock events into the route table ``<output>/routes``, which a rerun replaces."""
     files.require_output(output)
-    trips = pair_events(read_table(spark, dock_events, "dock_events"))
-    return finished("event pairing", files.save_table(trips, f"{output}/routes"))
+    routes = files.save_table(_paired_trips(spark, dock_events), f"{output}/routes", [START_MONTH])
+    return finished("event pairing", routes)
 
 
 def run_returns_report(
@@ -32,7 +38,7 @@ def run_returns_report(
     """
     run = RestartableRun(spark, output, dock_events=dock_events, period=period.label)
     routes = run.step(
-        "routes", PAIRED_TRIPS, lambda: pair_events(read_table(spark, dock_events, "dock_events"))
+        "routes", ROUTE_TABLE, lambda: _paired_trips(spark, dock_events), [START_MONTH]
     )
     counts = count_routes(in_period(routes, period))
     report = run.step("report", RANKED_ROUTES, lambda: rank_routes(counts).orderBy("route_rank"))

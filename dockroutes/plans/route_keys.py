@@ -37,7 +37,8 @@ def key_trips(spark: SparkSession, trips: str, output: str) -> JobResult:
     files.require_output(output)
     rows, tally = read_table(spark, trips, "trips"), Observation()
     unkeyed = rows.where(holds_separator(F.col(START), F.col(END))).select("trip_id", *ROUTE)
-    files.save_table(unkeyed.observe(tally, F.count("*").alias("unkeyed_trips")), f"{output}/unkeyed")
+    counted = unkeyed.hint("rebalance").observe(tally, F.count("*").alias("unkeyed_trips"))
+    files.write_table(counted, f"{output}/unkeyed")
     return finished("trip keys", with_route_key(with_time_key(rows)), **tally.get)
 
 

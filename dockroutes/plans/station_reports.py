@@ -7,8 +7,8 @@ is read and checked before any trip is; if no line is a well-formed request, the
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ from dockroutes.operators.counts import with_report_line
 from dockroutes.operators.ranking import TOP_LENGTH, sort_by_count
 from dockroutes.periods import Period
 from dockroutes.results import JobResult, finished
-from dockroutes.schemas import END, START
+from dockroutes.schemas import END, LOADED_TRIPS, START
 from dockroutes.sources.request_files import StationRequest, read_station_request
 from dockroutes.sources.trip_files import read_trip_files
 from dockroutes.storage import files
@@ -32,23 +32,15 @@ def save_text_report(counts: DataFrame, key: str, output: str) -> DataFrame:
     return saved
 
 
-def _run(
-    spark: SparkSession,
-    trip_files: str,
-    request_file: str,
-    output: str,
-    *,
-    job: str,
-    key: str,
-    count: Callable[[DataFrame, StationRequest], DataFrame],
-    line_end: str | None,
-) -> JobResult:
-    files.require_output(output)
+def _read_inputs(
+    spark: SparkSession, trip_files: str, request_file: str, line_end: str | None, by_station: bool
+) -> tuple[DataFrame, StationRequest, dict[str, Any]]:
     request, line_counts = read_station_request(spark, request_file, line_end)
-    trips = read_trip_files(spark, trip_files, line_end)
-    counts = count(trips, request) if request else count(trips.limit(0), EMPTY_REQUEST)
-    report = save_text_report(counts, key, output)
-    return finished(job, report, request_found=request is not None, **line_counts)
+    metrics = {"request_found": request is not None, **line_counts}
+    if request is None:
+        return files.no_rows(spark, LOADED_TRIPS), EMPTY_REQUEST, metrics
+    station_id = request.station_id if by_station else None
+    return read_trip_files(spark, trip_files, line_end, station_id), request, metrics
 
 
 def run_start_station_report(
@@ -60,12 +52,12 @@ def run_start_station_report(
     line_end: str | None = None,
 ) -> JobResult:
     """Report where the trips from the requested station ended in the requested period."""
-
-    def count(trips: DataFrame, request: StationRequest) -> DataFrame:
-        return reports.destinations(trips, request.station_id, request.period, length)
-
-    paths = trip_files, request_file, output
-    return _run(spark, *paths, job="start station report", key=END, count=count, line_end=line_end)
+    files.require_output(output)
+    trips, request, metrics = _read_inputs(
+        spark, trip_files, request_file, line_end, by_station=True
+    )
+    counts = reports.destinations(trips, request.station_id, request.period, length)
+    return finished("start station report", save_text_report(counts, END, output), **metrics)
 
 
 def run_end_station_report(
@@ -77,12 +69,12 @@ def run_end_station_report(
     line_end: str | None = None,
 ) -> JobResult:
     """Report where most trips to the requested station began in the requested period."""
-
-    def count(trips: DataFrame, request: StationRequest) -> DataFrame:
-        return reports.origins(trips, request.station_id, request.period, length)
-
-    paths = trip_files, request_file, output
-    return _run(spark, *paths, job="end station report", key=START, count=count, line_end=line_end)
+    files.require_output(output)
+    trips, request, metrics = _read_inputs(
+        spark, trip_files, request_file, line_end, by_station=True
+    )
+    counts = reports.origins(trips, request.station_id, request.period, length)
+    return finished("end station report", save_text_report(counts, START, output), **metrics)
 
 
 def run_arrivals_report(
@@ -93,9 +85,9 @@ def run_arrivals_report(
     line_end: str | None = None,
 ) -> JobResult:
     """Report trips per end station strictly inside the requested period, whatever its station."""
-
-    def count(trips: DataFrame, request: StationRequest) -> DataFrame:
-        return reports.arrivals(trips, request.period)
-
-    paths = trip_files, request_file, output
-    return _run(spark, *paths, job="arrivals report", key=END, count=count, line_end=line_end)
+    files.require_output(output)
+    trips, request, metrics = _read_inputs(
+        spark, trip_files, request_file, line_end, by_station=False
+    )
+    counts = reports.arrivals(trips, request.period)
+    return finished("arrivals report", save_text_report(counts, END, output), **metrics)

@@ -78,7 +78,7 @@ def refresh_monthly_lists(
 
     before = materialize(counts_as("old_count"))
     if seen["first"]:
-        recent = rows.where(F.col("start_time") >= F.lit(seen["first"]).cast("timestamp_ntz"))
+        recent = in_period(rows, Period(datetime.fromisoformat(seen["first"]), datetime.max))
         lists.save(_monthly_counts(recent).join(touched, list_key, "left_semi"), length)
 
     old, new = F.col("old_count"), F.col("new_count")

@@ -37,8 +37,8 @@ def daily_count_table(spark: SparkSession, output: str) -> MonthlyTable:
     return MonthlyTable(spark, output, DAILY_ROUTE_COUNTS, "trip_date")
 
 
-def merge_trip_batch(table: MonthlyTable, trips: DataFrame, batch: date) -> bool:
-    """Add one batch of trips, late ones included, to the daily counts.
+def merge_batch(table: MonthlyTable, daily_counts: DataFrame, batch: date) -> bool:
+    """Add the daily route counts of one batch of trips, late ones included, to the table.
 
     Only the months that the batch has trips in are rewritten. Returns False for a batch that has
     been merged before, which is not counted again.
@@ -56,7 +56,7 @@ def merge_trip_batch(table: MonthlyTable, trips: DataFrame, batch: date) -> bool
         )
 
     lineage = {"batch_count": F.lit(1).cast("long"), "last_batch": F.lit(batch)}
-    return table.merge(count_daily_routes(trips).withColumns(lineage), combine, batch.isoformat())
+    return table.merge(daily_counts.withColumns(lineage), combine, batch.isoformat())
 
 
 def update_daily_counts(
@@ -65,19 +65,21 @@ def update_daily_counts(
     """Merge, in order, each calendar month of ``saved_at`` that the daily counts still lack.
 
     A month is merged once and for all. While trips are still being saved, give a day of the current
-    month as ``open_month``; that month and any later one are then left for another run.
+    month as ``open_month``; that month and any later one are then left for another run. The trips
+    are read once, however many batches there are.
     """
     table = daily_count_table(spark, files.require_output(output))
-    rows, saved_at = read_table(spark, trips, "trips"), F.col("saved_at")
-    months = sorted(month for [month] in rows.select(month_of(saved_at)).distinct().collect())
-    merged = 0
-    for month in months:
-        if open_month and month >= open_month.replace(day=1):
-            break
-        first, following = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
-        batch = rows.where((saved_at >= first) & (saved_at < following))
-        merged += merge_trip_batch(table, batch, month)
-    return finished("daily counts", table.read(), merged_batches=merged)
+    batch = month_of(F.col("saved_at")).alias("batch")
+    counts, seen = materialize_measured(
+        count_daily_routes(read_table(spark, trips, "trips"), batch), batches=F.collect_set("batch")
+    )
+    first_open = open_month.replace(day=1) if open_month else date.max
+    merged = [
+        merge_batch(table, counts.where(F.col("batch") == month).drop("batch"), month)
+        for month in sorted(seen["batches"])
+        if month < first_open
+    ]
+    return finished("daily counts", table.read(), merged_batches=sum(merged))
 
 
 def register_table(spark: SparkSession, output: str) -> BucketedTable:

@@ -6,6 +6,7 @@ from dockroutes.operators import flows
 from dockroutes.operators.dock_events import unpaired_events
 from dockroutes.plans import returns
 from dockroutes.queries.standard import COLD_SEASON, IN_SEASON_SQL, MOST_USED_SQL, ROUTE_SQL
+from dockroutes.schemas import START_MONTH
 from dockroutes.sources.tables import load_table, table_path
 from dockroutes.storage.scratch import scratch_folder
 
@@ -28,7 +29,7 @@ WHERE p.kind = 'pickup' AND r.kind = 'return'
 def pair_dock_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route table made by pairing each return with the pick-up just before it."""
     events = table_path(data_dir, "dock_events")
-    return returns.save_paired_trips(spark, events, scratch_folder(spark)).rows
+    return returns.save_paired_trips(spark, events, scratch_folder(spark)).rows.drop(START_MONTH)
 
 
 PAIR_DOCK_EVENTS_SQL = f"WITH events AS {RIDE_EVENTS_SQL} {PAIRING_SQL}"

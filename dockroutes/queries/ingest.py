@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockroutes.functions.text import is_blank
 from dockroutes.plans import ingest
+from dockroutes.schemas import START_MONTH
 from dockroutes.sources.lines import RESTORED_LINE_END, read_lines, restore_files
 from dockroutes.sources.request_files import REQUEST_FIELDS, request_parameters
 from dockroutes.sources.tables import load_table
@@ -77,7 +78,8 @@ def ingest_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trip table that loading the trip files writes."""
     trip_files = restore_files(load_table(spark, data_dir, "trip_lines"))
     output = scratch_folder(spark)
-    return ingest.load_trip_files(spark, trip_files, output, line_end=RESTORED_LINE_END).rows
+    loaded = ingest.load_trip_files(spark, trip_files, output, line_end=RESTORED_LINE_END)
+    return loaded.rows.drop(START_MONTH)
 
 
 INGEST_TRIPS_CSV_SQL = f"""

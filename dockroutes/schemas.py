@@ -19,6 +19,8 @@ from pyspark.sql.types import (
 START = "start_station_id"
 END = "end_station_id"
 ROUTE = (START, END)
+# The partition column of trip tables that are filed by the first day of the month of start_time.
+START_MONTH = "start_month"
 
 TEXT = StringType()
 LONG = LongType()
@@ -32,6 +34,11 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def extended(schema: StructType, **fields: DataType) -> StructType:
+    """A schema with further columns at its end."""
+    return StructType([*schema, *record(**fields)])
+
+
 TRIPS = record(
     trip_id=LONG,
     user_id=TEXT,

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockroutes.functions.text import csv_fields, csv_value, is_blank, is_decimal_number
+from dockroutes.functions.text import (
+    csv_fields,
+    csv_value,
+    is_blank,
+    is_decimal_number,
+    may_hold_csv_value,
+)
 from dockroutes.functions.times import parse_slashed_time
 from dockroutes.schemas import END, LOADED_TRIPS, START
 from dockroutes.sources.lines import read_lines
@@ -50,7 +56,8 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("start_time").isNull(), "bad_timestamp")
         .when(F.col(START).isNull() | F.col(END).isNull(), "missing_station")
     )
-    parsed = _computed_once(lines, fields=csv_fields(line)).withColumn("start_text", start_text)
+    parsed = _computed_once(lines, fields=csv_fields(line, max(FIELD_POSITIONS.values()) + 1))
+    parsed = parsed.withColumn("start_text", start_text)
     parsed = _computed_once(parsed, start_time=parse_slashed_time(F.col("start_text")))
     return parsed.withColumns(values).withColumn("reject_reason", reason).drop("fields")
 
@@ -67,6 +74,15 @@ def trips_from_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).select(*LOADED_TRIPS.names)
 
 
-def read_trip_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """The trips in the CSV files at ``path``."""
-    return trips_from_lines(read_lines(spark, path, line_end))
+def read_trip_files(
+    spark: SparkSession, path: str, line_end: str | None = None, station_id: str | None = None
+) -> DataFrame:
+    """The trips in the CSV files at ``path``, or those from or to one station.
+
+    Lines in which that station's id does not even occur are dropped before they are parsed.
+    """
+    lines = read_lines(spark, path, line_end)
+    if station_id is None:
+        return trips_from_lines(lines)
+    trips = trips_from_lines(lines.where(may_hold_csv_value(F.col("line_text"), station_id)))
+    return trips.where((F.col(START) == station_id) | (F.col(END) == station_id))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +79,17 @@ def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
-def save_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), keep_others: bool = False
+) -> None:
+    """Write Parquet in place of the folder's content, or only of the partitions that get rows."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.partitionBy(*partition_by).mode("overwrite").parquet(folder)
+
+
+def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet in place of the folder's earlier content, and read them back."""
-    rows.write.mode("overwrite").parquet(folder)
+    write_table(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,11 +36,17 @@ class RestartableRun:
         self.parameters = parameters
         self.computed: list[str] = []
 
-    def step(self, name: str, schema: StructType, build: Callable[[], DataFrame]) -> DataFrame:
+    def step(
+        self,
+        name: str,
+        schema: StructType,
+        build: Callable[[], DataFrame],
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """The saved output of a step, which is built and written first unless it is finished."""
         folder = f"{self.output}/{name}"
         if files.read_marker(self.spark, f"{folder}/{FINISHED}") != self.parameters:
-            build().select(*schema.names).write.mode("overwrite").parquet(folder)
+            files.write_table(build().select(*schema.names), folder, partition_by)
             files.write_marker(self.spark, f"{folder}/{FINISHED}", self.parameters)
             self.computed.append(name)
         return read_finished(self.spark, folder, schema)

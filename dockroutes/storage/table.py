@@ -19,10 +19,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from dockroutes.functions.times import month_of
-from dockroutes.schemas import TEXT
+from dockroutes.schemas import TEXT, extended
 from dockroutes.storage import files
 from dockroutes.storage.scratch import materialize_measured, scratch_scope
 
@@ -48,7 +48,7 @@ class StoredTable:
         self.schema = schema
         self.partition = partition.cast("string")
         self.sort_by = sort_by
-        self._filed_schema = StructType([*schema, StructField(PARTITION, TEXT)])
+        self._filed_schema = extended(schema, **{PARTITION: TEXT})
         self._rows = f"{folder}/rows"
         self._staged = f"{folder}/staged"
         self._applied = f"{folder}/applied"
@@ -75,7 +75,7 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self._finish_interrupted_merge()
-        self._write(self._arrange(rows), self._rows, "static")
+        files.write_table(self._arrange(rows), self._rows, [PARTITION])
         self._record(change_id or uuid.uuid4().hex)
 
     def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> bool:
@@ -126,12 +126,13 @@ class StoredTable:
         return filed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.sort_by)
 
     def _stage(self, rows: DataFrame, change_id: str) -> None:
-        self._write(self._arrange(rows), self._staged, "static")
+        files.write_table(self._arrange(rows), self._staged, [PARTITION])
         files.write_marker(self.spark, f"{self._staged}/_CHANGE", change_id)
 
     def _publish(self) -> None:
         staged = self.spark.read.schema(self._filed_schema).parquet(self._staged)
-        self._write(staged.sortWithinPartitions(PARTITION, *self.sort_by), self._rows, "dynamic")
+        in_order = staged.sortWithinPartitions(PARTITION, *self.sort_by)
+        files.write_table(in_order, self._rows, [PARTITION], keep_others=True)
 
     def _record(self, change_id: str) -> None:
         files.write_marker(self.spark, f"{self._applied}/{change_id}", change_id)
@@ -142,11 +143,6 @@ class StoredTable:
             self._publish()
             self._record(change_id)
 
-    @staticmethod
-    def _write(rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        writer = rows.write.partitionBy(PARTITION).option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").parquet(folder)
-
 
 class MonthlyTable(StoredTable):
     """A table with one partition per calendar month of a time or date column."""

@@ -57,7 +57,7 @@ class BoardStatus(BatchwiseJob):
         return docks.board_states(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(materialize(batch, self.spark), ["board_id"])
+        self.table.upsert(batch, ["board_id"])
 
     def rows(self) -> DataFrame:
         return self.table.read()

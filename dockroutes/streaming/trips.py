@@ -28,7 +28,7 @@ from dockroutes.schemas import (
 )
 from dockroutes.sources.trip_files import trips_from_lines
 from dockroutes.storage import files
-from dockroutes.storage.scratch import materialize
+from dockroutes.storage.scratch import materialize_measured
 from dockroutes.storage.table import DEFAULT_BUCKETS, BucketedTable, MonthlyTable
 from dockroutes.streaming.batches import BatchLog
 from dockroutes.streaming.job import BatchwiseJob, StreamJob
@@ -108,7 +108,7 @@ class RouteTotals(BatchwiseJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(materialize(batch, self.spark), ROUTE)
+        self.table.upsert(batch, ROUTE)
 
     def rows(self) -> DataFrame:
         return self.table.read()
@@ -143,7 +143,7 @@ class LiveTopRoutes(BatchwiseJob):
             current = contenders.groupBy(*ROUTE).agg(F.max("trip_count").alias("trip_count"))
             return top_per_group(current, [START], self.length)
 
-        self.table.merge(materialize(batch, self.spark), rerank)
+        self.table.merge(batch, rerank)
 
     def rows(self) -> DataFrame:
         return self.table.read()
@@ -202,13 +202,16 @@ class TrendingRoutes(BatchwiseJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("saved_at") > F.col("start_time") + self.lateness
         self.late.append(batch.where(is_late).hint("rebalance"), batch_id)
-        counts = materialize(count_daily_routes(batch.where(~is_late)), self.spark)
-        first, last = counts.agg(F.min("trip_date"), F.max("trip_date")).first()
+        day = F.col("trip_date")
+        counts, seen = materialize_measured(
+            count_daily_routes(batch.where(~is_late)), first=F.min(day), last=F.max(day)
+        )
+        first, last = seen["first"], seen["last"]
         if first is None:
             return
         self.daily.add(counts, ["trip_date", *ROUTE], f"batch-{batch_id}")
 
-        reach, day = timedelta(days=self.days - 1), F.col("trip_date")
+        reach = timedelta(days=self.days - 1)
         windows = (
             self.daily.read_between(first - reach, last + reach)
             .withColumn("days_in", F.explode(F.lit(list(range(self.days)))))

@@ -131,7 +131,7 @@ def test_a_load_accounts_for_every_line_and_a_rerun_adds_none(spark, tmp_path):
 
     assert result.metrics == {"loaded_lines": 2, "rejected_lines": 7}
     assert_same_rows(
-        result.rows,
+        result.rows.drop("start_month"),
         [
             (datetime(2016, 8, 21, 9, 35, 38), "312 ", None, "479", None, None),
             (datetime(2016, 3, 13, 2, 30), "312", 'The "Old" Quay\\', "479", None, "a"),
