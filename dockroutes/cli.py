@@ -65,14 +65,19 @@ def run_stream(
     job = job_class(spark, output, *tables)
     is_text = table == "trip_lines"
     source = stream_lines(spark, inbox) if is_text else stream_table(spark, inbox, table)
-    job.start(source, every).awaitTermination()
+    if every:
+        job.start(source, every).awaitTermination()
+    else:
+        job.catch_up(source)
     if close:
         job.close()
     return job.result()
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> JobResult:
-    """Run a ready-made query on a data folder, and save its rows in ``<output>/<name>`` if asked."""
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> JobResult:
+    """Run a ready-made query on a data folder; optionally save it in ``<output>/<name>``."""
     rows = QUERIES[name](spark, data_dir)
     return finished(name, files.save_table(rows, f"{output}/{name}") if output else rows)
 
@@ -127,15 +132,15 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "time_end": {**TIME, "help": "last start time"},
     "saved_before": {**TIME, "help": "count only trips saved before this time"},
     "saved_since": {**TIME, "help": "take in the trips saved at or after this time"},
-    "open_month": {"type": date.fromisoformat, "help": "a day of the month that is not complete yet"},
+    "open_month": {"type": date.fromisoformat, "help": "a day of the month still in progress"},
     "user_id": {"help": "the user to report on"},
     "length": {"type": int, "help": "length of a list"},
     "kind": {"choices": list(LIST_OWNER), "help": "the end of a route that the lists belong to"},
-    "strict": {"action": "store_true", "help": "fail on a damaged line instead of setting it aside"},
+    "strict": {"action": "store_true", "help": "fail on a damaged line"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "close": {"action": "store_true", "help": "no more input will come: settle what is waiting"},
     "stream": {"choices": list(STREAMS)},
-    "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "as listed by the queries command"},
+    "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "see the queries command"},
 }
 POSITIONAL = ("stream", "name")
 

@@ -2,42 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockroutes.operators.counts import count_monthly_routes
 from dockroutes.schemas import END, ROUTE, START
 from dockroutes.storage.scratch import materialize
 
-PASSES_PER_JOB = 5
-TARGETS = {START: "departure_target", END: "arrival_target"}
+PASSES_PER_JOB = 4
 
 
-def _scaled(matrix: DataFrame, station: str) -> DataFrame:
-    """Scale each station's routes to its target. A window has one row per far station."""
-    value = F.col("projected_count")
-    total = F.sum(value).over(Window.partitionBy("period_month", station))
-    share = F.zeroifnull(F.try_divide(value, total))
-    return matrix.withColumn("projected_count", share * F.col(TARGETS[station]))
+def _with_targets(counts: DataFrame) -> DataFrame:
+    """The months that have a next one, each route with its stations' totals in that next month."""
+    next_month = counts.withColumn("period_month", F.add_months("period_month", -1))
+    matrix = counts.join(next_month.select("period_month").distinct(), "period_month", "left_semi")
+    for station in ROUTE:
+        target = f"target_{station}"
+        totals = next_month.groupBy("period_month", station).agg(F.sum("trip_count").alias(target))
+        matrix = matrix.join(totals, ["period_month", station], "left")
+    return matrix
+
+
+def _scaled(matrix: DataFrame, factors: DataFrame, station: str) -> DataFrame:
+    scaled = matrix.join(factors, ["period_month", station])
+    return scaled.withColumn("value", F.col("value") * F.col("factor")).drop("factor")
+
+
+def _factors(matrix: DataFrame, station: str) -> DataFrame:
+    """The factor that makes each station's routes add up to its target; 0 if none can."""
+    factor = F.zeroifnull(F.try_divide(F.max(f"target_{station}"), F.sum("value")))
+    return matrix.groupBy("period_month", station).agg(factor.alias("factor"))
 
 
 def project_onto_next_month(trips: DataFrame, passes: int = 20) -> DataFrame:
     """Iterative proportional fitting of every month that is followed by one with trips.
 
-    Each pass scales the routes to the next month's departures per station, then to its arrivals.
-    All months are fitted side by side.
+    Each pass scales the routes to the next month's departures per station, then to its arrivals. A
+    route's value is always its count times one factor for each of its stations, so the passes only
+    update those factors and the matrix is written once. All months are fitted side by side.
     """
+    if passes < 1:
+        raise ValueError(f"At least one pass is needed, not {passes}")
     counts = materialize(count_monthly_routes(trips))
-    next_month = counts.withColumn("period_month", F.add_months("period_month", -1))
-    matrix = counts.join(next_month.select("period_month").distinct(), "period_month", "left_semi")
-    for station, target in TARGETS.items():
-        totals = next_month.groupBy("period_month", station).agg(F.sum("trip_count").alias(target))
-        matrix = matrix.join(totals, ["period_month", station], "left").fillna(0, [target])
-
-    matrix = matrix.withColumn("projected_count", F.col("trip_count").cast("double"))
-    for done in range(passes):
-        if done % PASSES_PER_JOB == 0:
-            matrix = materialize(matrix)
-        matrix = _scaled(_scaled(matrix, START), END)
-    base_count = F.col("trip_count").alias("base_count")
-    return matrix.select("period_month", *ROUTE, base_count, "projected_count")
+    matrix = materialize(_with_targets(counts)).withColumn("value", F.col("trip_count"))
+    start_factors = _factors(matrix, START)
+    for done in range(1, passes + 1):
+        if done % PASSES_PER_JOB == 0 or done == passes:
+            start_factors = materialize(start_factors)
+        by_start = _scaled(matrix, start_factors, START)
+        end_factors = _factors(by_start, END)
+        start_factors = _factors(_scaled(matrix, end_factors, END), START)
+    return _scaled(by_start, end_factors, END).select(
+        "period_month",
+        *ROUTE,
+        F.col("trip_count").alias("base_count"),
+        F.col("value").alias("projected_count"),
+    )

@@ -1,8 +1,8 @@
 """Split the stations into riding zones within which most trips stay.
 
 This is the multilevel modularity search of Blondel et al. (2008), with all nodes deciding at once.
-Simultaneous moves can undo each other, so only a hashed share of the nodes moves in a sweep, and a
-sweep is kept only if modularity rose. The hashes are fixed, so the same trips give the same zones.
+Simultaneous moves can undo each other, so only some of the nodes move in a sweep, and a sweep is
+kept only if modularity rose. Fixed hashes pick the movers, so the same trips give the same zones.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockroutes.graph.components import connected_groups
@@ -33,7 +33,7 @@ from dockroutes.operators.counts import add_up
 from dockroutes.storage.scratch import materialize, materialize_measured
 
 SWEEPS_PER_LEVEL = 3
-MOVING_SHARE = 0.8
+MOVING_SHARE = 0.7
 # Modularity changes below this are floating-point noise.
 NOISE = 1e-12
 
@@ -49,86 +49,113 @@ class _Zoning:
     keenest_node: str | None
 
 
-def _assess(links: DataFrame, nodes: DataFrame, total_weight: float) -> _Zoning:
-    """Work out how well each node fits its own zone and every neighbouring one."""
-    degree, is_own = F.col("degree"), F.col("zone") == F.col(LABEL)
-    zones = nodes.select(F.col(NODE).alias(TARGET), F.col(LABEL).alias("zone"))
-    volumes = nodes.groupBy(F.col(LABEL).alias("zone")).agg(F.sum(degree).alias("volume"))
-    to_others = F.when(F.col(SOURCE) != F.col(TARGET), F.col(WEIGHT)).otherwise(0)
-    others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    fit = (F.col(WEIGHT) - degree * (others_volume / total_weight)) / total_weight
-    best = F.min(F.when(~is_own, F.struct((-fit).alias("misfit"), "zone")))
-    own_fit = F.max(F.when(is_own, fit))
-    assessed = (
-        links.join(zones, TARGET)
-        .groupBy(F.col(SOURCE).alias(NODE), "zone")
-        .agg(F.sum(to_others).alias(WEIGHT))
-        .join(volumes, "zone")
-        .join(nodes, NODE)
-        .groupBy(NODE, LABEL, "degree")
-        .agg(
-            own_fit.alias("fit"),
-            best["zone"].alias("wanted"),
-            F.greatest(-2 * (best["misfit"] + own_fit), F.lit(0.0)).alias("gain"),
+@dataclass(frozen=True)
+class _Level:
+    """The stations, or the zones found so far, as a graph with links both ways and to itself."""
+
+    links: DataFrame
+    total_weight: float
+    min_gain: float
+
+    def degrees(self) -> DataFrame:
+        """Each node's total weight."""
+        return self.links.groupBy(F.col(SOURCE).alias(NODE)).agg(F.sum(WEIGHT).alias("degree"))
+
+    def coarsened(self, zones: DataFrame) -> _Level:
+        """The next level, whose nodes are these zones."""
+        links = materialize(add_up(relabelled(self.links, zones), SOURCE, TARGET))
+        return _Level(links, self.total_weight, self.min_gain)
+
+    def assess(self, nodes: DataFrame) -> _Zoning:
+        """Work out how well each node fits its own zone and every neighbouring one."""
+        degree, volume, is_own = F.col("degree"), F.col("volume"), F.col("zone") == F.col(LABEL)
+        zones = nodes.select(F.col(NODE).alias(TARGET), F.col(LABEL).alias("zone"))
+        volumes = nodes.groupBy(F.col(LABEL).alias("zone")).agg(F.sum(degree).alias("volume"))
+        to_others = F.when(F.col(SOURCE) != F.col(TARGET), F.col(WEIGHT)).otherwise(0)
+        others_share = (volume - F.when(is_own, degree).otherwise(0)) / self.total_weight
+        fit = (F.col(WEIGHT) - degree * others_share) / self.total_weight
+        own_fit = F.max(F.when(is_own, fit))
+        best = F.max(F.when(~is_own, F.struct(fit.alias("fit"), "zone", volume)))
+        assessed = (
+            self.links.join(zones, TARGET)
+            .repartition(SOURCE)
+            .groupBy(F.col(SOURCE).alias(NODE), "zone")
+            .agg(F.sum(to_others).alias(WEIGHT))
+            .join(volumes, "zone")
+            .join(nodes, NODE)
+            .groupBy(NODE, LABEL, degree)
+            .agg(
+                own_fit.alias("fit"),
+                best.alias("wanted"),
+                F.greatest(2 * (best["fit"] - own_fit), F.lit(0.0)).alias("gain"),
+            )
         )
-    )
-    stored, seen = materialize_measured(
-        assessed,
-        quality=F.zeroifnull(F.sum("fit")),
-        total_gain=F.zeroifnull(F.sum("gain")),
-        keenest_node=F.max(F.struct("gain", NODE))[NODE],
-    )
-    return _Zoning(stored, **seen)
-
-
-def _improve(links: DataFrame, zoning: _Zoning, total_weight: float, min_gain: float) -> _Zoning:
-    """Let nodes move for a few sweeps.
-
-    A failed sweep is retried with half as many movers. The keenest node always moves, and alone it
-    is sure to raise the modularity, so the retries end.
-    """
-    share, sweeps, seeds = MOVING_SHARE, 0, count()
-    while sweeps < SWEEPS_PER_LEVEL and zoning.total_gain >= min_gain:
-        draw = F.xxhash64(F.lit(next(seeds)), NODE) / 2.0**64 + 0.5
-        moves = (F.col("gain") > NOISE) & ((draw < share) | (F.col(NODE) == zoning.keenest_node))
-        label = F.when(moves, F.col("wanted")).otherwise(F.col(LABEL)).alias(LABEL)
-        trial = _assess(links, zoning.nodes.select(NODE, label, "degree"), total_weight)
-        if trial.quality > zoning.quality + NOISE:
-            zoning, sweeps = trial, sweeps + 1
-        else:
-            share /= 2
-    return zoning
-
-
-def _degrees(links: DataFrame) -> DataFrame:
-    nodes = links.groupBy(F.col(SOURCE).alias(NODE)).agg(F.sum(WEIGHT).alias("degree"))
-    return nodes.withColumn(LABEL, F.col(NODE))
-
-
-def riding_zones(trips: DataFrame, min_gain: float = 0.004) -> DataFrame:
+        stored, seen = materialize_measured(
+            assessed,
+            quality=F.zeroifnull(F.sum("fit")),
+            total_gain=F.zeroifnull(F.sum("gain")),
+            keenest_node=F.max(F.struct("gain", NODE))[NODE],
+        )
+        return _Zoning(stored, **seen)
+
+    def improve(self, zoning: _Zoning, first_movers: Column | None = None) -> DataFrame:
+        """The nodes after a few sweeps of moves.
+
+        A failed sweep is retried with half as many movers. The keenest node always moves in a
+        retry, and alone it is sure to raise the modularity, so the retries end.
+        """
+        share, sweeps = MOVING_SHARE, 0
+        for attempt in count():
+            if sweeps == SWEEPS_PER_LEVEL or zoning.total_gain < self.min_gain:
+                break
+            draw = F.xxhash64(F.lit(attempt), NODE) / 2.0**64 + 0.5
+            movers = (draw < share) | (F.col(NODE) == zoning.keenest_node)
+            if attempt == 0 and first_movers is not None:
+                movers = first_movers
+            moved = F.when(movers & (F.col("gain") > NOISE), F.col("wanted.zone"))
+            label = F.coalesce(moved, LABEL).alias(LABEL)
+            trial = self.assess(zoning.nodes.select(NODE, "degree", label))
+            if trial.quality > zoning.quality + NOISE:
+                zoning, sweeps = trial, sweeps + 1
+            else:
+                share /= 2
+        return zoning.nodes
+
+
+def _wants_a_heavier_zone() -> Column:
+    """While every node is alone, moving only this way keeps two nodes from just swapping places."""
+    wanted = F.array("wanted.volume", F.xxhash64("wanted.zone"))
+    return wanted > F.array("degree", F.xxhash64(NODE))
+
+
+def riding_zones(trips: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Each station's trips to and from other stations, and its zone, named by its least station.
 
-    The search ends when all possible merges of zones together promise less than ``min_gain`` of
-    modularity. A zone that is not connected is then split, which can only raise the modularity.
+    Zones are merged until all further merges together promise less than ``min_gain`` of modularity.
+    Single stations may then change zone once more, and a zone that is not connected is split, which
+    can only raise the modularity.
     """
+    if min_gain <= 0:
+        raise ValueError(f"The least gain must be above 0, not {min_gain}")
     edges = route_edges(trips.where(F.col(SOURCE) != F.col(TARGET)))
     loops = self_loops(nodes_of(edges), **{WEIGHT: F.lit(0)})
     undirected = add_up(edges.unionByName(reversed_edges(edges)).unionByName(loops), SOURCE, TARGET)
-    links = materialize(undirected)
-    total_weight = float(links.agg(F.sum(WEIGHT)).first()[0] or 1)
-
-    stations = materialize(_degrees(links))
-    members = stations.select(NODE, LABEL)
-    zoning = _assess(links, stations, total_weight)
-    while zoning.total_gain >= min_gain:
-        zones = _improve(links, zoning, total_weight, min_gain).nodes
-        members = follow_labels(members, zones)
-        links = materialize(add_up(relabelled(links, zones), SOURCE, TARGET))
-        zoning = _assess(links, _degrees(links), total_weight)
-
-    inside = materialize(within_labels(edges, members))
+    links, seen = materialize_measured(undirected, total_weight=F.sum(WEIGHT))
+    level = network = _Level(links, float(seen["total_weight"] or 1), min_gain)
+
+    stations = network.degrees()
+    members = stations.select(NODE, F.col(NODE).alias(LABEL))
+    while True:
+        alone = level.assess(level.degrees().withColumn(LABEL, F.col(NODE)))
+        if alone.total_gain < min_gain:
+            break
+        zones = level.improve(alone, _wants_a_heavier_zone())
+        members, level = follow_labels(members, zones), level.coarsened(zones)
+    members = network.improve(network.assess(materialize(stations.join(members, NODE))))
+
+    connected = connected_groups(members, materialize(within_labels(edges, members)))
     return (
-        labelled_by_least(connected_groups(stations, inside))
-        .join(stations.drop(LABEL), NODE)
+        labelled_by_least(connected)
+        .join(stations, NODE)
         .select(NODE, F.col("degree").alias("trip_count"), F.col(LABEL).alias("zone_id"))
     )

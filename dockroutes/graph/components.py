@@ -23,6 +23,8 @@ from dockroutes.graph.network import (
 )
 from dockroutes.storage.scratch import materialize, materialize_measured
 
+LINKS_PER_PASS = 3
+
 
 def _priority(node: str, seed: int) -> Column:
     """A repeatable random order of the nodes, so that no way of numbering them is slow."""
@@ -36,20 +38,27 @@ def _proper_edges(edges: DataFrame) -> DataFrame | None:
     return stored if seen["edges"] else None
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the first, in a random order, of the nodes within a few links of it."""
+    source, first = F.col(SOURCE).alias(NODE), F.min("first").alias("first")
+    offers = links.withColumn("first", F.least(_priority(SOURCE, seed), _priority(TARGET, seed)))
+    for _ in range(LINKS_PER_PASS - 1):
+        offers = links.join(offers.groupBy(source).agg(first), F.col(TARGET) == F.col(NODE))
+    return offers.groupBy(source).agg(first).select(NODE, F.col(f"first.{NODE}").alias(LABEL))
+
+
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give two nodes the same label if and only if edges link them, ignoring direction.
 
-    Each pass merges every node into the first of its neighbours in a random order. The graph
-    shrinks by a constant share each time, so even a long chain takes few passes (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    Each pass merges every node into a randomly chosen leader nearby. The graph shrinks by a
+    constant share each time, so even a long chain takes few passes (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     members = nodes.select(NODE, F.col(NODE).alias(LABEL))
     links = edges.unionByName(reversed_edges(edges))
     seeds = count()
     while links is not None:
-        seed = next(seeds)
-        first = F.min(F.least(_priority(SOURCE, seed), _priority(TARGET, seed)))[NODE]
-        leaders = materialize(links.groupBy(F.col(SOURCE).alias(NODE)).agg(first.alias(LABEL)))
+        leaders = materialize(_leaders(links, next(seeds)))
         members = follow_labels(members, leaders)
         links = _proper_edges(relabelled(links, leaders))
     return members
@@ -60,35 +69,36 @@ def _first_reachable(arcs: DataFrame, seed: int) -> DataFrame:
 
     A node asks its neighbours and also the node it currently holds, which shortens long chains.
     """
-    onward = F.col("onward")
-    both = arcs.withColumn("onward", F.lit(True)).unionByName(
-        reversed_edges(arcs).withColumn("onward", F.lit(False))
-    )
+    forward = arcs.withColumn("onward", F.lit(True))
+    both = forward.unionByName(reversed_edges(arcs).withColumn("onward", F.lit(False)))
+    onward, label = F.col("onward"), F.col(LABEL)
+    itself_and_held = F.explode(F.array(NODE, LABEL)).alias(TARGET)
+    first = F.min(_priority(LABEL, seed))[NODE].alias(LABEL)
+    before = F.max(F.when(F.col(SOURCE) == F.col(TARGET), label)).alias("before")
+
     state = nodes_of(arcs).select(
         NODE, F.col(NODE).alias(LABEL), F.explode(F.lit([True, False])).alias("onward")
     )
-    changed = True
-    while changed:
-        own = state.select("onward", F.col(NODE).alias(SOURCE), F.explode(F.array(NODE, LABEL)).alias(TARGET))
-        answers = both.unionByName(own).join(state.withColumnRenamed(NODE, TARGET), ["onward", TARGET])
-        state = answers.groupBy("onward", F.col(SOURCE).alias(NODE)).agg(
-            F.min(_priority(LABEL, seed))[NODE].alias(LABEL),
-            F.max(F.when(F.col(SOURCE) == F.col(TARGET), F.col(LABEL))).alias("before"),
+    while True:
+        asked = both.unionByName(state.select(onward, F.col(NODE).alias(SOURCE), itself_and_held))
+        answers = asked.join(state.withColumnRenamed(NODE, TARGET), ["onward", TARGET])
+        state, seen = materialize_measured(
+            answers.groupBy(onward, F.col(SOURCE).alias(NODE)).agg(first, before),
+            changed=F.count_if(label != F.col("before")),
         )
-        state, seen = materialize_measured(state, changed=F.count_if(F.col(LABEL) != F.col("before")))
-        changed = seen["changed"]
-    return state.groupBy(NODE).agg(
-        F.max(F.when(onward, F.col(LABEL))).alias("ahead"),
-        F.max(F.when(~onward, F.col(LABEL))).alias("behind"),
-    )
+        if not seen["changed"]:
+            return state.groupBy(NODE).agg(
+                F.max(F.when(onward, label)).alias("ahead"),
+                F.max(F.when(~onward, label)).alias("behind"),
+            )
 
 
 def strongly_connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give two nodes the same label if and only if each can be reached from the other.
 
-    Most routes are ridden both ways, so those are contracted first. In the rest, a node whose first
-    node ahead is also its first node behind shares that node's group. Nodes that differ in either
-    are in different groups, so the arcs between them are dropped before the next pass.
+    Most routes are ridden both ways, so their ends are merged first. In the rest, a node whose
+    first node ahead is also its first node behind shares that node's group. Nodes that differ in
+    either are in different groups, so the arcs between them are dropped before the next pass.
     """
     two_way = edges.join(reversed_edges(edges), [SOURCE, TARGET], "left_semi")
     members = materialize(connected_groups(nodes, two_way))
@@ -97,7 +107,7 @@ def strongly_connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while arcs is not None:
         marks = _first_reachable(arcs, next(seeds))
         found = F.col("ahead") == F.col("behind")
-        members = follow_labels(members, marks.where(found).select(NODE, F.col("ahead").alias(LABEL)))
+        members = follow_labels(members, marks.where(found).withColumnRenamed("ahead", LABEL))
         undecided = marks.where(~found).select(NODE, F.struct("ahead", "behind").alias(LABEL))
         arcs = _proper_edges(within_labels(arcs, undecided))
     return members

@@ -42,7 +42,7 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
 
 
 def relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Edges between the labels of their ends, which contracts the nodes that share a label."""
+    """Edges between the labels of their ends, which merges the nodes that share a label."""
     for end in (SOURCE, TARGET):
         labelled = edges.join(labels.select(F.col(NODE).alias(end), LABEL), end)
         edges = labelled.withColumn(end, F.col(LABEL)).select(*edges.columns)
@@ -59,7 +59,8 @@ def within_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def follow_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each member's label by the label that ``labels`` gives it in turn, if any."""
     onward = labels.select(F.col(NODE).alias(LABEL), F.col(LABEL).alias("onward"))
-    return members.join(onward, LABEL, "left").select(NODE, F.coalesce("onward", LABEL).alias(LABEL))
+    followed = members.join(onward, LABEL, "left")
+    return followed.select(NODE, F.coalesce("onward", LABEL).alias(LABEL))
 
 
 def labelled_by_least(members: DataFrame) -> DataFrame:
@@ -70,7 +71,10 @@ def labelled_by_least(members: DataFrame) -> DataFrame:
 
 
 def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column, first_check: int = 6
+    state: DataFrame, step: Callable[
+        [DataFrame],
+        DataFrame,
+    ], unsettled: Column, first_check: int = 6
 ) -> DataFrame:
     """Apply ``step`` until no row is ``unsettled``, however many steps that takes.
 

@@ -41,7 +41,8 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         sent = links.join(state, F.col(SOURCE) == F.col(NODE))
         return sent.groupBy(F.col(TARGET).alias(NODE)).agg(inflow, before)
 
-    even = links.where(is_loop).select(F.col(SOURCE).alias(NODE), F.lit(1 / (1 - damping)).alias("visits"))
+    stations = links.where(is_loop).select(F.col(SOURCE).alias(NODE))
+    even = stations.withColumn("visits", F.lit(1 / (1 - damping)))
     moving = F.abs(visits - F.col("before")) > tolerance / (2 + tolerance)
     settled = iterate(even, step, moving, first_check=10)
     return settled.select(NODE, (visits / settled.agg(F.sum(visits)).scalar()).alias("score"))

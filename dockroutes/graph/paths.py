@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockroutes.graph.network import (
@@ -49,7 +49,8 @@ def fastest_chains(trips: DataFrame, origin: str) -> DataFrame:
         F.struct(zero.alias("total_seconds"), zero.alias("leg_count")).alias("best"),
         F.lit(True).alias("improved"),
     )
-    return iterate(start, step, F.col("improved")).where(F.col(NODE) != origin).select(NODE, "best.*")
+    settled = iterate(start, step, F.col("improved"))
+    return settled.where(F.col(NODE) != origin).select(NODE, "best.*")
 
 
 def reach_by_common_routes(trips: DataFrame, length: int = TOP_LENGTH) -> DataFrame:
@@ -59,19 +60,22 @@ def reach_by_common_routes(trips: DataFrame, length: int = TOP_LENGTH) -> DataFr
     stations, and a step is the bitwise OR over its few listed routes; no pairs are ever listed.
     """
     edges = route_edges(trips)
-    stations = materialize(OrderedGroups.of(nodes_of(edges), [], [NODE]).with_row_number("bit").rows())
+    in_order = OrderedGroups.of(nodes_of(edges), [], [NODE])
+    stations = materialize(in_order.with_row_number("bit").rows())
     is_loop = F.col(SOURCE) == F.col(TARGET)
     common = top_per_group(edges, [SOURCE], length).where(~is_loop).select(SOURCE, TARGET)
     links = materialize(common.unionByName(self_loops(stations)))
 
-    own = {name: F.max(F.when(is_loop, F.col(name))) for name in ("reached", "total_legs", "max_legs")}
+    def own(column: str) -> Column:
+        return F.max(F.when(is_loop, F.col(column)))
+
     legs = F.max("legs") + 1
-    gained = F.bit_count(F.bit_or("reached")) - F.bit_count(F.zeroifnull(own["reached"]))
+    gained = F.bit_count(F.bit_or("reached")) - F.bit_count(F.zeroifnull(own("reached")))
     next_state = [
         F.bit_or("reached").alias("reached"),
         legs.alias("legs"),
-        (F.zeroifnull(own["total_legs"]) + gained * legs).alias("total_legs"),
-        F.when(gained > 0, legs).otherwise(own["max_legs"]).alias("max_legs"),
+        (F.zeroifnull(own("total_legs")) + gained * legs).alias("total_legs"),
+        F.when(gained > 0, legs).otherwise(own("max_legs")).alias("max_legs"),
     ]
 
     def step(state: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Three surprises are learnt from the trips themselves, each roughly a negative log-likelihood: how
 far the duration is from what the route and the user's pace suggest, how rare the hour is for the
-user, and how rare the destination is from that start station. A trip is left out of the counts
-that it is judged by. A record that cannot be true gets a fixed penalty on top.
+user, and how rare the destination is from that start station. A record that cannot be true gets a
+fixed penalty on top.
 """
 
 from __future__ import annotations
@@ -62,8 +62,8 @@ def _hour_surprises(rides: DataFrame) -> DataFrame:
 
 def _route_surprises(rides: DataFrame) -> DataFrame:
     count = F.col("trip_count")
-    surprise = -F.log(count / F.max(count).over(Window.partitionBy(START)))
-    return count_routes(rides).select(*ROUTE, (ROUTE_WEIGHT * F.abs(surprise)).alias("route_surprise"))
+    surprise = ROUTE_WEIGHT * F.log(F.max(count).over(Window.partitionBy(START)) / count)
+    return count_routes(rides).select(*ROUTE, surprise.alias("route_surprise"))
 
 
 def _double_records(rides: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +96,8 @@ def score_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
         }
     )
     same_ride = ["board_id", "start_time", *ROUTE]
-    judged = _with_lookup(rides, _duration_spreads(rides), ["is_round_trip"])
+    # The spreads are at most two rows.
+    judged = rides.join(F.broadcast(_duration_spreads(rides)), "is_round_trip", "left")
     judged = _with_lookup(judged, _hour_surprises(rides), ["rider", "hour"])
     judged = _with_lookup(judged, _route_surprises(rides), ROUTE)
     judged = _with_lookup(judged, _double_records(rides, same_ride), same_ride)

@@ -43,7 +43,8 @@ def _usual_destinations(counts: DataFrame, context: Sequence[str], name: str) ->
     confidence = F.max("trip_count") / (F.sum("trip_count") + 1)
     station = F.min(F.struct(*most_used_first([END])))[END]
     guess = F.struct(confidence.alias("confidence"), station.alias("station"))
-    return add_up(complete(counts, *context), *context, END).groupBy(*context).agg(guess.alias(name))
+    destinations = add_up(complete(counts, *context), *context, END)
+    return destinations.groupBy(*context).agg(guess.alias(name))
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ EFFECTS = ((("distance_band",), 0), (("user_id",), 3), (ROUTE, 2))
 
 
 def plausible_rides(trips: DataFrame) -> DataFrame:
-    """Each trip once that has both stations and takes from a minute to two hours, as ``seconds``."""
+    """Each trip once that has both stations and whose ``seconds`` are a minute to two hours."""
     rides = timed(routed(trips), SHORTEST_RIDE).where(F.col("seconds") <= LONGEST_RIDE)
     return each_trip_once(rides, "user_id", "start_time", "end_time", *ROUTE, "seconds")
 
@@ -40,8 +40,8 @@ def _median(value: Column | str) -> Column:
 
 def _with_distance_band(rides: DataFrame, stations: DataFrame) -> DataFrame:
     band = F.floor(BANDS_PER_LOG_KM * F.log(F.col("km") + 0.1)).cast("string")
-    named = F.when(F.col(START) == F.col(END), "round trip").otherwise(band)
-    return with_distance(rides, stations).withColumn("distance_band", F.ifnull(named, F.lit("unknown")))
+    named = F.coalesce(F.when(F.col(START) == F.col(END), "round trip"), band, F.lit("unknown"))
+    return with_distance(rides, stations).withColumn("distance_band", named)
 
 
 def _with_effect(rides: DataFrame, effect: DataFrame) -> DataFrame:
@@ -65,9 +65,8 @@ class DurationModel:
     @classmethod
     def fit(cls, rides: DataFrame, stations: DataFrame) -> DurationModel:
         """Learn from :func:`plausible_rides`."""
-        rides = materialize(
-            _with_distance_band(rides, stations).select("user_id", *ROUTE, "distance_band", "seconds")
-        )
+        banded = _with_distance_band(rides, stations)
+        rides = materialize(banded.select("user_id", *ROUTE, "distance_band", "seconds"))
         median = float(rides.agg(_median("seconds")).first()[0] or UNTRAINED_SECONDS)
         rides = rides.withColumn("log_expected", F.lit(math.log(median)))
         unexplained, support = _median(F.log("seconds") - F.col("log_expected")), F.count("*")
@@ -79,7 +78,7 @@ class DurationModel:
         return cls(stations, median, effects)
 
     def predict(self, rides: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds`` and the route's ``km``, from ``user_id`` and the station ids."""
+        """Add ``predicted_seconds`` and the route's ``km``, from the user and station ids."""
         known = _with_distance_band(rides, self.stations)
         known = known.withColumn("log_expected", F.lit(math.log(self.median_seconds)))
         for effect in self.effects:
@@ -104,5 +103,6 @@ def evaluate_durations(trips: DataFrame, stations: DataFrame, training_end: date
         mean_error=error(F.col("predicted_seconds")),
         baseline_mean_error=error(F.ifnull("median_seconds", F.lit(model.median_seconds))),
     )
-    rows = predictions.select("trip_id", F.col("seconds").alias("actual_seconds"), "predicted_seconds")
+    actual = F.col("seconds").alias("actual_seconds")
+    rows = predictions.select("trip_id", actual, "predicted_seconds")
     return finished("duration prediction", rows, **scores)

@@ -29,16 +29,19 @@ Centre = Sequence[float]
 def hourly_profiles(trips: DataFrame, min_departures: int) -> DataFrame:
     """Each busy enough station's departures, peak hour and 24 hourly shares of ``UNIT``."""
     hour, count = F.col("hour"), F.col("trip_count")
-    hourly = count_trips(complete(trips, START, "start_time"), START, F.hour("start_time").alias("hour"))
+    departures = complete(trips, START, "start_time")
+    hourly = count_trips(departures, START, F.hour("start_time").alias("hour"))
     stations = hourly.groupBy(F.col(START).alias("station_id")).agg(
         F.sum(count).alias("departures"),
         F.min_by(hour, F.struct(-count, hour)).cast("long").alias("peak_hour"),
         F.map_from_entries(F.collect_list(F.struct(hour, count))).alias("by_hour"),
     )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(HOURS - 1)),
-        lambda h: F.floor(F.zeroifnull(F.try_element_at("by_hour", h)) / F.col("departures") * UNIT),
-    )
+
+    def share(of_hour: Column) -> Column:
+        in_hour = F.zeroifnull(F.try_element_at("by_hour", of_hour))
+        return F.floor(in_hour / F.col("departures") * UNIT)
+
+    shares = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), share)
     busy = stations.where(F.col("departures") >= min_departures)
     return busy.withColumn("profile", shares).drop("by_hour")
 
@@ -71,6 +74,12 @@ def _summaries(assigned: DataFrame) -> list[Row]:
     return sorted(summaries.collect())
 
 
+def _greatest_move(before: Sequence[Centre], after: Sequence[Centre]) -> float:
+    if len(before) != len(after):
+        return math.inf
+    return max(map(math.dist, before, after), default=0) / UNIT
+
+
 def cluster_stations(
     trips: DataFrame, clusters: int = 4, min_departures: int = 20, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -87,12 +96,11 @@ def cluster_stations(
         summaries = _summaries(assigned)
         before, centres = centres, [summary.centre for summary in summaries]
         worst = max((summary.farthest for summary in summaries), default=None)
-        if len(centres) < clusters and worst and worst.distance > 0 and worst.profile not in centres:
+        is_complete = len(centres) == clusters
+        if not is_complete and worst and worst.distance > 0 and worst.profile not in centres:
             centres.append(worst.profile)
-            continue
         # While a cluster is missing, only exact means can tell whether any profile still differs.
-        allowed = tolerance * UNIT if len(centres) == clusters else 0
-        if len(centres) == len(before) and all(math.dist(*move) <= allowed for move in zip(before, centres)):
+        elif _greatest_move(before, centres) <= (tolerance if is_complete else 0):
             break
 
     names = F.lit([summary.cluster_id for summary in summaries]).cast("array<string>")

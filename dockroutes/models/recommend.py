@@ -36,7 +36,7 @@ def _places(ridden: Column, length: int) -> Column:
 
 
 class RouteRecommender:
-    """Learns from trips which routes each user rides, and how many different users each route has."""
+    """Learns which routes each user rides, and how many different users each route has."""
 
     def __init__(self, trips: DataFrame) -> None:
         self.ridden = materialize(count_user_routes(trips))
@@ -70,7 +70,8 @@ class RouteRecommender:
         return (
             stations.withColumn("station_rank", _places(F.col("ridden"), length))
             .join(self.routes, [START, "station_rank"])
-            .select(*USER_ROUTE, "overall_rank", (F.col("attachment") * F.col("share")).alias("score"))
+            .withColumn("score", F.col("attachment") * F.col("share"))
+            .select(*USER_ROUTE, "overall_rank", "score")
         )
 
     def _ways_back(self) -> DataFrame:
@@ -114,5 +115,6 @@ def evaluate_suggestions(trips: DataFrame, training_end: datetime, length: int =
         taken = suggested.join(ridden_later, USER_ROUTE, "left_semi")
         return taken.select("user_id").distinct().count()
 
-    baseline_hits = hits(recommender.suggest_most_popular(length))
-    return finished("route suggestions", suggestions, hits=hits(suggestions), baseline_hits=baseline_hits)
+    baseline = recommender.suggest_most_popular(length)
+    scores = {"hits": hits(suggestions), "baseline_hits": hits(baseline)}
+    return finished("route suggestions", suggestions, **scores)

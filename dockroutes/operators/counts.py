@@ -88,4 +88,5 @@ def rollup_trips_and_riders(trips: DataFrame) -> DataFrame:
         F.sum("trip_count").alias("trip_count"),
         F.count_distinct("user_id").alias("user_count"),
     )
-    return totals.fillna(ROLLED_UP, list(levels)).select("grain", *levels, "trip_count", "user_count")
+    filled = totals.fillna(ROLLED_UP, list(levels))
+    return filled.select("grain", *levels, "trip_count", "user_count")

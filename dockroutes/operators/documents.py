@@ -19,7 +19,8 @@ def nest_routes(route_counts: DataFrame, owner: Sequence[str], name: str) -> Dat
     """One row per ``owner``, with all other columns in an array of routes, most used first."""
     details = [column for column in route_counts.columns if column not in (*owner, *ROUTE)]
     entry = F.struct(-F.col("trip_count"), F.struct(*ROUTE, *details).alias("route"))
-    return route_counts.groupBy(*owner).agg(F.sort_array(F.collect_list(entry))["route"].alias(name))
+    routes = F.sort_array(F.collect_list(entry))["route"]
+    return route_counts.groupBy(*owner).agg(routes.alias(name))
 
 
 def unnest_routes(documents: DataFrame, name: str, rank: str) -> DataFrame:

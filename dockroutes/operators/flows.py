@@ -35,7 +35,8 @@ def flows_between_districts(trips: DataFrame, stations: DataFrame) -> DataFrame:
     ``located_count`` counts the trips whose stations both have coordinates; only they add distance.
     """
     districts = ["start_district", "end_district"]
-    routes = with_station_columns(with_distance(count_routes(trips), stations), stations, "district")
+    measured = with_distance(count_routes(trips), stations)
+    routes = with_station_columns(measured, stations, "district")
     km, count = F.col("km"), F.col("trip_count")
     return (
         routes.fillna(UNKNOWN_DISTRICT, districts)
@@ -79,12 +80,13 @@ def net_flow(trips: DataFrame) -> DataFrame:
 def relocations(trips: DataFrame) -> DataFrame:
     """Moves between rides: a board's next trip starts somewhere other than its last one ended."""
     rides = complete(trips, "board_id", "start_time").select("board_id", *TRIP_ORDER, *ROUTE)
+    left_at, taken_at = F.col(f"before.{END}"), F.col(START)
     return (
         OrderedGroups.of(rides, ["board_id"], TRIP_ORDER, drop_copies=True)
         .with_previous("before", END)
         .rows()
-        .where(F.col(f"before.{END}") != F.col(START))
-        .groupBy(F.col(f"before.{END}").alias("from_station_id"), F.col(START).alias("to_station_id"))
+        .where(left_at != taken_at)
+        .groupBy(left_at.alias("from_station_id"), taken_at.alias("to_station_id"))
         .agg(F.count("*").alias("move_count"), F.count_distinct("board_id").alias("board_count"))
     )
 

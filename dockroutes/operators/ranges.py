@@ -75,7 +75,7 @@ def _tile_runs(ranges: DataFrame) -> DataFrame:
 def _tile_counts(
     trips: DataFrame, runs: DataFrame, keys: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """Count trips per tile. Tiles below a day are made only for the parts of days that need them."""
+    """Count trips per tile. Tiles below a day are made only where a range needs them."""
     minutes = F.greatest(F.col("width"), F.lit(1))
     detailed = (
         runs.where(F.col("width") < DAY)

@@ -37,8 +37,8 @@ def first_per_group(
 
     Spark cuts each task's share of a group to that length before the shuffle.
     """
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    first = numbered.where(F.col(name) <= require_length(length))
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    first = rows.withColumn(name, number).where(F.col(name) <= require_length(length))
     return first.withColumn(name, F.col(name).cast("long"))
 
 

@@ -46,7 +46,8 @@ def answer_user_requests(trips: DataFrame, requests: DataFrame, stations: DataFr
     """Trips per request and route, with station names, for every user request."""
     asked = user_requests(requests).select("request_id", "user_id", *BOUNDS)
     answers = count_in_ranges(routed(trips, "user_id"), asked, ["user_id"], ROUTE)
-    return with_station_names(answers.select("request_id", "user_id", *ROUTE, "trip_count"), stations)
+    counts = answers.select("request_id", "user_id", *ROUTE, "trip_count")
+    return with_station_names(counts, stations)
 
 
 def top_routes_of_periods(

@@ -98,8 +98,8 @@ def register_changes(register: DataFrame, names: DataFrame) -> DataFrame:
 
     A station is ``inserted``, ``renamed`` or ``unchanged``; none is removed.
     """
-    listed = register.withColumnRenamed("station_name", "old_name").withColumn("listed", F.lit(True))
-    merged = listed.join(names.select("station_id", "station_name"), "station_id", "full")
+    old = register.withColumnRenamed("station_name", "old_name").withColumn("listed", F.lit(True))
+    merged = old.join(names.select("station_id", "station_name"), "station_id", "full")
     change_kind = (
         F.when(F.col("listed").isNull(), "inserted")
         .when(F.col("station_name").eqNullSafe(F.col("old_name")), "unchanged")

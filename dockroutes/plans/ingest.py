@@ -27,7 +27,8 @@ class MalformedInputError(ValueError):
 def _refuse_any(lines: DataFrame, is_bad: Column, reason: str) -> None:
     example = lines.where(is_bad).select(reason, "file_name", "line_text").first()
     if example:
-        raise MalformedInputError(f"{example[reason]} in {example.file_name}: {example.line_text!r}")
+        fault, file_name, line = example
+        raise MalformedInputError(f"{fault} in {file_name}: {line!r}")
 
 
 def read_loaded_trips(spark: SparkSession, output: str) -> DataFrame:

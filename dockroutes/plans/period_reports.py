@@ -76,7 +76,6 @@ def export_charts(
 ) -> JobResult:
     """Write one JSON document per chart, bars in order, to ``<output>/charts``."""
     files.require_output(output)
-    charts = chart_documents(
-        in_period(read_table(spark, trips, "trips"), period), read_table(spark, stations, "stations")
-    )
+    rides = in_period(read_table(spark, trips, "trips"), period)
+    charts = chart_documents(rides, read_table(spark, stations, "stations"))
     return finished("chart export", files.save_documents(charts, f"{output}/charts"))

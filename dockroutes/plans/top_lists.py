@@ -71,7 +71,9 @@ def refresh_monthly_lists(
     lists = TopListStore(spark, files.require_output(store), kind)
     rows, list_key = read_table(spark, trips, "trips"), ["period", lists.station]
     arrived = _monthly_counts(rows.where(F.col("saved_at") >= wall_clock(saved_since)))
-    touched, seen = materialize_measured(arrived.select(*list_key).distinct(), first=F.min("period"))
+    touched, seen = materialize_measured(
+        arrived.select(*list_key).distinct(), first=F.min("period")
+    )
 
     def counts_as(name: str) -> DataFrame:
         return lists.read().select("period", *ROUTE, F.col("trip_count").alias(name))

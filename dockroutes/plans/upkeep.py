@@ -110,5 +110,6 @@ def update_register(spark: SparkSession, trips: str, stations: str, output: str)
 def store_rider_summaries(spark: SparkSession, trips: str, output: str) -> JobResult:
     """Store a sketch of the users per start station and month, replacing those the trips cover."""
     table = MonthlyTable(spark, files.require_output(output), RIDER_SUMMARIES, "period_month")
-    table.upsert(monthly_rider_summaries(read_table(spark, trips, "trips")), [START, "period_month"])
+    summaries = monthly_rider_summaries(read_table(spark, trips, "trips"))
+    table.upsert(summaries, [START, "period_month"])
     return finished("rider summaries", table.read())

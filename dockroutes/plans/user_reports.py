@@ -27,14 +27,15 @@ INPUT_BYTES_PER_BUCKET = 4 * 2**30
 Value = TypeVar("Value")
 
 
-def single_value(name: str, parameter: Value | DataFrame) -> Value | None:
-    """A parameter given directly or as a one-column table; None if that table is empty."""
-    if not isinstance(parameter, DataFrame):
+def single_value(name: str, parameter: Value | list[Value] | DataFrame) -> Value | None:
+    """A parameter given directly, in a list or as a table; None if that list or table is empty."""
+    if isinstance(parameter, DataFrame):
+        parameter = [value for row in parameter.take(2) for value in row]
+    if not isinstance(parameter, list | tuple | set):
         return parameter
-    values = parameter.distinct().take(2)
-    if len(values) > 1 or len(parameter.columns) > 1:
+    if len(parameter) > 1:
         raise ValueError(f"The parameter {name} has several values")
-    return values[0][0] if values else None
+    return next(iter(parameter), None)
 
 
 def _buckets_for(spark: SparkSession, trips: str) -> int:

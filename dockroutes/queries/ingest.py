@@ -22,9 +22,11 @@ PARSED_TRIP_LINES_SQL = r"""(
         FROM trip_lines
     ), typed AS (
         SELECT *,
-            CASE WHEN regexp_full_match(fields[2], '\d\d?/\d\d?/\d{4} ([01]?\d|2[0-3]):\d\d:[0-5]\d')
-                AND fields[2] NOT LIKE '%/0000 %'
-                THEN try_strptime(fields[2], '%m/%d/%Y %H:%M:%S') END AS start_time,
+            CASE
+                WHEN regexp_full_match(fields[2], '(\d\d?/){2}\d{4} ([01]?\d|2[0-3]):\d\d:[0-5]\d')
+                    AND fields[2] NOT LIKE '%/0000 %'
+                THEN try_strptime(fields[2], '%m/%d/%Y %H:%M:%S')
+            END AS start_time,
             fields[4] AS start_station_id, fields[5] AS start_station_name,
             fields[8] AS end_station_id, fields[9] AS end_station_name, fields[10] AS user_id
         FROM split

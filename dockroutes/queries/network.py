@@ -51,12 +51,12 @@ WITH RECURSIVE {NETWORK_SQL}, reached AS (
     SELECT station_id, min(other) AS group_id
     FROM (SELECT * FROM reached INTERSECT SELECT other, station_id FROM reached) GROUP BY ALL
 ), crossing AS (
-    SELECT s.group_id AS leaves, e.group_id AS enters, trip_count
+    SELECT s.group_id AS exits, e.group_id AS enters, trip_count
     FROM edges JOIN members s ON s.station_id = a JOIN members e ON e.station_id = b
     WHERE s.group_id <> e.group_id
 )
 SELECT station_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
-    (SELECT coalesce(sum(trip_count), 0)::BIGINT FROM crossing WHERE leaves = group_id) AS trips_out,
+    (SELECT coalesce(sum(trip_count), 0)::BIGINT FROM crossing WHERE exits = group_id) AS trips_out,
     (SELECT coalesce(sum(trip_count), 0)::BIGINT FROM crossing WHERE enters = group_id) AS trips_in
 FROM members
 """

@@ -37,8 +37,8 @@ LEFT JOIN {CURRENT_NAMES_SQL} e ON e.station_id = end_station_id
 
 def top_routes_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used routes of the cold season."""
-    trips = table_path(data_dir, "trips")
-    return period_reports.run_top_routes_report(spark, trips, COLD_SEASON, scratch_folder(spark)).rows
+    trips, output = table_path(data_dir, "trips"), scratch_folder(spark)
+    return period_reports.run_top_routes_report(spark, trips, COLD_SEASON, output).rows
 
 
 TOP_ROUTES_OVERALL_SQL = f"""
@@ -48,10 +48,11 @@ QUALIFY route_rank <= 10
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every route of the cold season with its count, registered names and rank."""
+    """Every route of the cold season with its count and registered names, most used first."""
     counts = count_routes(in_period(load_table(spark, data_dir, "trips"), COLD_SEASON))
     named = with_station_names(rank_routes(counts), load_table(spark, data_dir, "stations"))
-    return named.select(*ROUTE, "trip_count", "start_station_name", "end_station_name", "route_rank")
+    names = "start_station_name", "end_station_name"
+    return named.select(*ROUTE, "trip_count", *names, "route_rank").orderBy("route_rank")
 
 
 ROUTE_COUNTS_SQL = f"""
@@ -93,7 +94,7 @@ WITH bars AS (
 )
 SELECT chart_kind, chart_id,
     row_number() OVER (PARTITION BY chart_kind, chart_id {MOST_USED_SQL}) AS bar_no,
-    CASE chart_kind WHEN 'user' THEN coalesce(s.station_name, start_station_id) || ' to ' ELSE '' END
+    if(chart_kind = 'user', coalesce(s.station_name, start_station_id) || ' to ', '')
         || coalesce(e.station_name, end_station_id) AS bar_label,
     trip_count
 FROM bars {JOIN_REGISTER_SQL}

@@ -41,7 +41,8 @@ def route_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROUTE_RANK_CHANGES_SQL = f"""
 WITH ranked AS (
-    SELECT period_month, row_number() OVER (PARTITION BY period_month {MOST_USED_SQL}) AS route_rank,
+    SELECT period_month,
+        row_number() OVER (PARTITION BY period_month {MOST_USED_SQL}) AS route_rank,
         {ROUTE_SQL}, trip_count
     FROM {MONTHLY_ROUTE_COUNTS_SQL}
 )

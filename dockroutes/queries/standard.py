@@ -29,7 +29,8 @@ SEASON_USER_COUNTS_SQL = f"""(
     FROM {ROUTED_TRIPS_SQL} WHERE {IN_SEASON_SQL} AND user_id IS NOT NULL GROUP BY ALL
 )"""
 MONTHLY_ROUTE_COUNTS_SQL = f"""(
-    SELECT date_trunc('month', start_time)::DATE AS period_month, {ROUTE_SQL}, count(*) AS trip_count
+    SELECT date_trunc('month', start_time)::DATE AS period_month, {ROUTE_SQL},
+        count(*) AS trip_count
     FROM {ROUTED_TRIPS_SQL} WHERE start_time IS NOT NULL GROUP BY ALL
 )"""
 NAME_MENTIONS_SQL = """(

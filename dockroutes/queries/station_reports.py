@@ -69,6 +69,7 @@ def arrivals_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 ARRIVALS_IN_RANGE_SQL = f"""
 SELECT end_station_id, count(*) AS trip_count, end_station_id || ': ' || count(*) AS report_line
 FROM ({INGEST_TRIPS_CSV_SQL})
-JOIN {FIRST_REQUESTS_SQL} ON job_name = 'start' AND start_time > time_start AND start_time < time_end
+JOIN {FIRST_REQUESTS_SQL} ON job_name = 'start'
+    AND start_time > time_start AND start_time < time_end
 GROUP BY end_station_id
 """

@@ -43,7 +43,8 @@ def top_routes_per_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_ROUTES_PER_END_SQL = f"""
-SELECT *, row_number() OVER (PARTITION BY period_month, end_station_id {MOST_USED_SQL}) AS route_rank
+SELECT *,
+    row_number() OVER (PARTITION BY period_month, end_station_id {MOST_USED_SQL}) AS route_rank
 FROM {MONTHLY_ROUTE_COUNTS_SQL} QUALIFY route_rank <= 10
 """
 
@@ -110,8 +111,10 @@ def refresh_stored_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFRESH_STORED_TOP_ROUTES_SQL = f"""
 WITH old_counts AS (
-    SELECT date_trunc('month', start_time)::DATE AS period_month, {ROUTE_SQL}, count(*) AS trip_count
-    FROM {ROUTED_TRIPS_SQL} WHERE start_time IS NOT NULL AND saved_at < '{LAST_REFRESH}' GROUP BY ALL
+    SELECT date_trunc('month', start_time)::DATE AS period_month, {ROUTE_SQL},
+        count(*) AS trip_count
+    FROM {ROUTED_TRIPS_SQL} WHERE start_time IS NOT NULL AND saved_at < '{LAST_REFRESH}'
+    GROUP BY ALL
 ), old_lists AS (
     SELECT * FROM old_counts
     QUALIFY row_number() OVER (PARTITION BY period_month, start_station_id {MOST_USED_SQL}) <= 10
@@ -149,7 +152,8 @@ GROUP BY ALL
 
 def route_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily route counts after merging in each month of saved trips in turn."""
-    return upkeep.update_daily_counts(spark, table_path(data_dir, "trips"), scratch_folder(spark)).rows
+    trips = table_path(data_dir, "trips")
+    return upkeep.update_daily_counts(spark, trips, scratch_folder(spark)).rows
 
 
 ROUTE_COUNTS_UPSERT_SQL = f"""

@@ -74,7 +74,8 @@ FROM {ALL_ROUTE_COUNTS_SQL} QUALIFY route_rank <= 10
 def stream_standing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live answers to the start-station requests."""
     requests = load_table(spark, data_dir, "requests")
-    return _backfill(trips.StandingRequests(spark, scratch_folder(spark), requests), data_dir, "trips")
+    job = trips.StandingRequests(spark, scratch_folder(spark), requests)
+    return _backfill(job, data_dir, "trips")
 
 
 STREAM_STANDING_REQUESTS_SQL = f"""

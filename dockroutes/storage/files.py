@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Sequence
 from typing import Any
 
@@ -79,10 +80,25 @@ def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+def _claim(spark: SparkSession, folder: str) -> None:
+    """Make sure that a folder about to be overwritten is new, empty or an earlier output of ours.
+
+    The proof is a hidden marker beside the folder, where it survives an interrupted write.
+    """
+    parent, name = posixpath.split(folder.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.dockroutes")
+    if exists(spark, marker):
+        return
+    if has_entries(spark, folder):
+        raise FileExistsError(f"{folder} was not written by these jobs and will not be replaced")
+    write_marker(spark, marker, name)
+
+
 def write_table(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), keep_others: bool = False
 ) -> None:
     """Write Parquet in place of the folder's content, or only of the partitions that get rows."""
+    _claim(rows.sparkSession, folder)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.partitionBy(*partition_by).mode("overwrite").parquet(folder)
 
@@ -95,10 +111,12 @@ def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
 
 def save_lines(rows: DataFrame, column: str, folder: str) -> None:
     """Write one column as text files in place of the folder's earlier content."""
+    _claim(rows.sparkSession, folder)
     rows.select(column).write.mode("overwrite").text(folder)
 
 
 def save_documents(documents: DataFrame, folder: str) -> DataFrame:
     """Write each row as one line of JSON in place of the earlier content, and read them back."""
+    _claim(documents.sparkSession, folder)
     documents.write.mode("overwrite").json(folder)
     return documents.sparkSession.read.schema(documents.schema).json(folder, mode="FAILFAST")

@@ -113,8 +113,10 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the existing files alone."""
         self._finish_interrupted_merge()
-        self._arrange(rows).write.partitionBy(PARTITION).mode("append").parquet(self._rows)
-        self._record(uuid.uuid4().hex)
+        if self.exists():
+            self._arrange(rows).write.partitionBy(PARTITION).mode("append").parquet(self._rows)
+        else:
+            self.overwrite(rows)
 
     def _read_where(self, partitions: Column) -> DataFrame:
         rows = files.read_if_present(self.spark, self._rows, self._filed_schema)
@@ -153,9 +155,8 @@ class MonthlyTable(StoredTable):
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows from one time or date to another, both included; other months are not opened."""
-        lower, upper = (
-            F.lit(bound.isoformat()).cast(self.schema[self.time].dataType) for bound in (first, last)
-        )
+        kind = self.schema[self.time].dataType
+        lower, upper = (F.lit(bound.isoformat()).cast(kind) for bound in (first, last))
         months = F.col(PARTITION).cast("date").between(month_of(lower), month_of(upper))
         return self._read_where(months).where(F.col(self.time).between(lower, upper))
 

@@ -21,7 +21,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add a batch's rows, in place of any from an earlier attempt at the same batch."""
-        files.save_table(rows.select(*self.schema.names), f"{self.folder}/batch={batch_id}")
+        files.write_table(rows.select(*self.schema.names), f"{self.folder}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -49,9 +49,10 @@ class CarryOver:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Leave rows for the batches after this one."""
-        free = "b" if self._latest_slot(batch_id) == "a" else "a"
-        files.save_table(rows.select(*self.schema.names).hint("rebalance"), f"{self.folder}/{free}")
-        files.write_marker(self.spark, f"{self.folder}/{free}/_BATCH", batch_id)
+        free_slot = "b" if self._latest_slot(batch_id) == "a" else "a"
+        target = f"{self.folder}/{free_slot}"
+        files.write_table(rows.select(*self.schema.names).hint("rebalance"), target)
+        files.write_marker(self.spark, f"{target}/_BATCH", batch_id)
 
     def _latest_slot(self, before_batch: float) -> str | None:
         written = {

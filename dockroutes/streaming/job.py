@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -13,6 +14,8 @@ from dockroutes.sources.replay import Replay
 from dockroutes.storage import files
 from dockroutes.storage.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together below ``output``.
@@ -50,7 +53,11 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in all input that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+        query = self.start(stream)
+        query.awaitTermination()
+        states = [state for progress in query.recentProgress for state in progress.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            logger.warning("%s ignored %d rows delivered out of order", self.output, dropped)
 
     def result(self) -> JobResult:
         """The main table and the metrics as they stand."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dockroutes.functions.times import epoch_seconds, wall_clock
 from dockroutes.operators.counts import add_up, count_daily_routes, count_routes
 from dockroutes.operators.filters import routed
 from dockroutes.operators.ranking import TOP_LENGTH, top_per_group
@@ -24,6 +25,7 @@ from dockroutes.schemas import (
     TEXT,
     TIME,
     TRIPS,
+    extended,
     record,
 )
 from dockroutes.sources.trip_files import trips_from_lines
@@ -74,21 +76,25 @@ class UniqueTrips(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.table = MonthlyTable(spark, f"{output}/trips", UNIQUE_TRIPS, "saved_at")
+        schema = extended(UNIQUE_TRIPS, saved_second=LONG)
+        self.table = MonthlyTable(spark, f"{output}/trips", schema, "saved_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        trips = batch.select(*UNIQUE_TRIPS.names)
-        first, last = trips.agg(F.min("saved_at"), F.max("saved_at")).first()
-        if first is not None:
-            seen = self.table.read_between(first, last)
-            self.table.append(trips.distinct().join(seen, "trip_id", "left_anti"))
+        span = batch.agg(F.min("saved_at"), F.max("saved_at")).first()
+        if None in tuple(span):
+            return
+        # Spark skips Parquet row groups by a number, but not by a zone-less time.
+        in_span = F.col("saved_second").between(*(epoch_seconds(wall_clock(t)) for t in span))
+        seen = self.table.read_between(*span).where(in_span)
+        new = batch.select(*UNIQUE_TRIPS.names).distinct().join(seen, "trip_id", "left_anti")
+        self.table.append(new.withColumn("saved_second", epoch_seconds(F.col("saved_at"))))
 
     def rows(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("saved_second")
 
 
 class RouteTotals(BatchwiseJob):
-    """Keep each route's running count and its first and last start. The state is one row a route."""
+    """Keep each route's running count and its first and last start, as one row of state."""
 
     output_mode = "update"
 
@@ -218,8 +224,8 @@ class TrendingRoutes(BatchwiseJob):
             .withColumn("window_start", F.date_sub(day, "days_in"))
             .where(F.col("window_start").between(first - reach, last))
         )
-        lists = top_per_group(add_up(windows, "window_start", *ROUTE), ["window_start"], self.length)
-        self.lists.upsert(lists, ["window_start"])
+        totals = add_up(windows, "window_start", *ROUTE)
+        self.lists.upsert(top_per_group(totals, ["window_start"], self.length), ["window_start"])
 
     def rows(self) -> DataFrame:
         return self.lists.read()

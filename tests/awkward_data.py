@@ -167,7 +167,9 @@ class AwkwardData:
         t = self.time()
         fields = [
             self.random.choice(["300", "-12", "+.5", "7.", "1.2e3"]),
-            self.random.choice([f"{t.month}/{t.day}/{t.year} {t.hour}:{t:%M:%S}", f"{t:%m/%d/%Y %T}"]),
+            self.random.choice(
+                [f"{t.month}/{t.day}/{t.year} {t.hour}:{t:%M:%S}", f"{t:%m/%d/%Y %T}"]
+            ),
             "",
             self.station_id() or "",
             self.random.choice([*NAMES, "back\\", '"' * 3000]),
@@ -200,7 +202,12 @@ class AwkwardData:
             ("user", None, SHARED_ACCOUNT, None, season[1]),
             *((job, MAIN_STATION, SHARED_ACCOUNT, *season) for job in jobs),
             *(
-                (self.maybe(self.random.choice(jobs)), self.station_id(), self.user_id(), *self.bounds())
+                (
+                    self.maybe(self.random.choice(jobs)),
+                    self.station_id(),
+                    self.user_id(),
+                    *self.bounds(),
+                )
                 for _ in range(self.size // 6)
             ),
         ]

@@ -7,7 +7,6 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -54,7 +53,13 @@ def write_table(folder: os.PathLike | str, table: str, rows: Iterable[dict | tup
 
 def trip(trip_id: int, start: str | None, end: str | None, **columns: object) -> dict:
     defaults = {"start_time": T0, "saved_at": T0}
-    return {"trip_id": trip_id, "start_station_id": start, "end_station_id": end, **defaults, **columns}
+    return {
+        "trip_id": trip_id,
+        "start_station_id": start,
+        "end_station_id": end,
+        **defaults,
+        **columns,
+    }
 
 
 def _sort_key(row: tuple) -> tuple[str, str]:
@@ -64,7 +69,9 @@ def _sort_key(row: tuple) -> tuple[str, str]:
 
 def tuples(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows as plain tuples in a fixed order, so that two results can be compared."""
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+    return sorted(
+        map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key
+    )
 
 
 def _close(got: object, wanted: object) -> bool:
@@ -124,12 +131,15 @@ class Stopped(Exception):
     """Stands in for the application being killed."""
 
 
-def stop_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, after: int = 0) -> None:
-    """Let ``after`` calls of a function pass, make the next raise :class:`Stopped`, then heal."""
-    original, calls = getattr(owner, name), count()
+def stop_once(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, argument: str | None = None
+) -> None:
+    """Make the next call of a function, or the next with this argument, raise :class:`Stopped`."""
+    original = getattr(owner, name)
 
     def stopping(*arguments: object, **options: object) -> object:
-        if next(calls) == after:
+        if argument is None or argument in arguments:
+            monkeypatch.setattr(owner, name, original)
             raise Stopped(name)
         return original(*arguments, **options)
 

@@ -15,7 +15,9 @@ def trips(tmp_path):
 
 
 def test_a_job_takes_its_parameters_as_options(spark, tmp_path, trips, capsys):
-    cli.main(["period-reports", "--trips", trips, *PERIOD, "--output", str(tmp_path), "--length", "1"])
+    cli.main(
+        ["period-reports", "--trips", trips, *PERIOD, "--output", str(tmp_path), "--length", "1"]
+    )
     assert_same_rows(spark.read.parquet(str(tmp_path / "overall")), [("all", "a", "b", 2, 1)])
     metrics = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert metrics == {"computed_steps": ["counts", "start", "end", "user", "overall"]}

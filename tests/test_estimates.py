@@ -4,7 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -30,8 +30,10 @@ def rides():
     def ride(number):
         start, busy = at(days=draw.uniform(0, 150)), number % 2
         user = draw.choice([None, "", "shared", *[f"u{draw.randrange(20_000)}"] * 5])
-        end = start + (at(seconds=draw.lognormvariate(6, 1) - 20) - at())
-        return trip(number, station(busy), station(busy), user_id=user, start_time=start, end_time=end)
+        end = start + timedelta(seconds=draw.lognormvariate(6, 1) - 20)
+        return trip(
+            number, station(busy), station(busy), user_id=user, start_time=start, end_time=end
+        )
 
     rows = [ride(number) for number in range(60_000)]
     return [*rows, *rows[:500], trip(-1, "guests", "only"), trip(-2, None, None)]
@@ -83,7 +85,9 @@ def test_quantiles_are_real_durations_near_their_rank(trips, rides):
     durations = defaultdict(list)
     for ride in rides[:-2]:
         if ride["end_time"] >= ride["start_time"]:
-            durations[ride[START]].append(int((ride["end_time"] - ride["start_time"]).total_seconds()))
+            durations[ride[START]].append(
+                int((ride["end_time"] - ride["start_time"]).total_seconds())
+            )
     rows = sketches.estimate_duration_quantiles(trips).collect()
     assert len(rows) == len(durations)
     for station, count, *estimates in rows:
@@ -109,9 +113,12 @@ def test_the_sample_is_repeatable_and_close(trips, rides):
     assert_same_rows(sketches.estimate_arrivals(trips.distinct().repartition(3)), sample)
     estimates = Counter({row[END]: row.trip_estimate for row in sample})
     exact = Counter({ride["trip_id"]: ride[END] for ride in rides[:-1]}.values())
-    for estimate, count in [*((estimates[s], exact[s]) for s in exact), (estimates.total(), exact.total())]:
+    per_station = [(estimates[station], exact[station]) for station in exact]
+    for estimate, count in [*per_station, (estimates.total(), exact.total())]:
         assert abs(estimate - count) <= 40 + 15 * math.sqrt(count)
 
 
 def test_similarity_does_not_depend_on_the_tiling(trips, folder):
-    assert_matches_sql(most_similar_stations(trips, block_stations=25), folder, SIMILAR_STATIONS_SQL)
+    assert_matches_sql(
+        most_similar_stations(trips, block_stations=25), folder, SIMILAR_STATIONS_SQL
+    )

@@ -71,7 +71,11 @@ def run_job(spark, tmp_path):
 def test_start_report_is_sorted_and_a_rerun_replaces_it(run_job):
     lines, metrics = run_job(station_reports.run_start_station_report, f"312,{SEPTEMBER}\n\n \t\n")
     assert lines == ["479: 4", "494: 1", "531: 1"]
-    assert metrics == {"request_found": True, "blank_request_lines": 2, "malformed_request_lines": 0}
+    assert metrics == {
+        "request_found": True,
+        "blank_request_lines": 2,
+        "malformed_request_lines": 0,
+    }
 
     lines, _ = run_job(station_reports.run_start_station_report, f"494,{SEPTEMBER}")
     assert lines == ["479: 1", "494: 1"]
@@ -90,7 +94,11 @@ def test_arrivals_ignore_the_station_and_exclude_both_bounds(run_job):
 
 @pytest.mark.parametrize(
     ("request_text", "found"),
-    [("312,2016091000000,20160930235959", False), ("", False), ("312,20161001000000,20160901000000", True)],
+    [
+        ("312,2016091000000,20160930235959", False),
+        ("", False),
+        ("312,20161001000000,20160901000000", True),
+    ],
 )
 def test_an_unusable_or_reversed_request_gives_an_empty_report(run_job, request_text, found):
     lines, metrics = run_job(station_reports.run_start_station_report, request_text)
@@ -111,7 +119,9 @@ def test_the_first_well_formed_request_wins_by_file_name_then_line(spark, tmp_pa
 
 
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(TRIP_FILE.replace("\n", "\r\n").encode()))
+    (tmp_path / "packed.csv.gz").write_bytes(
+        gzip.compress(TRIP_FILE.replace("\n", "\r\n").encode())
+    )
     plain = read_trip_files(spark, write(tmp_path / "plain.csv", TRIP_FILE)).collect()
     assert len(plain) == 14
     assert_same_rows(read_trip_files(spark, str(tmp_path / "packed.csv.gz")), plain)

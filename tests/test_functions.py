@@ -1,10 +1,12 @@
 from datetime import UTC, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockroutes.functions import keys, times
 from dockroutes.functions.geo import great_circle_km
+from dockroutes.functions.text import csv_fields, csv_value
 from dockroutes.periods import Period
 from dockroutes.schemas import DOUBLE, TEXT, TIME, record
 from tests.support import at, frame
@@ -93,6 +95,38 @@ def test_different_routes_never_share_a_key(spark):
     check(spark, keys.route_key, TEXT, expected)
 
 
+def split_by_hand(line):
+    """The values of a CSV record, read one character at a time; None if it is not valid."""
+    values, state = [""], "fresh"
+    for character in line:
+        if character == '"':
+            if state == "bare":
+                return None
+            values[-1] += '"' * (state == "closed")
+            state = "closed" if state == "quoted" else "quoted"
+        elif character == "," and state != "quoted":
+            values, state = [*values, ""], "fresh"
+        elif state == "closed":
+            return None
+        else:
+            values[-1] += character
+            state = "bare" if state == "fresh" else state
+    return None if state == "quoted" else values
+
+
+def test_csv_splitting_is_right_for_every_short_line(spark):
+    def first_three(line):
+        fields = csv_fields(line, 3)
+        return F.when(fields.isNotNull(), F.array(*(csv_value(fields, n) for n in range(3))))
+
+    expected = {}
+    for length in range(8):
+        for line in map("".join, product('",a\n', repeat=length)):
+            values = split_by_hand(line)
+            expected[line] = values and [value or None for value in [*values, "", ""][:3]]
+    check(spark, first_three, TEXT, expected)
+
+
 def test_great_circle_distance(spark):
     cases = [(0, 0, 0, 1), (46.5, -33.2, 46.5, -33.2), (10, 20, -10, -160), (1, 1, None, 1)]
     degree, same_place, antipode, unknown = evaluate(spark, great_circle_km, DOUBLE, cases)

@@ -99,7 +99,9 @@ def test_reach_equals_a_search_from_every_station(spark):
     expected = []
     for station in count_matrix(routes)[0]:
         legs = [n for n in legs_from(station, common).values() if n]
-        expected.append((station, len(legs), *((float(mean(legs)), max(legs)) if legs else (None, None))))
+        expected.append(
+            (station, len(legs), *((float(mean(legs)), max(legs)) if legs else (None, None)))
+        )
     assert_same_rows(reach_by_common_routes(frame(spark, TRIPS, trip_rows(routes)), 3), expected)
 
 
@@ -186,7 +188,9 @@ def test_zones_are_connected_repeatable_and_as_good_as_greedy_merging(spark):
     routes = towns(leaving=0.3)
     zones = riding_zones(frame(spark, TRIPS, trip_rows(routes))).collect()
     assert_good_zones(zones, routes)
-    assert_same_rows(riding_zones(frame(spark, TRIPS, trip_rows(routes[::-1])).repartition(3)), zones)
+    assert_same_rows(
+        riding_zones(frame(spark, TRIPS, trip_rows(routes[::-1])).repartition(3)), zones
+    )
 
 
 @pytest.mark.thorough

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from statistics import mean, median
 
 import numpy as np
@@ -24,7 +24,7 @@ from dockroutes.queries.standard import (
 )
 from dockroutes.schemas import STATIONS, TRIPS
 from dockroutes.sources.tables import load_table
-from tests.support import assert_same_rows, at, data_dir, frame, run_sql, trip
+from tests.support import T0, assert_same_rows, at, data_dir, frame, run_sql, trip
 
 LATER = at(days=70)
 
@@ -48,8 +48,8 @@ def sample_rides():
     return rides[True], rides[False]
 
 
-def ride(trip_id, start, end, seconds, start_time=at(), **columns):
-    end_time = start_time + (at(seconds=seconds) - at())
+def ride(trip_id, start, end, seconds, start_time=T0, **columns):
+    end_time = start_time + timedelta(seconds=seconds)
     return trip(trip_id, start, end, start_time=start_time, end_time=end_time, **columns)
 
 
@@ -88,17 +88,23 @@ def test_durations_beat_the_route_median(spark, sample, sample_rides):
     overall = [median(seconds for *_, seconds in training)]
     baseline = mean(abs(median(by_route.get(route, overall)) - s) for *_, route, s in test)
 
-    result = evaluate_durations(sample, load_table(spark, data_dir("sf0.01"), "stations"), TRAINING_END)
+    result = evaluate_durations(
+        sample, load_table(spark, data_dir("sf0.01"), "stations"), TRAINING_END
+    )
     rows = result.rows.collect()
     assert_same_rows([row[:2] for row in rows], [(r[0], r[3]) for r in test])
     error = mean(abs(row.predicted_seconds - row.actual_seconds) for row in rows)
-    assert result.metrics == pytest.approx({"mean_error": error, "baseline_mean_error": baseline}, rel=0.03)
+    assert result.metrics == pytest.approx(
+        {"mean_error": error, "baseline_mean_error": baseline}, rel=0.03
+    )
     assert error < 0.9 * baseline
 
 
 def test_a_duration_for_unlisted_stations_comes_from_training_alone(spark):
     rides = [ride(1, "a", "b", 300), ride(2, "x", "y", 7200, LATER), ride(3, "x", "y", 59, LATER)]
-    result = evaluate_durations(frame(spark, TRIPS, rides), frame(spark, STATIONS, []), TRAINING_END)
+    result = evaluate_durations(
+        frame(spark, TRIPS, rides), frame(spark, STATIONS, []), TRAINING_END
+    )
     assert_same_rows(result.rows, [(2, 7200, 300.0)])
 
 
@@ -115,7 +121,9 @@ def test_the_forecast_beats_the_weekday_mean(sample):
 
     result = evaluate_forecast(sample, FORECAST_START)
     rows = result.rows.collect()
-    actual = [(r.station_id, (r.forecast_date - FORECAST_START).days, r.actual_departures) for r in rows]
+    actual = [
+        (r.station_id, (r.forecast_date - FORECAST_START).days, r.actual_departures) for r in rows
+    ]
     assert_same_rows(actual, [(*cell, daily[cell]) for cell in cells])
     error = math.sqrt(mean((row.forecast_departures - row.actual_departures) ** 2 for row in rows))
     assert result.metrics == pytest.approx({"error": error, "baseline_error": baseline})
@@ -139,7 +147,9 @@ def test_clusters_are_settled_repeatable_and_tighter_than_peak_hour_groups(sampl
         GROUP BY ALL HAVING count(*) >= 20""",
     )
     hours = {station: np.bincount(listed, minlength=24) for station, listed in counted}
-    assert_same_rows([r[:3] for r in rows], [(s, int(h.sum()), int(h.argmax())) for s, h in hours.items()])
+    assert_same_rows(
+        [r[:3] for r in rows], [(s, int(h.sum()), int(h.argmax())) for s, h in hours.items()]
+    )
     profiles = np.array([hours[row.station_id] / row.departures for row in rows])
 
     def distances(labels):
@@ -151,7 +161,9 @@ def test_clusters_are_settled_repeatable_and_tighter_than_peak_hour_groups(sampl
     names = [row.cluster_id for row in rows]
     own, nearest = distances(names)
     assert len(set(names)) == 4
-    assert all(name == min(r.station_id for r in rows if r.cluster_id == name) for name in set(names))
+    assert all(
+        name == min(r.station_id for r in rows if r.cluster_id == name) for name in set(names)
+    )
     assert [row.centre_distance for row in rows] == pytest.approx(own, abs=1e-9)
     assert (own - nearest).max() <= 0.01
     assert (own**2).sum() <= (distances([row.peak_hour // 6 for row in rows])[0] ** 2).sum()
@@ -159,7 +171,13 @@ def test_clusters_are_settled_repeatable_and_tighter_than_peak_hour_groups(sampl
 
 
 def test_there_is_one_cluster_per_profile_when_fewer_than_four_differ(spark):
-    hours = {"a": [7, 7, 8] * 7, "b": [7, 7, 8] * 14, "c": [8] * 20, "d": [9] * 20, "quiet": [1] * 19}
+    hours = {
+        "a": [7, 7, 8] * 7,
+        "b": [7, 7, 8] * 14,
+        "c": [8] * 20,
+        "d": [9] * 20,
+        "quiet": [1] * 19,
+    }
     rides = [trip(1, s, None, start_time=at(hours=hour)) for s in hours for hour in hours[s]]
     rows = cluster_stations(frame(spark, TRIPS, rides)).drop("departures", "peak_hour")
     assert_same_rows(rows, [("a", "a", 0.0), ("b", "a", 0.0), ("c", "c", 0.0), ("d", "d", 0.0)])
@@ -230,4 +248,6 @@ def test_planted_faults_score_above_ordinary_trips(spark):
     assert [row.reason for row in odd.values()] == list(planted)
     assert [row.is_unusual for row in odd.values()] == [True] * 5 + [False] * 2
     assert not any(row.is_unusual for row in scored.values())
-    assert min(row.score for row in odd.values()) > np.quantile([r.score for r in scored.values()], 0.95)
+    assert min(row.score for row in odd.values()) > np.quantile(
+        [r.score for r in scored.values()], 0.95
+    )

@@ -29,7 +29,12 @@ def sample(origin, ranges):
     trips = [(draw.choice("aab"), draw.choice("xyz"), time()) for _ in range(1500)]
     bounds = [(time(), time()) for _ in range(ranges)]
     bounds += [(start, start + timedelta(seconds=draw.choice([0, 20, 70]))) for start, _ in bounds]
-    bounds += [bounds[0], (None, time()), (time(), None), (origin + timedelta(days=30), datetime.max)]
+    bounds += [
+        bounds[0],
+        (None, time()),
+        (time(), None),
+        (origin + timedelta(days=30), datetime.max),
+    ]
     numbered = [(n, draw.choice([*"aabc", None]), *pair) for n, pair in enumerate(bounds)]
     return [*trips, ("a", "x", None), (None, "x", origin)], numbered
 
@@ -64,5 +69,7 @@ def test_a_trip_in_several_ranges_is_kept_once(spark, origin, inclusive):
 
     expected = [row for row in trips if row[2] and matches(row[2])]
     assert 0 < len(expected) < len(trips) - 2
-    kept = in_any_range(frame(spark, TRIPS, trips), frame(spark, RANGES, ranges), inclusive=inclusive)
+    kept = in_any_range(
+        frame(spark, TRIPS, trips), frame(spark, RANGES, ranges), inclusive=inclusive
+    )
     assert_same_rows(kept, expected)

@@ -9,7 +9,7 @@ from dockroutes.schemas import DATE, LONG, TEXT, record
 from dockroutes.storage import files, scratch
 from dockroutes.storage.table import BucketedTable, MonthlyTable, StoredTable
 from dockroutes.storage.top_lists import IncompleteStoreError, TopListStore
-from tests.support import assert_same_rows, data_files, frame, stop_once, Stopped
+from tests.support import Stopped, assert_same_rows, data_files, frame, stop_once
 
 COUNTS = record(day=DATE, station=TEXT, trip_count=LONG)
 KEYS = ["day", "station"]
@@ -78,6 +78,15 @@ def test_a_lookup_opens_one_bucket_of_the_number_that_was_recorded(spark, tmp_pa
     assert_same_rows(reopened.fetch(frame(spark, COUNTS, [rows[7], rows[7], {}])), [rows[7]])
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "report/notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        files.write_table(spark.range(1), str(notes.parent))
+    assert notes.read_text() == "keep"
+
+
 def test_a_marker_that_was_cut_short_counts_as_missing(spark, tmp_path):
     (tmp_path / "marker").write_text('"batch-1')
     assert files.read_marker(spark, str(tmp_path / "marker")) is None
@@ -112,20 +121,28 @@ def test_saving_one_list_leaves_all_others_intact(spark, tmp_path):
     starts.save(frame(spark, ROUTE_COUNTS, replacement), length=2)
     assert_same_rows(
         starts.read(),
-        [*((*row, 1, 2) for row in others), ("01", "17", "12", 5, 1, 2), ("01", "17", "3", 5, 2, 2)],
+        [
+            *((*row, 1, 2) for row in others),
+            ("01", "17", "12", 5, 1, 2),
+            ("01", "17", "3", 5, 2, 2),
+        ],
     )
     assert_same_rows(ends.read("01"), [("01", "17", "x", 4, 1, 1), ("01", "17", "y", 4, 1, 1)])
 
 
 def test_the_overall_top_is_refused_until_every_list_is_stored_and_long_enough(spark, tmp_path):
     store = TopListStore(spark, str(tmp_path), "start")
-    counts = frame(spark, ROUTE_COUNTS, [("p", "a", "x", 5), ("p", "a", "y", 4), ("p", "b", "x", 3)])
+    counts = frame(
+        spark, ROUTE_COUNTS, [("p", "a", "x", 5), ("p", "a", "y", 4), ("p", "b", "x", 3)]
+    )
     store.save(counts.where("start_station_id = 'a'"), length=2)
     with pytest.raises(IncompleteStoreError, match="'b' in p") as refusal:
         store.overall_top(counts, 2)
     assert_same_rows(refusal.value.missing, [("p", "b")])
 
     store.save(counts.where("start_station_id = 'b'"), length=2)
-    assert_same_rows(store.overall_top(counts, 2), [("p", "a", "x", 5, 1, 2), ("p", "a", "y", 4, 2, 2)])
+    assert_same_rows(
+        store.overall_top(counts, 2), [("p", "a", "x", 5, 1, 2), ("p", "a", "y", 4, 2, 2)]
+    )
     with pytest.raises(IncompleteStoreError):
         store.overall_top(counts, 3)

@@ -65,7 +65,9 @@ def test_pairing_waits_for_stragglers_and_keeps_open_pickups(spark, tmp_path):
         return job.rows().select("pickup_event_id", "return_event_id")
 
     feed = Feed(spark, tmp_path, "dock_events", docks.LivePairing)
-    job = feed.deliver(event(1, "pickup", 0), event(2, "return", 2), event(3, "pickup", 1, board="b2"))
+    job = feed.deliver(
+        event(1, "pickup", 0), event(2, "return", 2), event(3, "pickup", 1, board="b2")
+    )
     assert_same_rows(pairs(job), [])
 
     straggler, too_late = event(4, "pickup", 1, received=25), event(5, "pickup", 1.5, received=26)
@@ -83,7 +85,9 @@ def test_pairing_waits_for_stragglers_and_keeps_open_pickups(spark, tmp_path):
 
 def test_an_alert_is_raised_only_once_no_timely_return_can_come(spark, tmp_path):
     feed = Feed(spark, tmp_path, "dock_events", docks.OverdueAlerts)
-    job = feed.deliver(event(1, "pickup", 1), event(2, "pickup", 1, board="b2"), event(3, "return", 20))
+    job = feed.deliver(
+        event(1, "pickup", 1), event(2, "pickup", 1, board="b2"), event(3, "return", 20)
+    )
     assert job.rows().count() == 0
 
     job = feed.deliver(event(4, "return", 3, received=27), event(5, "pickup", 100))
@@ -92,6 +96,14 @@ def test_an_alert_is_raised_only_once_no_timely_return_can_come(spark, tmp_path)
     assert_same_rows(job.rows().select("event_id"), [(2,), (5,)])
 
 
+def test_a_delivery_out_of_order_is_reported(spark, tmp_path, caplog):
+    feed = Feed(spark, tmp_path, "dock_events", docks.HourlyStationFlow)
+    feed.deliver(event(1, "pickup", 50))
+    job = feed.deliver(event(2, "pickup", 49.5), event(3, "pickup", 10))
+    assert_same_rows(job.rows(), [("3", at(hours=49), 1, 0), ("3", at(hours=50), 1, 0)])
+    assert "ignored 1 rows delivered out of order" in caplog.text
+
+
 def test_a_straggler_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, "dock_events", docks.UserSessions)
     assert feed.deliver(event(1, "pickup", 0), event(2, "pickup", 1)).rows().count() == 2

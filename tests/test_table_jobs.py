@@ -30,7 +30,15 @@ TRIPS = [
     trip(3, "12", "3", user_id="u1"),
     trip(4, "1", "9>B"),
     trip(5, "1", None, user_id="u2"),
-    trip(6, "1", "3", user_id="u2", start_time=at(days=40), saved_at=at(days=40), start_station_name="Elm Place"),
+    trip(
+        6,
+        "1",
+        "3",
+        user_id="u2",
+        start_time=at(days=40),
+        saved_at=at(days=40),
+        start_station_name="Elm Place",
+    ),
     *(trip(number, "1", "3", saved_at=at(days=70)) for number in (7, 8, 9)),
 ]
 
@@ -52,7 +60,7 @@ def test_period_reports_need_an_output_before_any_work(spark):
 
 def test_a_restart_completes_only_the_unfinished_reports(spark, trips, output, monkeypatch):
     whole = period_reports.run_period_reports(spark, trips, JANUARY, f"{output}-whole")
-    stop_once(monkeypatch, files, "write_marker", after=2)
+    stop_once(monkeypatch, files, "write_marker", f"{output}/end/_FINISHED")
     with pytest.raises(Stopped):
         period_reports.run_period_reports(spark, trips, JANUARY, output)
     with pytest.raises(UnfinishedOutputError):
@@ -74,7 +82,9 @@ def test_the_top_list_has_the_requested_length_even_in_a_tie(spark, trips, outpu
 
 
 def test_each_chart_is_one_json_document_with_its_bars_in_order(spark, tmp_path, trips, output):
-    stations = write_table(tmp_path / "in", "stations", [("3", "Quay"), ("23", "Quay"), ("1", None)])
+    stations = write_table(
+        tmp_path / "in", "stations", [("3", "Quay"), ("23", "Quay"), ("1", None)]
+    )
     period_reports.export_charts(spark, trips, stations, JANUARY, output)
     parts = (tmp_path / "out/charts").glob("part-*")
     charts = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
@@ -147,7 +157,9 @@ def test_a_refresh_replaces_touched_lists_and_is_safe_to_repeat(spark, tmp_path,
 
     changes = top_lists.refresh_monthly_lists(spark, trips, output, cutoff, length=2).rows
     assert_same_rows(
-        changes.where("change_kind <> 'same'").select(*ROUTE, "old_count", "new_count", "change_kind"),
+        changes.where("change_kind <> 'same'").select(
+            *ROUTE, "old_count", "new_count", "change_kind"
+        ),
         [("1", "3", None, 3, "added"), ("1", "9>B", 1, None, "dropped")],
     )
     repeated = top_lists.refresh_monthly_lists(spark, trips, output, cutoff, length=2).rows
