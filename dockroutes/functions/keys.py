@@ -35,5 +35,5 @@ def route_ends(key: Column) -> tuple[Column, Column]:
 
 
 def report_line(key: Column, count: Column, separator: str = REPORT_SEPARATOR) -> Column:
-    """One line of a text report, such as ``479: 23``."""
+    """One line of a text report, such as ``17: 250``."""
     return F.concat(key, F.lit(separator), count.cast("string"))

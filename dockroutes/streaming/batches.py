@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,29 @@ class BatchLog:
         return files.read_if_present(self.spark, self.folder, self.schema)
 
 
+@dataclass(frozen=True)
+class Horizon:
+    """The time before which a stream's results are final. It only moves forward."""
+
+    spark: SparkSession
+    path: str
+
+    def before(self, batch_id: int) -> datetime:
+        """The horizon as it stood when the given batch was first tried."""
+        marker = files.read_marker(self.spark, self.path)
+        if marker is None:
+            return datetime.min
+        return datetime.fromisoformat(marker["after" if marker["batch"] < batch_id else "before"])
+
+    def advance(self, time: datetime, batch_id: int) -> datetime:
+        """Move on to ``time`` if that is later, and return the new horizon."""
+        before = self.before(batch_id)
+        after = max(before, time)
+        marker = {"batch": batch_id, "before": before.isoformat(), "after": after.isoformat()}
+        files.write_marker(self.spark, self.path, marker)
+        return after
+
+
 @dataclass(frozen=True)
 class CarryOver:
     """Rows that one batch hands to the next.

@@ -5,6 +5,9 @@ own clock, so it drives the watermark; a dock whose clock runs ahead cannot push
 An event received more than a job's ``lateness`` after it happened goes to the job's ``late`` table.
 Every event still to come is therefore no older than the *horizon*: the latest receipt, less the
 jitter and the lateness. Whatever lies before the horizon is final.
+
+A delivery that breaks this order cannot change what is final. Its events go to ``late`` as well,
+until the watermark has passed them; after that they are taken for copies and ignored.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from dockroutes.operators import dock_events as docks
 from dockroutes.schemas import DOCK_EVENTS, LONG, PAIRED_TRIPS, TEXT, TIME, record
 from dockroutes.storage.scratch import materialize, materialize_measured
 from dockroutes.storage.table import DEFAULT_BUCKETS, BucketedTable, MonthlyTable
-from dockroutes.streaming.batches import BatchLog, CarryOver
+from dockroutes.streaming.batches import BatchLog, CarryOver, Horizon
 from dockroutes.streaming.job import BatchwiseJob
 
 DELIVERY_JITTER = timedelta(hours=1)
@@ -47,6 +50,7 @@ class BoardStatus(BatchwiseJob):
     has to be dropped as late.
     """
 
+    keeps_state = True
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -66,6 +70,7 @@ class BoardStatus(BatchwiseJob):
 class TimelyEventsJob(BatchwiseJob):
     """A job that takes each pick-up and return once and sets the late ones aside."""
 
+    keeps_state = True
     # The id that an event must have to be of use to the job.
     owner = "board_id"
 
@@ -73,6 +78,7 @@ class TimelyEventsJob(BatchwiseJob):
         super().__init__(spark, output)
         self.lateness = lateness
         self.late = BatchLog(spark, f"{output}/late", DOCK_EVENTS)
+        self.horizon = Horizon(spark, f"{output}/_HORIZON")
 
     @abstractmethod
     def take(self, events: DataFrame, horizon: datetime, batch_id: int) -> None:
@@ -90,7 +96,8 @@ class TimelyEventsJob(BatchwiseJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("received_at") > F.col("event_time") + self.lateness
+        happened, final_before = F.col("event_time"), wall_clock(self.horizon.before(batch_id))
+        is_late = (F.col("received_at") > happened + self.lateness) | (happened < final_before)
         events, seen = materialize_measured(
             batch,
             self.spark,
@@ -101,7 +108,8 @@ class TimelyEventsJob(BatchwiseJob):
             self.late.append(events.where(is_late), batch_id)
         if seen["latest_receipt"] is not None:
             latest_receipt = EPOCH + timedelta(seconds=seen["latest_receipt"])
-            horizon = latest_receipt - DELIVERY_JITTER - self.lateness
+            earliest_to_come = latest_receipt - DELIVERY_JITTER - self.lateness
+            horizon = self.horizon.advance(earliest_to_come, batch_id)
             self.take(events.where(~is_late).drop("received_at"), horizon, batch_id)
 
     def metrics(self) -> dict[str, Any]:

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockroutes.results import JobResult, finished
+from dockroutes.session import overridden
 from dockroutes.sources.replay import Replay
 from dockroutes.storage import files
 from dockroutes.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS_SETTING = "spark.dockroutes.statePartitions"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together below ``output``.
@@ -23,6 +27,8 @@ class StreamJob(ABC):
     A new instance on the same folder resumes where the last one stopped.
     """
 
+    keeps_state = False
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = files.require_output(output)
@@ -49,7 +55,9 @@ class StreamJob(ABC):
             raise RuntimeError(f"The stream in {self.output} has been closed")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # A query takes its own copy of the session's settings when it starts.
+        with overridden(self.spark, self._state_settings() if self.keeps_state else {}):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in all input that has arrived since the last run, then stop."""
@@ -70,6 +78,20 @@ class StreamJob(ABC):
         self.close()
         return self.result()
 
+    def _state_settings(self) -> dict[str, str]:
+        """Keep the state in one partition per core, unless a setting names another number.
+
+        Every state partition writes files in every batch, and Spark never merges them, so a number
+        of shuffle partitions chosen for large batch jobs would swamp the stream.
+        """
+        shuffles = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        per_core = min(shuffles, self.spark.sparkContext.defaultParallelism)
+        return {
+            SHUFFLE_PARTITIONS: self.spark.conf.get(STATE_PARTITIONS_SETTING, str(per_core)),
+            # No job emits rows when only the watermark moves; old state goes with the next input.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+
 
 class BatchwiseJob(StreamJob):
     """A stream that merges each micro-batch into its tables itself."""

@@ -96,6 +96,7 @@ class UniqueTrips(BatchwiseJob):
 class RouteTotals(BatchwiseJob):
     """Keep each route's running count and its first and last start, as one row of state."""
 
+    keeps_state = True
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -127,6 +128,7 @@ class LiveTopRoutes(BatchwiseJob):
     station's new list can only hold routes from its old list and routes that just changed.
     """
 
+    keeps_state = True
     output_mode = "update"
 
     def __init__(

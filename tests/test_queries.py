@@ -4,8 +4,9 @@ import pytest
 
 from dockroutes.queries.catalog import QUERIES, sql_for
 from dockroutes.schemas import INPUT_TABLES
+from dockroutes.session import overridden
 from tests.awkward_data import AwkwardData
-from tests.support import assert_matches_sql, data_dir, settings, write_table
+from tests.support import assert_matches_sql, data_dir, write_table
 
 WITH_SQL = [name for name in QUERIES if sql_for(name)]
 ORDER_DEPENDENT = [
@@ -80,7 +81,7 @@ def test_result_does_not_depend_on_session_settings(spark, awkward_dir, name):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
-    with settings(spark, unusual):
+    with overridden(spark, unusual):
         check(spark, name, awkward_dir)
 
 

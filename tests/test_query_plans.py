@@ -13,22 +13,14 @@ from dockroutes.plans.period_reports import run_top_routes_report
 from dockroutes.queries.catalog import QUERIES
 from dockroutes.queries.standard import COLD_SEASON
 from dockroutes.schemas import END, TRIP_LINES, TRIPS
+from dockroutes.session import overridden
 from dockroutes.sources.tables import load_table, table_path
 from dockroutes.sources.trip_files import trips_from_lines
-from tests.support import (
-    assert_same_rows,
-    at,
-    data_dir,
-    data_files,
-    frame,
-    settings,
-    trip,
-    write_table,
-)
+from tests.support import assert_same_rows, at, data_dir, data_files, frame, trip, write_table
 
 
 def plan_of(rows):
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
@@ -113,7 +105,7 @@ def test_a_busy_user_is_split_when_the_requests_are_too_many_to_broadcast(spark,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
     }
-    with settings(spark, tiny_thresholds):
+    with overridden(spark, tiny_thresholds):
         counts = count_in_ranges(trips, requests, ["user_id"], [END])
         assert [row.trip_count for row in counts.collect()] == [2000]
         split_joins = re.findall(

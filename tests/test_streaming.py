@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockroutes.queries.catalog import sql_for
+from dockroutes.session import overridden
 from dockroutes.sources.lines import stream_lines
 from dockroutes.sources.replay import replay_table
 from dockroutes.sources.tables import load_table, stream_table
 from dockroutes.streaming import docks, trips
+from dockroutes.streaming.job import SHUFFLE_PARTITIONS, STATE_PARTITIONS_SETTING
 from tests.awkward_data import AwkwardData
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, trip, write_table
 
@@ -60,6 +62,22 @@ def test_a_route_enters_a_live_list_with_its_full_count(spark, tmp_path):
     assert_same_rows(job.rows(), [("a", "y", 4, 1), ("b", "x", 1, 1)])
 
 
+def test_state_has_its_own_number_of_partitions(spark, tmp_path):
+    with overridden(spark, {SHUFFLE_PARTITIONS: "500", STATE_PARTITIONS_SETTING: "2"}):
+        Feed(spark, tmp_path, "trips", trips.RouteTotals).deliver(trip(1, "a", "b"))
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "500"
+    assert len(list((tmp_path / "out/checkpoint/state/0").glob("[0-9]*"))) == 2
+
+
+def test_the_ids_of_old_events_are_forgotten(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "dock_events", docks.HourlyStationFlow)
+    feed.deliver(*(event(hour, "pickup", hour) for hour in range(0, 100, 2)))
+    write_table(feed.inbox / "next", "dock_events", [event(100, "pickup", 100)])
+    query = feed.job().start(feed.stream)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_pairing_waits_for_stragglers_and_keeps_open_pickups(spark, tmp_path):
     def pairs(job):
         return job.rows().select("pickup_event_id", "return_event_id")
@@ -101,6 +119,10 @@ def test_a_delivery_out_of_order_is_reported(spark, tmp_path, caplog):
     feed.deliver(event(1, "pickup", 50))
     job = feed.deliver(event(2, "pickup", 49.5), event(3, "pickup", 10))
     assert_same_rows(job.rows(), [("3", at(hours=49), 1, 0), ("3", at(hours=50), 1, 0)])
+    assert_same_rows(job.late.read(), [event(3, "pickup", 10)])
+
+    job = feed.deliver(event(4, "pickup", 11))
+    assert_same_rows(job.rows(), [("3", at(hours=49), 1, 0), ("3", at(hours=50), 1, 0)])
     assert "ignored 1 rows delivered out of order" in caplog.text
 
 
