@@ -77,9 +77,10 @@ def reach_by_common_routes(trips: DataFrame, length: int = TOP_LENGTH) -> DataFr
         (F.zeroifnull(own("total_legs")) + gained * legs).alias("total_legs"),
         F.when(gained > 0, legs).otherwise(own("max_legs")).alias("max_legs"),
     ]
+    just_grew = F.col("max_legs") == F.col("legs")
 
     def step(state: DataFrame) -> DataFrame:
-        onward = links.join(state, F.col(TARGET) == F.col(NODE))
+        onward = links.join(state, (F.col(TARGET) == F.col(NODE)) & (is_loop | just_grew))
         return onward.groupBy(F.col(SOURCE).alias(NODE), "word").agg(*next_state)
 
     itself = stations.select(
@@ -90,7 +91,7 @@ def reach_by_common_routes(trips: DataFrame, length: int = TOP_LENGTH) -> DataFr
     )
     others = F.sum(F.bit_count("reached")) - 1
     return (
-        iterate(itself, step, F.col("max_legs") == F.col("legs"))
+        iterate(itself, step, just_grew)
         .groupBy(NODE)
         .agg(
             others.alias("reach_count"),

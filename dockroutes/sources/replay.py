@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,9 @@ from dockroutes.sources.tables import stream_table
 from dockroutes.storage.files import locate
 from dockroutes.storage.scratch import scratch_folder
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+# A stream may hold a whole delivery as state, so a larger archive comes in more parts.
+DELIVERY_ROWS_PER_CORE = 1_000_000
 ARRIVAL_TIME = {"trips": "saved_at", "dock_events": "received_at"}
 
 
@@ -46,23 +49,37 @@ def _new_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _deliveries_for(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(MIN_DELIVERIES, math.ceil(rows.count() / (cores * DELIVERY_ROWS_PER_CORE)))
+
+
 def _delivery_number(rows: DataFrame, position: Column, deliveries: int) -> Column:
+    """Number about equally large, consecutive stretches of ``position`` from 0."""
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    return sum(((position > cut).cast("int") for cut in cuts), F.lit(0)).alias("delivery")
+    positions = rows.select(position.alias("position"))
+    cuts = positions.approxQuantile("position", shares, 0.03 / deliveries)
+
+    def bisect(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        half = (low + high) // 2
+        return F.when(position > cuts[half], bisect(half + 1, high)).otherwise(bisect(low, half))
+
+    return bisect(0, len(cuts)).alias("delivery")
 
 
-def replay_table(rows: DataFrame, table: str, deliveries: int = DELIVERIES) -> Replay:
+def replay_table(rows: DataFrame, table: str, deliveries: int | None = None) -> Replay:
     """Replay ``trips`` or ``dock_events`` as Parquet files, in their order of arrival."""
-    folder = _new_folder(rows.sparkSession)
+    folder, deliveries = _new_folder(rows.sparkSession), deliveries or _deliveries_for(rows)
     number = _delivery_number(rows, epoch_seconds(F.col(ARRIVAL_TIME[table])), deliveries)
     rows.select("*", number).write.partitionBy("delivery").parquet(f"{folder}/waiting")
     return Replay(stream_table(rows.sparkSession, f"{folder}/inbox", table), folder, deliveries)
 
 
-def replay_lines(lines: DataFrame, deliveries: int = DELIVERIES) -> Replay:
+def replay_lines(lines: DataFrame, deliveries: int | None = None) -> Replay:
     """Replay archived lines as text files, in the order of ``line_id``."""
-    folder = _new_folder(lines.sparkSession)
+    folder, deliveries = _new_folder(lines.sparkSession), deliveries or _deliveries_for(lines)
     numbered = lines.select("line_text", _delivery_number(lines, F.col("line_id"), deliveries))
     numbered.write.partitionBy("delivery").text(f"{folder}/waiting", lineSep=RESTORED_LINE_END)
     stream = stream_lines(lines.sparkSession, f"{folder}/inbox", RESTORED_LINE_END)

@@ -43,6 +43,24 @@ SESSIONS = record(
 )
 
 
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once, in the first batch that delivers it; for a stream in update mode.
+
+    ``dropDuplicates`` would send all copies of an event to one task. An aggregation merges them
+    before the shuffle, and the batch times tell a new event from one that came again.
+    """
+    # A watermark needs an instant; counting seconds makes one without the session's zone.
+    receipt = F.timestamp_seconds(epoch_seconds(F.col("received_at")))
+    return (
+        events.withColumns({"receipt": receipt, "batch_time": F.current_timestamp()})
+        .withWatermark("receipt", f"{DELIVERY_JITTER.total_seconds():.0f} seconds")
+        .groupBy("receipt", *DOCK_EVENTS.names)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*DOCK_EVENTS.names)
+    )
+
+
 class BoardStatus(BatchwiseJob):
     """Keep each board's last known station and state.
 
@@ -51,7 +69,6 @@ class BoardStatus(BatchwiseJob):
     """
 
     keeps_state = True
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(spark, output)
@@ -85,15 +102,7 @@ class TimelyEventsJob(BatchwiseJob):
         """Take in a batch's timely events, knowing that no later one precedes the horizon."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A watermark needs an instant; counting seconds makes one without the session's zone.
-        receipt = F.timestamp_seconds(epoch_seconds(F.col("received_at")))
-        return (
-            stream.where(docks.is_ride_event(self.owner))
-            .withColumn("receipt", receipt)
-            .withWatermark("receipt", f"{DELIVERY_JITTER.total_seconds():.0f} seconds")
-            .dropDuplicates(["event_id", "receipt"])
-            .drop("receipt")
-        )
+        return _first_deliveries(stream.where(docks.is_ride_event(self.owner)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         happened, final_before = F.col("event_time"), wall_clock(self.horizon.before(batch_id))

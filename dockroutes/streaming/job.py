@@ -94,9 +94,7 @@ class StreamJob(ABC):
 
 
 class BatchwiseJob(StreamJob):
-    """A stream that merges each micro-batch into its tables itself."""
-
-    output_mode = "append"
+    """A stream that merges each micro-batch of new or changed rows into its tables itself."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark runs incrementally, with any state that it keeps."""
@@ -111,4 +109,4 @@ class BatchwiseJob(StreamJob):
             with scratch_scope(self.spark):
                 self.write_batch(batch, batch_id)
 
-        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(write)
+        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(write)

@@ -97,7 +97,6 @@ class RouteTotals(BatchwiseJob):
     """Keep each route's running count and its first and last start, as one row of state."""
 
     keeps_state = True
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(spark, output)
@@ -129,7 +128,6 @@ class LiveTopRoutes(BatchwiseJob):
     """
 
     keeps_state = True
-    output_mode = "update"
 
     def __init__(
         self,
