@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dockroutes.periods import Period
@@ -29,8 +30,9 @@ from dockroutes.session import build_session
 from dockroutes.sources.lines import stream_lines
 from dockroutes.sources.tables import read_table, stream_table
 from dockroutes.storage import files
-from dockroutes.storage.top_lists import LIST_OWNER
+from dockroutes.storage.top_lists import LIST_OWNER, IncompleteStoreError
 from dockroutes.streaming import docks, trips
+from dockroutes.streaming.job import StreamClosedError
 
 # Each streaming job and the input table that arrives in its inbox.
 STREAMS = {
@@ -127,7 +129,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "inbox": {"help": "folder in which input files arrive"},
     "output": {"help": "folder below which the job writes"},
     "store": {"help": "folder of the stored lists or trips"},
-    "period": {**TIME, "nargs": 2, "help": "first and last start time, in ISO 8601"},
+    "period": {**TIME, "nargs": 2, "help": "first and last start time; a bare date is its 00:00"},
     "time_start": {**TIME, "help": "first start time"},
     "time_end": {**TIME, "help": "last start time"},
     "saved_before": {**TIME, "help": "count only trips saved before this time"},
@@ -143,6 +145,15 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "see the queries command"},
 }
 POSITIONAL = ("stream", "name")
+# Errors that are about the input, and so are shown without a traceback.
+REFUSALS = (
+    ValueError,
+    FileExistsError,
+    FileNotFoundError,
+    IncompleteStoreError,
+    StreamClosedError,
+    AnalysisException,
+)
 
 
 class StoreOnce(argparse.Action):
@@ -193,9 +204,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dockroutes").setLevel(logging.INFO)
     shown = options.pop("show")
-    if "period" in options:
-        options["period"] = Period(*options["period"])
-    result = COMMANDS[command](SparkSession.getActiveSession() or build_session(), **options)
+    try:
+        if "period" in options:
+            options["period"] = Period(*options["period"])
+        result = COMMANDS[command](SparkSession.getActiveSession() or build_session(), **options)
+    except REFUSALS as refusal:
+        raise SystemExit(f"dockroutes {command}: {refusal}") from refusal
     if shown:
         result.rows.show(shown, truncate=40)
     print(json.dumps(result.metrics))

@@ -83,6 +83,7 @@ def demand_spikes(
     """
     day_no, departures = F.col("day_no"), F.col("departures")
     daily = daily_departures(trips).withColumn("day_no", F.unix_date("trip_date"))
+    # Mentioning the count keeps both uses of ``daily`` alike, so Spark reads the trips only once.
     first_day = daily.where(departures > 0).agg(F.min(day_no)).scalar()
     same_weekday = Window.partitionBy("station_id", F.weekday("trip_date")).orderBy(day_no)
     earlier = F.zeroifnull(F.sum(departures).over(same_weekday.rangeBetween(-7 * weeks, -7)))

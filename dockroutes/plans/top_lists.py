@@ -48,9 +48,11 @@ def store_monthly_lists(
     With ``saved_before``, only trips saved before that time count, and a later refresh takes over.
     """
     lists = TopListStore(spark, files.require_output(store), kind)
-    rows = read_table(spark, trips, "trips")
     if saved_before:
-        rows = rows.where(F.col("saved_at") < wall_clock(saved_before))
+        saved = read_table(spark, trips, "trips", "saved_at")
+        rows = saved.where(F.col("saved_at") < wall_clock(saved_before))
+    else:
+        rows = read_table(spark, trips, "trips")
     lists.save(_monthly_counts(rows), length)
     return finished(f"monthly {kind} lists", _by_month(lists.read()))
 
@@ -69,7 +71,7 @@ def refresh_monthly_lists(
     ``same``. Other lists are left alone, and repeating the refresh changes nothing.
     """
     lists = TopListStore(spark, files.require_output(store), kind)
-    rows, list_key = read_table(spark, trips, "trips"), ["period", lists.station]
+    rows, list_key = read_table(spark, trips, "trips", "saved_at"), ["period", lists.station]
     arrived = _monthly_counts(rows.where(F.col("saved_at") >= wall_clock(saved_since)))
     touched, seen = materialize_measured(
         arrived.select(*list_key).distinct(), first=F.min("period")

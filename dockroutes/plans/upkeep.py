@@ -69,9 +69,10 @@ def update_daily_counts(
     are read once, however many batches there are.
     """
     table = daily_count_table(spark, files.require_output(output))
+    rows = read_table(spark, trips, "trips", "saved_at")
     batch = month_of(F.col("saved_at")).alias("batch")
     counts, seen = materialize_measured(
-        count_daily_routes(read_table(spark, trips, "trips"), batch), batches=F.collect_set("batch")
+        count_daily_routes(rows, batch), batches=F.collect_set("batch")
     )
     first_open = open_month.replace(day=1) if open_month else date.max
     merged = [
@@ -110,6 +111,6 @@ def update_register(spark: SparkSession, trips: str, stations: str, output: str)
 def store_rider_summaries(spark: SparkSession, trips: str, output: str) -> JobResult:
     """Store a sketch of the users per start station and month, replacing those the trips cover."""
     table = MonthlyTable(spark, files.require_output(output), RIDER_SUMMARIES, "period_month")
-    summaries = monthly_rider_summaries(read_table(spark, trips, "trips"))
+    summaries = monthly_rider_summaries(read_table(spark, trips, "trips", "user_id"))
     table.upsert(summaries, [START, "period_month"])
     return finished("rider summaries", table.read())

@@ -76,7 +76,7 @@ def run_user_report(
     if user is None or None in bounds:
         report = files.no_rows(spark, USER_ROUTES)
     else:
-        report = user_routes(read_table(spark, trips, "trips"), Period(*bounds), user)
+        report = user_routes(read_table(spark, trips, "trips", "user_id"), Period(*bounds), user)
     return finished("user report", files.save_table(report, f"{output}/report"))
 
 
@@ -84,7 +84,7 @@ def run_all_users_report(spark: SparkSession, trips: str, period: Period, output
     """Save every user's named route counts for lookup by user, replacing only this period's."""
     files.require_output(output)
     table = user_report_table(spark, output, period, _buckets_for(spark, trips))
-    table.overwrite(user_routes(read_table(spark, trips, "trips"), period))
+    table.overwrite(user_routes(read_table(spark, trips, "trips", "user_id"), period))
     return finished("all users report", table.read(), buckets=table.buckets)
 
 
@@ -92,7 +92,7 @@ def store_trips_by_user(spark: SparkSession, trips: str, output: str) -> JobResu
     """Save the trips of known users so that one user's can be fetched without reading the rest."""
     files.require_output(output)
     table = user_trip_table(spark, output, _buckets_for(spark, trips))
-    table.overwrite(complete(read_table(spark, trips, "trips"), "user_id"))
+    table.overwrite(complete(read_table(spark, trips, "trips", "user_id"), "user_id"))
     return finished("trips by user", table.read(), buckets=table.buckets)
 
 

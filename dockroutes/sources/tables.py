@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockroutes.schemas import INPUT_TABLES
+from dockroutes.schemas import INPUT_TABLES, ROUTE
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,14 +12,24 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the file or folder at ``path`` as the named input table."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(path)
+def read_table(spark: SparkSession, path: str, table: str, *needed: str) -> DataFrame:
+    """Read the file or folder at ``path`` as the named input table.
+
+    A column that the files lack reads as null, so a wrong path would give an empty report without
+    complaint; it is refused instead. Trips need only their start time, their stations and the
+    further columns named, which lets loaded and paired trips be reported on as well.
+    """
+    schema = INPUT_TABLES[table]
+    required = ["start_time", *ROUTE, *needed] if table == "trips" else schema.names
+    present = spark.read.parquet(path).columns
+    if missing := [name for name in required if name not in present]:
+        raise ValueError(f"{path} cannot serve as {table}: it lacks {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the named input table from a data folder."""
-    return read_table(spark, table_path(data_dir, table), table)
+    return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
 
 
 def stream_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:

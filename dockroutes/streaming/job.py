@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -20,6 +21,13 @@ logger = logging.getLogger(__name__)
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_PARTITIONS_SETTING = "spark.dockroutes.statePartitions"
 
+# Streams that start side by side must not restore each other's settings.
+_starting = threading.Lock()
+
+
+class StreamClosedError(RuntimeError):
+    """A stream was started again after its end had been declared."""
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together below ``output``.
@@ -52,11 +60,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or only until the present input is done."""
         if files.exists(self.spark, f"{self.output}/_CLOSED"):
-            raise RuntimeError(f"The stream in {self.output} has been closed")
+            raise StreamClosedError(f"The stream in {self.output} has been closed")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
         # A query takes its own copy of the session's settings when it starts.
-        with overridden(self.spark, self._state_settings() if self.keeps_state else {}):
+        with _starting, overridden(self.spark, self._state_settings() if self.keeps_state else {}):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -38,6 +38,12 @@ def test_a_query_is_listed_and_can_be_saved(spark, tmp_path, trips, capsys):
     assert_same_rows(saved, [("a", 1, "b"), ("b", 1, "a")])
 
 
+def test_a_wrong_table_is_refused_rather_than_reported_as_empty(spark, tmp_path):
+    stations = write_table(tmp_path, "stations", [("3", "Quay")])
+    with pytest.raises(SystemExit, match="lacks start_time, start_station_id, end_station_id"):
+        cli.main(["top-routes", "--trips", stations, *PERIOD, "--output", str(tmp_path)])
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

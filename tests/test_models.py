@@ -183,7 +183,7 @@ def test_there_is_one_cluster_per_profile_when_fewer_than_four_differ(spark):
     assert_same_rows(rows, [("a", "a", 0.0), ("b", "a", 0.0), ("c", "c", 0.0), ("d", "d", 0.0)])
 
 
-def test_suggestions_are_the_best_of_all_new_routes_and_beat_popularity(sample, sample_rides):
+def test_suggestions_are_new_routes_and_beat_popularity(sample, sample_rides):
     ridden, later = defaultdict(set), defaultdict(set)
     for rides, routes in zip(sample_rides, (ridden, later)):
         for _, user, route, _ in rides:
@@ -210,6 +210,34 @@ def test_suggestions_are_the_best_of_all_new_routes_and_beat_popularity(sample,
     assert hits > baseline
 
 
+def test_suggestions_equal_scoring_every_route_for_every_user(spark):
+    draw = random.Random(9)
+    rides = [
+        (f"u{int(40 * draw.random() ** 3)}", *draw.choices("abcdefghijkl", k=2)) for _ in range(400)
+    ]
+    rides.append(("loner", "y", "z"))
+    counts = Counter(rides)
+    riders = Counter(ride[1:] for ride in counts)
+    station_riders = Counter(start for _, start, _ in counts)
+    attachment = Counter()
+    for (user, *ends), count in counts.items():
+        for station in ends:
+            attachment[user, station] += math.sqrt(count)
+
+    def score(user, start, end):
+        share = riders[start, end] / (station_riders[start] + recommend.QUIET_STATION_PRIOR)
+        way_back = recommend.WAY_BACK_SHARE * math.sqrt(counts[user, end, start])
+        return max(attachment[user, start] * share, way_back)
+
+    trips = frame(spark, TRIPS, [trip(1, start, end, user_id=user) for user, start, end in rides])
+    suggested = defaultdict(list)
+    for user, _, *route in sorted(recommend.RouteRecommender(trips).suggest().collect()):
+        suggested[user].append(score(user, *route))
+    for user in {user for user, *_ in rides}:
+        scores = [score(user, *route) for route in riders if (user, *route) not in counts]
+        assert suggested[user] == pytest.approx(sorted(scores, reverse=True)[:5])
+
+
 def test_a_user_who_has_ridden_nearly_everything_gets_what_is_left(spark):
     routes = [(f"s{number % 7}", f"e{number}") for number in range(60)]
     rides = [trip(1, *route, user_id=user) for route in routes for user in ("keen", "all")]
