@@ -57,6 +57,7 @@ def run_stream(
     output: str,
     requests: str | None = None,
     every: str | None = None,
+    files_per_batch: int | None = None,
     close: bool = False,
 ) -> JobResult:
     """Let a streaming job take in the files that have arrived in an inbox."""
@@ -65,8 +66,10 @@ def run_stream(
         raise ValueError("A requests table is needed for standing-requests, and only for that")
     tables = [read_table(spark, requests, "requests")] if requests else []
     job = job_class(spark, output, *tables)
-    is_text = table == "trip_lines"
-    source = stream_lines(spark, inbox) if is_text else stream_table(spark, inbox, table)
+    if table == "trip_lines":
+        source = stream_lines(spark, inbox, files_per_batch=files_per_batch)
+    else:
+        source = stream_table(spark, inbox, table, files_per_batch)
     if every:
         job.start(source, every).awaitTermination()
     else:
@@ -140,6 +143,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "kind": {"choices": list(LIST_OWNER), "help": "the end of a route that the lists belong to"},
     "strict": {"action": "store_true", "help": "fail on a damaged line"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "work a backlog off in batches of this many files"},
     "close": {"action": "store_true", "help": "no more input will come: settle what is waiting"},
     "stream": {"choices": list(STREAMS)},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "see the queries command"},

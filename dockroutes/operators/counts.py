@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockroutes.functions.keys import report_line
+from dockroutes.functions.keys import REPORT_SEPARATOR, report_line
 from dockroutes.functions.times import day_of, month_of
 from dockroutes.operators.filters import complete, routed
 from dockroutes.schemas import END, ROUTE, START
@@ -55,9 +55,9 @@ def count_monthly_routes(trips: DataFrame) -> DataFrame:
     return count_routes(complete(trips, "start_time"), period_month)
 
 
-def with_report_line(counts: DataFrame, key: str) -> DataFrame:
+def with_report_line(counts: DataFrame, key: str, separator: str = REPORT_SEPARATOR) -> DataFrame:
     """Add ``report_line``, the row as a text report shows it."""
-    return counts.withColumn("report_line", report_line(F.col(key), F.col("trip_count")))
+    return counts.withColumn("report_line", report_line(F.col(key), F.col("trip_count"), separator))
 
 
 def destinations_by_station(trips: DataFrame) -> DataFrame:

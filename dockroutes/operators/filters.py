@@ -35,8 +35,8 @@ def with_start_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn(START_MONTH, month_of(F.col("start_time")))
 
 
-def in_period(trips: DataFrame, period: Period, *, inclusive: bool = True) -> DataFrame:
-    """Trips that start within the period, or strictly between its bounds.
+def in_period(trips: DataFrame, period: Period) -> DataFrame:
+    """Trips that start within the period.
 
     Spark does not use Parquet statistics for zone-less times, so other months are skipped unread
     only in a table that is partitioned by ``start_month``.
@@ -44,7 +44,7 @@ def in_period(trips: DataFrame, period: Period, *, inclusive: bool = True) -> Da
     if START_MONTH in trips.columns:
         months = (month_of(wall_clock(bound)) for bound in (period.start, period.end))
         trips = trips.where(F.col(START_MONTH).cast("date").between(*months))
-    return trips.where(period.encloses(F.col("start_time"), inclusive=inclusive))
+    return trips.where(period.encloses(F.col("start_time")))
 
 
 def from_station(trips: DataFrame, station_id: str) -> DataFrame:

@@ -47,7 +47,7 @@ def origins(
 
 def arrivals(trips: DataFrame, period: Period) -> DataFrame:
     """Trips per end station, from anywhere, that start strictly between the period's bounds."""
-    return count_trips(complete(in_period(trips, period, inclusive=False), END), END)
+    return count_trips(complete(in_period(trips, period.strict()), END), END)
 
 
 def top_routes(trips: DataFrame, period: Period, length: int = TOP_LENGTH) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -12,10 +12,11 @@ from dockroutes.functions.times import wall_clock
 
 @dataclass(frozen=True)
 class Period:
-    """Two zone-less bounds. Reversed bounds are allowed and enclose nothing."""
+    """Two zone-less bounds, both included by default. Reversed bounds enclose nothing."""
 
     start: datetime
     end: datetime
+    inclusive: bool = True
 
     def __post_init__(self) -> None:
         if self.start.tzinfo or self.end.tzinfo:
@@ -29,9 +30,14 @@ class Period:
     @property
     def label(self) -> str:
         """Text that identifies the period and is safe in a folder name."""
-        return f"{self.start.isoformat()}_{self.end.isoformat()}".replace(":", "")
+        bounds = f"{self.start.isoformat()}_{self.end.isoformat()}".replace(":", "")
+        return bounds if self.inclusive else f"{bounds}_strict"
 
-    def encloses(self, time: Column, *, inclusive: bool = True) -> Column:
-        """Whether ``time`` lies between the bounds, or strictly between them."""
+    def strict(self) -> Period:
+        """The same period without its two bounds."""
+        return replace(self, inclusive=False)
+
+    def encloses(self, time: Column) -> Column:
+        """Whether ``time`` lies in the period."""
         start, end = wall_clock(self.start), wall_clock(self.end)
-        return time.between(start, end) if inclusive else (time > start) & (time < end)
+        return time.between(start, end) if self.inclusive else (time > start) & (time < end)

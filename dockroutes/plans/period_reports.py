@@ -36,7 +36,7 @@ def run_top_routes_report(
 ) -> JobResult:
     """Write the most used routes of a period to ``<output>/report``."""
     files.require_output(output)
-    report = top_routes(read_table(spark, trips, "trips"), period, length)
+    report = top_routes(read_table(spark, trips, "trips", for_period=period), period, length)
     return finished("top routes report", files.save_table(report, f"{output}/report"))
 
 
@@ -51,11 +51,12 @@ def run_period_reports(
     run = RestartableRun(
         spark, output, trips=trips, period=period.label, length=require_length(length)
     )
-    counts = run.step(
-        "counts",
-        USER_COUNTS,
-        lambda: count_routes(in_period(read_table(spark, trips, "trips"), period), "user_id"),
-    )
+
+    def count() -> DataFrame:
+        rides = read_table(spark, trips, "trips", "user_id", for_period=period)
+        return count_routes(in_period(rides, period), "user_id")
+
+    counts = run.step("counts", USER_COUNTS, count)
     routes = add_up(counts, *ROUTE)
 
     def report(name: str, subject: Column, rank: partial[DataFrame]) -> DataFrame:
@@ -76,6 +77,6 @@ def export_charts(
 ) -> JobResult:
     """Write one JSON document per chart, bars in order, to ``<output>/charts``."""
     files.require_output(output)
-    rides = in_period(read_table(spark, trips, "trips"), period)
+    rides = in_period(read_table(spark, trips, "trips", for_period=period), period)
     charts = chart_documents(rides, read_table(spark, stations, "stations"))
     return finished("chart export", files.save_documents(charts, f"{output}/charts"))

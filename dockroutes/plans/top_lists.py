@@ -113,7 +113,8 @@ def store_requested_lists(
 ) -> JobResult:
     """Store the lists that were requested for exactly this period; the result is those missing."""
     files.require_output(store)
-    counts = materialize(period_counts(read_table(spark, trips, "trips"), period))
+    rides = read_table(spark, trips, "trips", for_period=period)
+    counts = materialize(period_counts(rides, period))
     asked = read_table(spark, requests, "requests").where(
         (F.col("time_start") == wall_clock(period.start))
         & (F.col("time_end") == wall_clock(period.end))

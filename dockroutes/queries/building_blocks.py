@@ -59,7 +59,7 @@ FILTER_TIME_INCLUSIVE_SQL = f"{TRIP_ROWS_SQL} WHERE {IN_SEASON_SQL}"
 
 def filter_time_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that start strictly between the bounds of the cold season."""
-    return filters.in_period(_trips(spark, data_dir), COLD_SEASON, inclusive=False)
+    return filters.in_period(_trips(spark, data_dir), COLD_SEASON.strict())
 
 
 FILTER_TIME_EXCLUSIVE_SQL = f"""

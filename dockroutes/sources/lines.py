@@ -26,9 +26,13 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     )
 
 
-def stream_lines(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, inbox: str, line_end: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow the text files that arrive in a folder or below it, one row per line."""
     reader = spark.readStream.schema("line_text STRING")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(inbox, lineSep=line_end, recursiveFileLookup=True)
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockroutes.schemas import INPUT_TABLES, ROUTE
+from dockroutes.periods import Period
+from dockroutes.schemas import INPUT_TABLES, ROUTE, START_MONTH
+from dockroutes.storage import files
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,16 +14,22 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, table: str, *needed: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, table: str, *needed: str, for_period: Period | None = None
+) -> DataFrame:
     """Read the file or folder at ``path`` as the named input table.
 
     A column that the files lack reads as null, so a wrong path would give an empty report without
     complaint; it is refused instead. Trips need only their start time, their stations and the
-    further columns named, which lets loaded and paired trips be reported on as well.
+    further columns named, which lets loaded and paired trips be reported on as well. In a table
+    filed by month, ``for_period`` confines this check to the period's first month.
     """
-    schema = INPUT_TABLES[table]
+    schema, checked = INPUT_TABLES[table], path
+    if for_period:
+        first_month = f"{path}/{START_MONTH}={for_period.start.date().replace(day=1)}"
+        checked = first_month if files.exists(spark, first_month) else path
+    present = spark.read.parquet(checked).columns
     required = ["start_time", *ROUTE, *needed] if table == "trips" else schema.names
-    present = spark.read.parquet(path).columns
     if missing := [name for name in required if name not in present]:
         raise ValueError(f"{path} cannot serve as {table}: it lacks {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
@@ -32,6 +40,14 @@ def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def stream_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """Follow the Parquet files of the named table as they arrive in a folder or below it."""
-    return spark.readStream.schema(INPUT_TABLES[table]).parquet(inbox, recursiveFileLookup=True)
+def stream_table(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the Parquet files of the named table as they arrive in a folder or below it.
+
+    With ``files_per_batch``, a backlog is worked off in several batches, oldest files first.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox, recursiveFileLookup=True)

@@ -24,7 +24,10 @@ def test_a_job_takes_its_parameters_as_options(spark, tmp_path, trips, capsys):
 
 
 def test_a_stream_takes_in_its_inbox(spark, tmp_path, trips):
-    cli.main(["stream", "top-routes", "--inbox", str(tmp_path / "in"), "--output", str(tmp_path)])
+    write_table(tmp_path / "in/later", "trips", [trip(4, "a", None)])
+    folders = ["--inbox", str(tmp_path / "in"), "--output", str(tmp_path)]
+    cli.main(["stream", "top-routes", *folders, "--files-per-batch", "1"])
+    assert (tmp_path / "checkpoint/commits/1").exists()
     stored = spark.read.parquet(str(tmp_path / "lists/rows")).drop("part")
     assert_same_rows(stored, [("a", "b", 2, 1), ("b", "a", 1, 1)])
 
