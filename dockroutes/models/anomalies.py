@@ -2,8 +2,8 @@
 
 Three surprises are learnt from the trips themselves, each roughly a negative log-likelihood: how
 far the duration is from what the route and the user's pace suggest, how rare the hour is for the
-user, and how rare the destination is from that start station. A record that cannot be true gets a
-fixed penalty on top.
+user, and how rare the destination is from that start station. A record that cannot be a ride, such
+as a board docked again at once, gets a fixed penalty on top.
 """
 
 from __future__ import annotations
@@ -13,7 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockroutes.models.duration import MEDIAN_ACCURACY, DurationModel, plausible_rides
+from dockroutes.models.duration import (
+    LONGEST_RIDE,
+    MEDIAN_ACCURACY,
+    SHORTEST_RIDE,
+    DurationModel,
+    plausible_rides,
+)
 from dockroutes.operators.counts import add_up, count_routes, count_trips
 from dockroutes.operators.durations import ride_seconds
 from dockroutes.operators.filters import complete, each_trip_once, routed
@@ -23,6 +29,7 @@ from dockroutes.storage.scratch import materialize
 UNUSUAL_FROM = 10.0
 FAULT_PENALTY = UNUSUAL_FROM
 TOP_SPEED_KMH = 60
+LONGEST_RENTAL_SECONDS = 24 * 3600
 # A user's own hours count as much as everyone's once the user has this many trips.
 HOUR_PRIOR = 10
 # A rare destination is weak evidence: most riders pick one now and then.
@@ -42,13 +49,15 @@ def _log_ratio() -> Column:
 
 
 def _duration_spreads(rides: DataFrame) -> DataFrame:
-    """How widely durations scatter, apart for round trips, which have no distance to go by."""
+    """How widely plausible durations scatter; apart for round trips, which have no distance."""
     deviation = F.percentile_approx(F.abs(_log_ratio()), 0.5, MEDIAN_ACCURACY)
     spread = F.greatest(MAD_TO_SIGMA * deviation, F.lit(LEAST_SPREAD))
-    return rides.groupBy("is_round_trip").agg(spread.alias("spread"))
+    plausible = rides.where(F.col("seconds").between(SHORTEST_RIDE, LONGEST_RIDE))
+    return plausible.groupBy("is_round_trip").agg(spread.alias("spread"))
 
 
 def _hour_surprises(rides: DataFrame) -> DataFrame:
+    """How rare each hour is for each rider. The collected totals and each window are 24 rows."""
     counts = materialize(count_trips(rides, "rider", "hour"))
     by_hour = dict(add_up(counts, "hour").collect())
     shares = F.lit([by_hour.get(hour, 0) / max(sum(by_hour.values()), 1) for hour in range(24)])
@@ -61,6 +70,7 @@ def _hour_surprises(rides: DataFrame) -> DataFrame:
 
 
 def _route_surprises(rides: DataFrame) -> DataFrame:
+    """How much rarer each route is than the most used one from the same station."""
     count = F.col("trip_count")
     surprise = ROUTE_WEIGHT * F.log(F.max(count).over(Window.partitionBy(START)) / count)
     return count_routes(rides).select(*ROUTE, surprise.alias("route_surprise"))
@@ -107,6 +117,8 @@ def score_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     fault = (
         F.when(seconds < 0, "ends_before_start")
         .when(seconds == 0, "takes_no_time")
+        .when(F.col("is_round_trip") & (seconds < SHORTEST_RIDE), "false_start")
+        .when(seconds > LONGEST_RENTAL_SECONDS, "kept_too_long")
         .when(F.col("km") * 3600 > TOP_SPEED_KMH * seconds, "impossible_speed")
         .when(F.col("trip_id") > F.col("original_id"), "recorded_twice")
     )

@@ -19,8 +19,8 @@ from dockroutes.storage.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.dockroutes.maxUnsplitGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
-# Only the largest groups are sliced. Any other holds at most this fraction of all rows, and its
-# ordinary window gives the same result.
+# Only this many of the largest groups are sliced. Any other holds at most a ten-thousandth of all
+# rows, and its ordinary window gives the same result.
 MAX_SLICED_GROUPS = 10_000
 
 GROUP, SLICE, CARRIED, IS_COPY = "_group", "_slice", "_carried", "_is_copy"

@@ -260,7 +260,9 @@ def test_planted_faults_score_above_ordinary_trips(spark):
         "takes_no_time": commute(302, 0),
         "impossible_speed": commute(303, 30),
         "recorded_twice": commute(304, day=5),
-        "odd_duration": commute(305, 90_000),
+        "false_start": commute(308, 20, end="a"),
+        "kept_too_long": commute(309, 90_000),
+        "odd_duration": commute(305, 20_000),
         "odd_hour": commute(306, 600, hour=3),
         "odd_route": commute(307, 600, end="c"),
     }
@@ -271,10 +273,10 @@ def test_planted_faults_score_above_ordinary_trips(spark):
     rows = score_trips(frame(spark, TRIPS, rides), frame(spark, STATIONS, places)).collect()
 
     scored = {row.trip_id: row for row in rows}
-    assert len(rows) == len(scored) == 308
+    assert len(rows) == len(scored) == 310
     odd = {reason: scored.pop(row["trip_id"]) for reason, row in planted.items()}
     assert [row.reason for row in odd.values()] == list(planted)
-    assert [row.is_unusual for row in odd.values()] == [True] * 5 + [False] * 2
+    assert [row.is_unusual for row in odd.values()] == [True] * 7 + [False] * 2
     assert not any(row.is_unusual for row in scored.values())
     assert min(row.score for row in odd.values()) > np.quantile(
         [r.score for r in scored.values()], 0.95
