@@ -10,7 +10,7 @@ from dockroutes.sources.lines import RESTORED_LINE_END, read_lines, restore_file
 from dockroutes.sources.request_files import REQUEST_FIELDS, request_parameters
 from dockroutes.sources.tables import load_table
 from dockroutes.sources.trip_files import data_rows, parse_trip_lines
-from dockroutes.storage.scratch import scratch_folder
+from dockroutes.storage.scratch import scratch_folder, scratch_scope
 
 PARSED_TRIP_LINES_SQL = r"""(
     WITH split AS (
@@ -78,9 +78,10 @@ WHERE coalesce(reject_reason, '') NOT IN ('blank', 'bad_quoting', 'non_numeric_l
 
 def ingest_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trip table that loading the trip files writes."""
-    trip_files = restore_files(load_table(spark, data_dir, "trip_lines"))
     output = scratch_folder(spark)
-    loaded = ingest.load_trip_files(spark, trip_files, output, line_end=RESTORED_LINE_END)
+    with scratch_scope(spark):
+        trip_files = restore_files(load_table(spark, data_dir, "trip_lines"))
+        loaded = ingest.load_trip_files(spark, trip_files, output, line_end=RESTORED_LINE_END)
     return loaded.rows.drop(START_MONTH)
 
 

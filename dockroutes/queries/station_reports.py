@@ -10,7 +10,7 @@ from dockroutes.queries.ingest import INGEST_TRIPS_CSV_SQL, LOAD_REQUESTS_SQL
 from dockroutes.results import JobResult
 from dockroutes.sources.lines import RESTORED_LINE_END, restore_files
 from dockroutes.sources.tables import load_table
-from dockroutes.storage.scratch import scratch_folder
+from dockroutes.storage.scratch import scratch_folder, scratch_scope
 
 FIRST_REQUESTS_SQL = f"""(
     SELECT * FROM ({LOAD_REQUESTS_SQL}) WHERE load_status = 'ok'
@@ -22,10 +22,11 @@ def _run_on_archive(
     spark: SparkSession, data_dir: str, job_name: str, job: Callable[..., JobResult]
 ) -> DataFrame:
     requests = load_table(spark, data_dir, "request_lines").where(F.col("job_name") == job_name)
-    request_files = restore_files(requests.orderBy("line_id"))
-    trip_files = restore_files(load_table(spark, data_dir, "trip_lines"))
     output = scratch_folder(spark)
-    return job(spark, trip_files, request_files, output, line_end=RESTORED_LINE_END).rows
+    with scratch_scope(spark):
+        request_files = restore_files(requests.orderBy("line_id"))
+        trip_files = restore_files(load_table(spark, data_dir, "trip_lines"))
+        return job(spark, trip_files, request_files, output, line_end=RESTORED_LINE_END).rows
 
 
 def start_station_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dockroutes.queries.standard import (
 )
 from dockroutes.sources.replay import replay_lines, replay_table
 from dockroutes.sources.tables import load_table
-from dockroutes.storage.scratch import scratch_folder
+from dockroutes.storage.scratch import scratch_folder, scratch_scope
 from dockroutes.streaming import docks, trips
 from dockroutes.streaming.job import StreamJob
 
@@ -26,13 +26,15 @@ TIMELY_EVENTS_SQL = f"""(
 
 
 def _backfill(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    return job.backfill(replay_table(load_table(job.spark, data_dir, table), table)).rows
+    archive = load_table(job.spark, data_dir, table)
+    with scratch_scope(job.spark):
+        replay = replay_lines(archive) if table == "trip_lines" else replay_table(archive, table)
+        return job.backfill(replay).rows
 
 
 def capture_routes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route table to which trips were appended as their CSV lines arrived."""
-    lines = replay_lines(load_table(spark, data_dir, "trip_lines"))
-    return trips.TripCapture(spark, scratch_folder(spark)).backfill(lines).rows
+    return _backfill(trips.TripCapture(spark, scratch_folder(spark)), data_dir, "trip_lines")
 
 
 CAPTURE_ROUTES_STREAM_SQL = INGEST_TRIPS_CSV_SQL
