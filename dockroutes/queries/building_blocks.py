@@ -28,7 +28,7 @@ from dockroutes.queries.standard import (
     SHARED_ACCOUNT,
 )
 from dockroutes.schemas import END, ROUTE, START
-from dockroutes.sources.lines import RESTORED_LINE_END, read_lines
+from dockroutes.sources.lines import RESTORED_LINE_END, read_text
 from dockroutes.sources.tables import load_table, table_path
 from dockroutes.storage.scratch import scratch_folder
 
@@ -195,8 +195,7 @@ def write_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the departures report, as read back from its text files."""
     output = scratch_folder(spark)
     save_text_report(project_count_records(spark, data_dir), "station_id", output)
-    lines = read_lines(spark, f"{output}/report", RESTORED_LINE_END)
-    return lines.select(F.col("line_text").alias("report_line"))
+    return read_text(spark, f"{output}/report", RESTORED_LINE_END).toDF("report_line")
 
 
 WRITE_REPORT_TEXT_SQL = f"SELECT report_line FROM ({FORMAT_REPORT_LINES_SQL})"

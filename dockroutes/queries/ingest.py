@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockroutes.functions.text import is_blank
 from dockroutes.plans import ingest
 from dockroutes.schemas import START_MONTH
-from dockroutes.sources.lines import RESTORED_LINE_END, read_lines, restore_files
+from dockroutes.sources.lines import RESTORED_LINE_END, read_text, restore_files
 from dockroutes.sources.request_files import REQUEST_FIELDS, request_parameters
 from dockroutes.sources.tables import load_table
 from dockroutes.sources.trip_files import data_rows, parse_trip_lines
@@ -46,7 +46,7 @@ PARSED_TRIP_LINES_SQL = r"""(
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the trip files, headers and blank lines included, read as text."""
     trip_files = restore_files(load_table(spark, data_dir, "trip_lines"))
-    return read_lines(spark, trip_files, RESTORED_LINE_END).select("line_text")
+    return read_text(spark, trip_files, RESTORED_LINE_END)
 
 
 SCAN_TEXT_LINES_SQL = "SELECT line_text FROM trip_lines"

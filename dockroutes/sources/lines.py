@@ -12,11 +12,19 @@ FILE_ORDER = ("file_name", "block_start", "line_id")
 RESTORED_LINE_END = "\n"
 
 
+def read_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The ``line_text`` of every line of the files at ``path``, headers and blank lines included.
+
+    A line ends at ``line_end``, by default at any of LF, CRLF and CR. Compressed files are unpacked
+    by their extension.
+    """
+    return spark.read.text(path, lineSep=line_end).toDF("line_text")
+
+
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """One row per line of the files at ``path``, headers and blank lines included.
+    """Like :func:`read_text`, with the place that each line came from.
 
-    ``line_id`` is unique and ascends within each block of a file. A line ends at ``line_end``, by
-    default at any of LF, CRLF and CR. Compressed files are unpacked by their extension.
+    ``line_id`` is unique and ascends within each block of a file.
     """
     return spark.read.text(path, lineSep=line_end).select(
         F.monotonically_increasing_id().alias("line_id"),

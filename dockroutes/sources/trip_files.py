@@ -14,7 +14,7 @@ from dockroutes.functions.text import (
 )
 from dockroutes.functions.times import parse_slashed_time
 from dockroutes.schemas import END, LOADED_TRIPS, START
-from dockroutes.sources.lines import read_lines
+from dockroutes.sources.lines import read_text
 
 # Positions of the fields that are read, counted from 0. Files differ in width and may lack headers.
 FIELD_POSITIONS = {
@@ -81,7 +81,7 @@ def read_trip_files(
 
     Lines in which that station's id does not even occur are dropped before they are parsed.
     """
-    lines = read_lines(spark, path, line_end)
+    lines = read_text(spark, path, line_end)
     if station_id is None:
         return trips_from_lines(lines)
     trips = trips_from_lines(lines.where(may_hold_csv_value(F.col("line_text"), station_id)))
