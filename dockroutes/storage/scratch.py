@@ -9,19 +9,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from dockroutes.session import overridden
 from dockroutes.storage.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a table is written, the shuffle files that led to it only take up disk.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dockroutes-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -67,12 +71,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+def _stored(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    with overridden(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table, and read it with ``spark`` or their own session."""
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, spark, scratch_folder(spark, "table"))
 
 
 def materialize_measured(
@@ -82,3 +92,18 @@ def materialize_measured(
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return materialize(rows.observe(observation, *named), spark), observation.get
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``compute`` returns, and free every scratch table it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _stored(compute(), spark, folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            system, location = locate(table.sparkSession, folder)
+            system.delete(location, True)

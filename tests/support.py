@@ -24,6 +24,8 @@ T0 = datetime(2024, 1, 1)
 
 def data_dir(name: str) -> str:
     """One of the prepared data folders, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
