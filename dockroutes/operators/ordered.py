@@ -1,45 +1,31 @@
 """Neighbours and running totals within groups of any size.
 
 A window sends a whole group to one task, which fails when one board or one shared account holds a
-third of all rows. Here the few oversized groups are cut into consecutive slices by range
-partitioning. Each slice is its own window, and one summary row per slice carries what the next
-slice needs to know. All other groups take an ordinary window and cost a single shuffle.
+third of all rows. Here all rows are cut into consecutive slices of like size by range partitioning,
+and a window covers only a group's share of one slice. Just the first and the last group of a slice
+can continue in another; one summary row for each carries what the other slices need to know.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockroutes.storage.scratch import materialize
 
-GROUP_ROWS_SETTING = "spark.dockroutes.maxUnsplitGroupRows"
-DEFAULT_GROUP_ROWS = 20_000
-# Only this many of the largest groups are sliced. Any other holds at most a ten-thousandth of all
-# rows, and its ordinary window gives the same result.
-MAX_SLICED_GROUPS = 10_000
-
-GROUP, SLICE, CARRIED, IS_COPY = "_group", "_slice", "_carried", "_is_copy"
-
-
-def _oversized_groups(rows: DataFrame, group: Column) -> list[int]:
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    sizes = rows.groupBy(group.alias(GROUP)).count().where(F.col("count") > limit)
-    return [row[GROUP] for row in sizes.orderBy(F.desc("count")).take(MAX_SLICED_GROUPS)]
+GROUP, SLICE, PLACE, CARRIED = "_group", "_slice", "_place", "_carried"
 
 
 @dataclass(frozen=True, eq=False)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``. Build one with :meth:`of`."""
+    """Rows in groups by ``keys``, each in a fixed order. Build one with :meth:`of`."""
 
     keys: Sequence[str]
-    order: Sequence[Column | str]
-    whole: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame
+    at_edges: DataFrame
 
     @classmethod
     def of(
@@ -50,40 +36,29 @@ class OrderedGroups:
         *,
         drop_copies: bool = False,
     ) -> OrderedGroups:
-        """Group and order rows. This runs a job to find the oversized groups.
+        """Group rows and sort them ascending by ``order``. This reads them twice at most.
 
-        ``order`` is ascending and must tell all rows of a group apart; ``drop_copies`` first
-        reduces identical rows to one. With no ``keys``, all rows form one oversized group.
+        ``drop_copies`` first reduces identical rows to one. With no ``keys``, all rows form one
+        group. Range bounds come from a sample, so the slices are written once for all readers.
         """
-        group = F.xxhash64(*keys) if keys else F.lit(0)
-        oversized = _oversized_groups(rows, group) if keys else [0]
-        is_oversized = group.isin(oversized)
-        whole, large = rows.where(~is_oversized), rows.where(is_oversized)
-        if drop_copies:
-            # Copies are neighbours in a sorted group, so small groups need no shuffle for this.
-            position = F.struct(*order)
-            before = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order))
-            whole = whole.withColumn(IS_COPY, position.eqNullSafe(before))
-            whole, large = whole.where(~F.col(IS_COPY)).drop(IS_COPY), large.distinct()
-        if not oversized:
-            return cls(keys, order, whole, None)
-        # Range bounds come from a sample, so the slices are written once for all later readers.
-        sliced = large.repartitionByRange(*keys, *order).withColumns(
-            {GROUP: group, SLICE: F.spark_partition_id()}
-        )
-        return cls(keys, order, whole, materialize(sliced))
+        rows = rows.distinct() if drop_copies else rows
+        in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        labels = {
+            GROUP: F.xxhash64(*keys) if keys else F.lit(0),
+            SLICE: F.spark_partition_id(),
+            PLACE: F.monotonically_increasing_id(),
+        }
+        sliced = materialize(in_order.withColumns(labels))
+        if not keys:
+            return cls(keys, sliced, sliced)
+        ends = F.array(F.min_by(GROUP, PLACE), F.max_by(GROUP, PLACE))
+        # Two rows per shuffle partition at most.
+        edges = sliced.groupBy(SLICE).agg(ends.alias("ends")).select(F.explode("ends").alias(GROUP))
+        return cls(keys, sliced, sliced.join(F.broadcast(edges), GROUP, "left_semi"))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(GROUP, SLICE))
-
-    def aggregate(self, by: str, *aggregates: Column) -> DataFrame:
-        """Aggregate per group and value of ``by``. Unsliced groups need no new shuffle for this."""
-        parts = [part for part in (self.whole, self.sliced) if part is not None]
-        totals = (part.groupBy(*self.keys, by).agg(*aggregates) for part in parts)
-        return reduce(lambda first, second: first.unionByName(second), totals)
+        return self.sliced.drop(GROUP, SLICE, PLACE)
 
     def with_previous(self, name: str, *columns: str) -> OrderedGroups:
         """Add a struct of ``columns`` from the row before; null in a group's first row."""
@@ -114,7 +89,7 @@ class OrderedGroups:
         return self._with_column(
             name,
             within=shift(value).over,
-            summary=edge(value, F.struct(*self.order)),
+            summary=edge(value, PLACE),
             across=shift(CARRIED).over,
             stitch=F.coalesce,
         )
@@ -127,30 +102,28 @@ class OrderedGroups:
         across: Callable[[WindowSpec], Column],
         stitch: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        """Evaluate ``within`` over each group or slice.
+        """Evaluate ``within`` over each group's share of a slice.
 
-        For slices, ``summary`` reduces each to one value, ``across`` turns a group's summaries into
-        what each slice inherits, and ``stitch`` combines that with the value from within.
+        ``summary`` reduces a share to one value, ``across`` turns a group's summaries into what
+        each share inherits, and ``stitch`` combines that with the value from within.
         """
-        by_group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        whole = self.whole.withColumn(name, within(by_group))
-        if self.sliced is None:
-            return replace(self, whole=whole)
-
         # A struct is compared field by field with nulls equal, so a null key is a group too.
-        part = F.struct(*self.keys, SLICE).alias("_part")
+        share = F.struct(*self.keys, SLICE)
         slices_in_order = Window.partitionBy(GROUP, *self.keys).orderBy(SLICE)
-        by_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        # At most one row per sliced group plus one per shuffle partition.
+        by_share = Window.partitionBy(*self.keys, SLICE).orderBy(PLACE)
+        # Two rows per shuffle partition at most.
         inherited = (
-            self.sliced.groupBy(GROUP, *self.keys, SLICE)
+            self.at_edges.groupBy(GROUP, *self.keys, SLICE)
             .agg(summary.alias(CARRIED))
-            .select(part, across(slices_in_order).alias(CARRIED))
-        )
-        sliced = (
-            self.sliced.select("*", part)
-            .join(F.broadcast(inherited), "_part", "left")
-            .withColumn(name, stitch(within(by_slice), F.col(CARRIED)))
-            .drop("_part", CARRIED)
+            .select(share.alias("_share"), across(slices_in_order).alias(CARRIED))
         )
-        return replace(self, whole=whole, sliced=sliced)
+
+        def extended(rows: DataFrame) -> DataFrame:
+            return (
+                rows.withColumn(name, within(by_share))
+                .join(F.broadcast(inherited), share == F.col("_share"), "left")
+                .withColumn(name, stitch(F.col(name), F.col(CARRIED)))
+                .drop("_share", CARRIED)
+            )
+
+        return replace(self, sliced=extended(self.sliced), at_edges=extended(self.at_edges))

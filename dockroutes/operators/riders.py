@@ -104,9 +104,9 @@ def journeys(trips: DataFrame, max_stop: timedelta = timedelta(minutes=15)) -> D
         OrderedGroups.of(legs, ["user_id"], TRIP_ORDER, drop_copies=True)
         .with_previous("before", "end_time", END)
         .with_running_total("journey_no", F.when(continues, 0).otherwise(1))
+        .rows()
     )
-    chained = numbered.aggregate(
-        "journey_no",
+    chained = numbered.groupBy("user_id", "journey_no").agg(
         F.min(F.struct(*TRIP_ORDER, START)).alias("first"),
         F.max(F.struct(*TRIP_ORDER, "end_time", END)).alias("last"),
         F.count("*").alias("leg_count"),

@@ -5,8 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from dockroutes.operators.ordered import GROUP_ROWS_SETTING
-from dockroutes.session import build_session
+from dockroutes.session import build_session, overridden
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -30,10 +29,6 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def sliced_groups(spark: SparkSession) -> Iterator[None]:
-    """Make even the groups of a small test count as oversized, and cut them into many slices."""
-    overrides = {GROUP_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    yield
-    for key in overrides:
-        spark.conf.unset(key)
+    """Cut even the groups of a small test into many slices."""
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -5,7 +5,6 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from dockroutes.operators import ordered
 from dockroutes.operators.ordered import SLICE, OrderedGroups
 from dockroutes.schemas import LONG, TEXT, record
 from tests.support import assert_same_rows, frame
@@ -43,9 +42,9 @@ def computed(groups):
     )
 
 
-def test_small_groups_take_a_plain_window(spark):
+def test_a_single_slice_needs_no_stitching(spark):
     groups = OrderedGroups.of(frame(spark, ROWS, skewed_rows()), ["key"], ["time", "id"])
-    assert groups.sliced is None
+    assert groups.sliced.select(SLICE).distinct().count() == 1
     assert_same_rows(computed(groups), brute_force(skewed_rows(), lambda row: row[0]))
 
 
@@ -63,7 +62,23 @@ def test_a_large_group_is_spread_even_if_all_its_times_are_equal(spark, sliced_g
     assert sizes.total() == 200 and max(sizes.values()) <= 100
 
 
-def test_large_groups_beyond_those_that_are_sliced_stay_exact(spark, sliced_groups, monkeypatch):
-    monkeypatch.setattr(ordered, "MAX_SLICED_GROUPS", 1)
+def test_only_the_groups_at_a_slices_edges_are_summarised(spark, sliced_groups):
     groups = OrderedGroups.of(frame(spark, ROWS, skewed_rows()), ["key"], ["time", "id"])
+    shares = groups.at_edges.select(SLICE, "key").distinct()
+    per_slice = Counter(row[SLICE] for row in shares.collect())
+    assert len(per_slice) > 4 and max(per_slice.values()) <= 2
+
+
+@pytest.mark.parametrize("drop_copies", [False, True])
+def test_the_source_is_read_twice_at_most(spark, sliced_groups, drop_copies):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    source = frame(spark, ROWS, skewed_rows()).mapInArrow(counted, ROWS)
+    groups = OrderedGroups.of(source, ["key"], ["time", "id"], drop_copies=drop_copies)
     assert_same_rows(computed(groups), brute_force(skewed_rows(), lambda row: row[0]))
+    assert rows_read.value <= 2 * len(skewed_rows())
