@@ -30,6 +30,13 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return system.exists(location) and system.listStatusIterator(location).hasNext()
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a small folder holds; none if it does not exist."""
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = locate(spark, path)
@@ -103,6 +110,12 @@ def write_table(
     writer.partitionBy(*partition_by).mode("overwrite").parquet(folder)
 
 
+def append_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Add Parquet files to a folder, leaving all that it holds."""
+    _claim(rows.sparkSession, folder)
+    rows.write.partitionBy(*partition_by).mode("append").parquet(folder)
+
+
 def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet in place of the folder's earlier content, and read them back."""
     write_table(rows, folder, partition_by)

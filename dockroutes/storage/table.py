@@ -8,7 +8,8 @@ The table's folder holds::
 
 A merge first stages the new partitions in full and only then writes them over the old ones. If the
 application stops in between, the next merge publishes the staged copy again before it does anything
-else, so no partition is lost and no change counts twice. A table has one writer at a time.
+else, so no partition is lost and no change counts twice. A table whose replacement was
+interrupted refuses to be read until it is replaced again. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ DEFAULT_BUCKETS = 8
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class UnfinishedTableError(RuntimeError):
+    """A table was read after its replacement had begun and before it ended."""
+
+
 class StoredTable:
     """Rows of one schema, filed in partitions by an expression that is never null."""
 
@@ -52,6 +57,7 @@ class StoredTable:
         self._rows = f"{folder}/rows"
         self._staged = f"{folder}/staged"
         self._applied = f"{folder}/applied"
+        self._replacement = f"{folder}/_REPLACEMENT"
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; none before the first write."""
@@ -67,6 +73,11 @@ class StoredTable:
         """Whether the change with this id is part of the table."""
         return files.exists(self.spark, f"{self._applied}/{change_id}")
 
+    def applied_changes(self) -> list[str]:
+        """The sorted ids of all changes in the table, once any interrupted merge is finished."""
+        self._finish_interrupted_merge()
+        return files.entry_names(self.spark, self._applied)
+
     def partitions_of(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Compute ``rows`` once, and name the partitions that they belong to."""
         rows, seen = materialize_measured(rows, self.spark, names=F.collect_set(self.partition))
@@ -74,9 +85,15 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
+        change_id = change_id or uuid.uuid4().hex
         self._finish_interrupted_merge()
+        is_replacement = self.exists()
+        if is_replacement:
+            files.write_marker(self.spark, self._replacement, "begun")
         files.write_table(self._arrange(rows), self._rows, [PARTITION])
-        self._record(change_id or uuid.uuid4().hex)
+        self._record(change_id)
+        if is_replacement:
+            files.write_marker(self.spark, self._replacement, "ended")
 
     def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> bool:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
@@ -113,12 +130,15 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the existing files alone."""
         self._finish_interrupted_merge()
-        if self.exists():
-            self._arrange(rows).write.partitionBy(PARTITION).mode("append").parquet(self._rows)
-        else:
-            self.overwrite(rows)
+        if not self.exists():
+            self._record("created")
+        files.append_table(self._arrange(rows), self._rows, [PARTITION])
 
     def _read_where(self, partitions: Column) -> DataFrame:
+        if not self.exists():
+            return files.no_rows(self.spark, self.schema)
+        if files.read_marker(self.spark, self._replacement) == "begun":
+            raise UnfinishedTableError(f"{self.folder} is only half replaced; run its job again")
         rows = files.read_if_present(self.spark, self._rows, self._filed_schema)
         return rows.where(partitions).drop(PARTITION)
 
