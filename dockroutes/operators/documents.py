@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockroutes.operators.counts import count_routes, count_user_routes
+from dockroutes.operators.counts import add_up, count_routes
+from dockroutes.operators.filters import complete
 from dockroutes.operators.stations import with_station_names
 from dockroutes.schemas import END, ROUTE, START
+from dockroutes.storage.scratch import materialize
 
 
 def nest_routes(route_counts: DataFrame, owner: Sequence[str], name: str) -> DataFrame:
@@ -33,7 +35,8 @@ def unnest_routes(documents: DataFrame, name: str, rank: str) -> DataFrame:
 def chart_documents(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """The histograms of the chart page: destinations per start station and routes per user.
 
-    A bar is labelled with the register's station names, or the ids where it has none.
+    A bar is labelled with the register's station names, or the ids where it has none. The trips are
+    read once, and the stations' counts are rolled up from the users'.
     """
     start_label = F.coalesce("start_station_name", START)
     end_label = F.coalesce("end_station_name", END)
@@ -47,7 +50,8 @@ def chart_documents(trips: DataFrame, stations: DataFrame) -> DataFrame:
             "trip_count",
         )
 
-    station_bars = bars(count_routes(trips), "station", START, end_label)
+    by_user = materialize(count_routes(trips, "user_id"))
+    station_bars = bars(add_up(by_user, *ROUTE), "station", START, end_label)
     route_label = F.concat(start_label, F.lit(" to "), end_label)
-    user_bars = bars(count_user_routes(trips), "user", "user_id", route_label)
+    user_bars = bars(complete(by_user, "user_id"), "user", "user_id", route_label)
     return nest_routes(station_bars.unionByName(user_bars), ["chart_kind", "chart_id"], "bars")

@@ -2,7 +2,7 @@
 
 Joining trips to ranges on the station and then testing the time would pair each trip of a busy
 station with each request for it, and both grow with the system. Instead, trips are counted per
-*tile* of time (eight days, a day, an hour, a minute), each range is covered by the fewest tiles,
+*tile* of time (from centuries down to a minute), each range is covered by a few hundred at most,
 and the answer is the sum of those tiles' counts. The cover is rounded out to whole minutes; trips
 in its first or last minute that lie outside the exact bounds are subtracted again.
 
@@ -12,21 +12,29 @@ Ranges have the columns ``time_start`` and ``time_end``. Null or reversed bounds
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockroutes.functions.times import EPOCH, day_of, epoch_seconds, wall_clock
+from dockroutes.functions.times import EPOCH, epoch_seconds, wall_clock
 from dockroutes.operators.counts import count_trips
-from dockroutes.operators.filters import complete
+from dockroutes.operators.filters import complete, in_period
+from dockroutes.operators.ordered import OrderedGroups
 from dockroutes.operators.skew import as_lookup
+from dockroutes.periods import Period
+from dockroutes.storage.scratch import materialize_measured
 
 BOUNDS = ("time_start", "time_end")
+# Equal ranges meet their common answer in groups of about this many.
+COPIES_PER_SALT = 16
+CELL_FACTOR_BITS = 6
+MICROSECOND = timedelta(microseconds=1)
 
 # Tile widths in minutes; each divides the one before.
 DAY = 24 * 60
-WIDTHS = (8 * DAY, DAY, 60, 1)
+WIDTHS = (2**18 * DAY, 2**13 * DAY, 2**8 * DAY, 8 * DAY, DAY, 60, 1)
 # Stands in for the width of a minute that is kept with its trips' exact times.
 EDGE = 0
 
@@ -35,20 +43,16 @@ def _minute(time: str) -> Column:
     return F.floor(epoch_seconds(F.col(time)) / 60)
 
 
-def _with_cover(ranges: DataFrame, trips: DataFrame) -> DataFrame:
-    """Add the minutes ``[first, stop)`` that cover each range, cut to the days that trips span.
+def _with_cover(ranges: DataFrame) -> DataFrame:
+    """The ranges that run forward, with the minutes ``[first, stop)`` that cover each."""
+    cover = {"first": _minute("time_start"), "stop": _minute("time_end") + 1}
+    return ranges.where(F.col("time_start") <= F.col("time_end")).withColumns(cover)
 
-    The cut keeps an open-ended range, such as one to the year 9999, from making countless tiles.
-    """
-    span = trips.agg(F.min("start_time").alias("earliest"), F.max("start_time").alias("latest"))
-    earliest, latest = span.select(_minute("earliest"), _minute("latest")).first()
-    first, stop = (0, 0) if earliest is None else (earliest // DAY * DAY, (latest // DAY + 1) * DAY)
-    cover = {
-        "first": F.greatest(_minute("time_start"), F.lit(first)),
-        "stop": F.least(_minute("time_end") + 1, F.lit(stop)),
-    }
-    forward = ranges.where(F.col("time_start") <= F.col("time_end"))
-    return forward.withColumns(cover).where(F.col("first") < F.col("stop"))
+
+def _within(trips: DataFrame, first: int | None, stop: int | None, unit: timedelta) -> DataFrame:
+    """The trips from ``first`` to before ``stop`` units after 1970. Other months are skipped."""
+    earliest, latest = (first or 0) * unit, (stop or 0) * unit - MICROSECOND
+    return in_period(trips, Period(EPOCH + earliest, EPOCH + latest))
 
 
 def _tile_runs(ranges: DataFrame) -> DataFrame:
@@ -73,9 +77,10 @@ def _tile_runs(ranges: DataFrame) -> DataFrame:
 
 
 def _tile_counts(
-    trips: DataFrame, runs: DataFrame, keys: Sequence[str], by: Sequence[str]
+    trips: DataFrame, runs: DataFrame, keys: Sequence[str], by: Sequence[str], longest: int
 ) -> DataFrame:
-    """Count trips per tile. Tiles below a day are made only where a range needs them."""
+    """Count trips per tile that fits into the longest range; below a day, only where needed."""
+    widths = [width for width in WIDTHS if width <= max(longest, DAY)]
     minutes = F.greatest(F.col("width"), F.lit(1))
     detailed = (
         runs.where(F.col("width") < DAY)
@@ -94,8 +99,8 @@ def _tile_counts(
 
     tiles = F.when(
         minute.between(F.col("detail_first"), F.col("detail_last")),
-        F.array(*map(tile, (*WIDTHS, EDGE))),
-    ).otherwise(F.array(*(tile(width) for width in WIDTHS if width >= DAY)))
+        F.array(*map(tile, (*widths, EDGE))),
+    ).otherwise(F.array(*(tile(width) for width in widths if width >= DAY)))
     tiled = (
         trips.withColumn("minute", _minute("start_time"))
         .withColumn("day", F.floor(minute / DAY))
@@ -114,45 +119,92 @@ def count_in_ranges(
     has the columns of ``ranges``, ``by`` and ``trip_count``. Equal ranges are answered once.
     """
     question = [*keys, *BOUNDS]
-    distinct = complete(ranges, *question).select(*question).distinct()
-    trips = complete(trips, "start_time")
-    runs = _tile_runs(_with_cover(distinct, trips))
+    salts = F.ceil(F.count("*") / COPIES_PER_SALT).alias("salts")
+    distinct, seen = materialize_measured(
+        _with_cover(complete(ranges, *question).groupBy(*question).agg(salts)),
+        first=F.min("first"),
+        stop=F.max("stop"),
+        longest=F.zeroifnull(F.max(F.col("stop") - F.col("first"))),
+    )
+    trips = _within(trips, seen["first"], seen["stop"], timedelta(minutes=1))
+    runs = _tile_runs(distinct)
     if keys:
         trips = trips.join(as_lookup(distinct.select(*keys).distinct()), list(keys), "left_semi")
 
     numbers = F.sequence(F.col("low"), F.col("high") - 1)
     # Spark's size estimate ignores the explosion, so the hint rules out a broadcast.
-    tiles = runs.select(*question, "width", F.explode(numbers).alias("tile")).hint("merge")
+    tiles = runs.select(*question, "salts", "width", F.explode(numbers).alias("tile")).hint("merge")
     whole = F.col("width") != EDGE
     outside = ~F.col("moment").between(F.col("time_start"), F.col("time_end"))
     signed = F.when(whole, F.col("trip_count")).otherwise(-F.col("trip_count"))
     answers = (
-        _tile_counts(trips, runs, keys, by)
+        _tile_counts(trips, runs, keys, by, seen["longest"])
         .join(tiles, [*keys, "width", "tile"])
         .where(whole | outside)
-        .groupBy(*question, *by)
+        .groupBy(*question, "salts", *by)
         .agg(F.sum(signed).alias("trip_count"))
         .where(F.col("trip_count") > 0)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    )
+    salt = F.pmod(F.xxhash64(*ranges.columns), F.col("salts")).alias("salt")
+    salted = ranges.join(distinct, question).select(*ranges.columns, salt)
+    return salted.join(answers, [*question, "salt"]).drop("salt", "salts")
+
+
+def _microsecond(time: str) -> Column:
+    seconds = (F.col(time) - wall_clock(EPOCH)).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def _disjoint(ranges: DataFrame, inclusive: bool) -> DataFrame:
+    """The union of the ranges, as stretches ``[first, stop)`` of microseconds that do not meet."""
+    first = _microsecond("time_start") + int(not inclusive)
+    stop = _microsecond("time_end") + int(inclusive)
+    steps = (
+        ranges.where(first < stop)
+        .select(F.stack(F.lit(2), first, F.lit(1), stop, F.lit(-1)).alias("instant", "step"))
+        .groupBy("instant")
+        .agg(F.sum("step").alias("step"))
+    )
+    opens, closes = F.col("depth") == F.col("step"), F.col("depth") == 0
+    return (
+        OrderedGroups.of(steps, [], ["instant"])
+        .with_running_total("depth", F.col("step"))
+        .with_running_total("stretch", opens.cast("long"))
+        .rows()
+        .where(opens | closes)
+        .groupBy("stretch")
+        .agg(F.min("instant").alias("first"), F.max("instant").alias("stop"))
     )
-    return ranges.join(answers, question)
 
 
 def in_any_range(trips: DataFrame, ranges: DataFrame, *, inclusive: bool = True) -> DataFrame:
     """The trips that start within, or strictly between, the bounds of at least one range.
 
-    Overlapping ranges add no rows. For each day, the ranges that reach into it from earlier days
-    are fused into one, and so are those that reach on into later days. A trip is tested against
-    these two and the ranges that lie wholly within its day.
+    Overlapping ranges are merged first. Each stretch is then filed under cells of time that are no
+    longer than itself, so a cell meets two stretches at most. A trip looks up one cell of each
+    size in use, and can match only once.
     """
-    day = F.col("range_day")
-    days = F.sequence(F.floor(F.col("first") / DAY), F.floor((F.col("stop") - 1) / DAY))
-    begins, ends = (F.floor(_minute(bound) / DAY) == day for bound in BOUNDS)
-    pieces = (
-        _with_cover(ranges.select(*BOUNDS).distinct(), trips)
-        .withColumn("range_day", F.explode(days))
-        .groupBy(day, begins, F.when(begins & ends, F.col("time_start")))
-        .agg(F.min("time_start").alias("range_start"), F.max("time_end").alias("range_end"))
+    first, stop = F.col("first"), F.col("stop")
+    size_class = F.floor((F.length(F.bin(stop - first)) - 1) / CELL_FACTOR_BITS)
+
+    def cell_of(instant: Column) -> Column:
+        return F.call_function("shiftright", instant, F.col("cell_bits"))
+
+    cells, seen = materialize_measured(
+        _disjoint(ranges, inclusive)
+        .withColumn("cell_bits", (size_class * CELL_FACTOR_BITS).cast("int"))
+        .withColumn("cell", F.explode(F.sequence(cell_of(first), cell_of(stop - 1)))),
+        first=F.min(first),
+        stop=F.max(stop),
+        sizes=F.collect_set("cell_bits"),
+    )
+    return (
+        _within(trips, seen["first"], seen["stop"], MICROSECOND)
+        .withColumn("instant", _microsecond("start_time"))
+        .withColumn("cell_bits", F.explode(F.lit(list(seen["sizes"])).cast("array<int>")))
+        .withColumn("cell", cell_of(F.col("instant")))
+        .join(cells, ["cell_bits", "cell"])
+        .where(F.col("instant").between(first, stop - 1))
+        .select(*trips.columns)
     )
-    time, lower, upper = map(F.col, ("start_time", "range_start", "range_end"))
-    inside = time.between(lower, upper) if inclusive else (time > lower) & (time < upper)
-    return trips.join(pieces, (F.unix_date(day_of(time)) == day) & inside, "left_semi")

@@ -11,7 +11,7 @@ from dockroutes.operators.filters import complete, routed
 from dockroutes.operators.ranges import BOUNDS, count_in_ranges
 from dockroutes.operators.ranking import TOP_LENGTH, top_per_group
 from dockroutes.operators.stations import with_station_names
-from dockroutes.schemas import END, ROUTE, START
+from dockroutes.schemas import END, ROUTE, START, START_MONTH
 from dockroutes.storage.scratch import materialize
 
 # For each station job, the end of a trip that it asks about and the end that it reports.
@@ -35,7 +35,8 @@ def answer_station_requests(
         )
         for job in jobs
     ]
-    seen_from_station = routed(trips, "start_time").select("start_time", F.inline(F.array(*views)))
+    times = [name for name in ("start_time", START_MONTH) if name in trips.columns]
+    seen_from_station = routed(trips, "start_time").select(*times, F.inline(F.array(*views)))
     keys = ["job_name", "station_id"]
     asked = requests.where(F.col("job_name").isin(*jobs)).select("request_id", *keys, *BOUNDS)
     answers = count_in_ranges(seen_from_station, asked, keys, ["far_station_id"])

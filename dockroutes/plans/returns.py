@@ -19,7 +19,8 @@ ROUTE_TABLE = extended(PAIRED_TRIPS, start_month=DATE)
 
 
 def _paired_trips(spark: SparkSession, dock_events: str) -> DataFrame:
-    return with_start_month(pair_events(read_table(spark, dock_events, "dock_events")))
+    paired = pair_events(read_table(spark, dock_events, "dock_events"))
+    return with_start_month(paired).hint("rebalance", START_MONTH)
 
 
 def save_paired_trips(spark: SparkSession, dock_events: str, output: str) -> JobResult:

@@ -72,8 +72,11 @@ def test_nothing_is_crossed_or_gathered_in_one_task(spark, name):
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python", query_plan(spark, name))
 
 
-def test_journeys_of_ordinary_users_cost_one_shuffle(spark):
-    assert query_plan(spark, "user_journeys").count("Exchange") == 1
+@pytest.mark.parametrize(
+    ("name", "scans"), [("user_journeys", 0), ("batch_requests", 1), ("join_request_range", 1)]
+)
+def test_the_final_plan_does_not_go_back_to_the_trips(spark, name, scans):
+    assert query_plan(spark, name).count("/trips.parquet") == scans
 
 
 def test_sorted_reports_come_in_order(spark):

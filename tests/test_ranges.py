@@ -3,8 +3,9 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from dockroutes.operators.ranges import count_in_ranges, in_any_range
+from dockroutes.operators.ranges import _tile_runs, _with_cover, count_in_ranges, in_any_range
 from dockroutes.schemas import LONG, TEXT, TIME, record
 from tests.support import assert_same_rows, frame
 
@@ -73,3 +74,16 @@ def test_a_trip_in_several_ranges_is_kept_once(spark, origin, inclusive):
         frame(spark, TRIPS, trips), frame(spark, RANGES, ranges), inclusive=inclusive
     )
     assert_same_rows(kept, expected)
+
+
+def test_a_range_over_all_time_needs_few_tiles_and_one_pass_over_the_trips(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    times = [datetime(2, 3, 4), ORIGINS[0], datetime(9999, 12, 30)]
+    trips = frame(spark, TRIPS, [("a", "x", time) for time in times]).where(counted())
+    wide = frame(spark, RANGES, [(n, "a", datetime(1, 2, 3, 4), datetime.max) for n in range(99)])
+    counts = count_in_ranges(trips, wide, ["station"], ["far"])
+    assert_same_rows(counts.select("range_id", "trip_count"), [(n, 3) for n in range(99)])
+    assert rows_read.value == 3
+    runs = _tile_runs(_with_cover(wide.limit(1)))
+    assert runs.selectExpr("sum(high - low)").first()[0] < 400
