@@ -30,9 +30,8 @@ from dockroutes.graph.network import (
     within_labels,
 )
 from dockroutes.operators.counts import add_up
-from dockroutes.storage.scratch import materialize, materialize_measured
+from dockroutes.storage.scratch import materialize, materialize_measured, release
 
-SWEEPS_PER_LEVEL = 3
 MOVING_SHARE = 0.7
 # Modularity changes below this are floating-point noise.
 NOISE = 1e-12
@@ -99,14 +98,14 @@ class _Level:
         return _Zoning(stored, **seen)
 
     def improve(self, zoning: _Zoning, first_movers: Column | None = None) -> DataFrame:
-        """The nodes after a few sweeps of moves.
+        """The nodes once all further moves together promise less than the least gain.
 
         A failed sweep is retried with half as many movers. The keenest node always moves in a
         retry, and alone it is sure to raise the modularity, so the retries end.
         """
-        share, sweeps = MOVING_SHARE, 0
+        share = MOVING_SHARE
         for attempt in count():
-            if sweeps == SWEEPS_PER_LEVEL or zoning.total_gain < self.min_gain:
+            if zoning.total_gain < self.min_gain:
                 break
             draw = F.xxhash64(F.lit(attempt), NODE) / 2.0**64 + 0.5
             movers = (draw < share) | (F.col(NODE) == zoning.keenest_node)
@@ -116,8 +115,10 @@ class _Level:
             label = F.coalesce(moved, LABEL).alias(LABEL)
             trial = self.assess(zoning.nodes.select(NODE, "degree", label))
             if trial.quality > zoning.quality + NOISE:
-                zoning, sweeps = trial, sweeps + 1
+                release(zoning.nodes)
+                zoning, share = trial, min(1.5 * share, MOVING_SHARE)
             else:
+                release(trial.nodes)
                 share /= 2
         return zoning.nodes
 
@@ -150,7 +151,9 @@ def riding_zones(trips: DataFrame, min_gain: float = 0.005) -> DataFrame:
         if alone.total_gain < min_gain:
             break
         zones = level.improve(alone, _wants_a_heavier_zone())
-        members, level = follow_labels(members, zones), level.coarsened(zones)
+        superseded = [members, zones] if level is network else [members, zones, level.links]
+        members, level = materialize(follow_labels(members, zones)), level.coarsened(zones)
+        release(*superseded)
     members = network.improve(network.assess(materialize(stations.join(members, NODE))))
 
     connected = connected_groups(members, materialize(within_labels(edges, members)))

@@ -21,7 +21,7 @@ from dockroutes.graph.network import (
     route_edges,
     within_labels,
 )
-from dockroutes.storage.scratch import materialize, materialize_measured
+from dockroutes.storage.scratch import materialize, materialize_measured, release
 
 LINKS_PER_PASS = 3
 
@@ -60,7 +60,8 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while links is not None:
         leaders = materialize(_leaders(links, next(seeds)))
         members = follow_labels(members, leaders)
-        links = _proper_edges(relabelled(links, leaders))
+        superseded, links = links, _proper_edges(relabelled(links, leaders))
+        release(superseded)
     return members
 
 
@@ -82,10 +83,12 @@ def _first_reachable(arcs: DataFrame, seed: int) -> DataFrame:
     while True:
         asked = both.unionByName(state.select(onward, F.col(NODE).alias(SOURCE), itself_and_held))
         answers = asked.join(state.withColumnRenamed(NODE, TARGET), ["onward", TARGET])
+        superseded = state
         state, seen = materialize_measured(
             answers.groupBy(onward, F.col(SOURCE).alias(NODE)).agg(first, before),
             changed=F.count_if(label != F.col("before")),
         )
+        release(superseded)
         if not seen["changed"]:
             return state.groupBy(NODE).agg(
                 F.max(F.when(onward, label)).alias("ahead"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockroutes.operators.counts import count_routes
 from dockroutes.schemas import END, START
-from dockroutes.storage.scratch import materialize, materialize_measured
+from dockroutes.storage.scratch import materialize, materialize_measured, release
 
 NODE, LABEL = "station_id", "label"
 SOURCE, TARGET, WEIGHT = START, END, "trip_count"
@@ -71,21 +71,25 @@ def labelled_by_least(members: DataFrame) -> DataFrame:
 
 
 def iterate(
-    state: DataFrame, step: Callable[
-        [DataFrame],
-        DataFrame,
-    ], unsettled: Column, first_check: int = 6
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    unsettled: Column,
+    first_check: int = 6,
+    thin_out: Callable[[DataFrame], DataFrame] = lambda state: state,
 ) -> DataFrame:
     """Apply ``step`` until no row is ``unsettled``, however many steps that takes.
 
-    A few steps run as one job, after which the state is written. That cuts the lineage, so losing
-    an executor repeats those steps at most. Further steps must do a settled state no harm.
+    A few steps run as one job, after which the state is written and the one before is freed. That
+    cuts the lineage, so losing an executor repeats those steps at most. ``thin_out`` may then take
+    finished rows out. Further steps must do a settled state no harm.
     """
-    steps = first_check
+    steps, superseded = first_check, []
     while True:
         for _ in range(steps):
             state = step(state)
-        state, seen = materialize_measured(state, unsettled=F.count_if(unsettled))
+        stored, seen = materialize_measured(state, unsettled=F.count_if(unsettled))
+        release(*superseded)
         if not seen["unsettled"]:
-            return state
+            return stored
+        state, superseded = thin_out(stored), [stored]
         steps = min(steps + 1, MAX_STEPS_PER_CHECK)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from dockroutes.operators.ranking import TOP_LENGTH, top_per_group
 from dockroutes.storage.scratch import materialize
 
 WORD_BITS = 64
+WORDS = tuple(f"word_{number}" for number in range(16))
 
 
 def fastest_chains(trips: DataFrame, origin: str) -> DataFrame:
@@ -56,8 +59,9 @@ def fastest_chains(trips: DataFrame, origin: str) -> DataFrame:
 def reach_by_common_routes(trips: DataFrame, length: int = TOP_LENGTH) -> DataFrame:
     """How many other stations each one reaches along most used routes alone, and in how many legs.
 
-    All stations search at once. What a station reaches is kept as bits, one row per word of 64
+    All stations search at once. What a station reaches is kept as bits, one row per block of 1,024
     stations, and a step is the bitwise OR over its few listed routes; no pairs are ever listed.
+    Only rows that just grew are sent along routes, and a block in which none grew is retired.
     """
     edges = route_edges(trips)
     in_order = OrderedGroups.of(nodes_of(edges), [], [NODE])
@@ -70,9 +74,10 @@ def reach_by_common_routes(trips: DataFrame, length: int = TOP_LENGTH) -> DataFr
         return F.max(F.when(is_loop, F.col(column)))
 
     legs = F.max("legs") + 1
-    gained = F.bit_count(F.bit_or("reached")) - F.bit_count(F.zeroifnull(own("reached")))
+    gained = sum(F.bit_count(F.bit_or(word)) for word in WORDS) - F.zeroifnull(own("reached"))
     next_state = [
-        F.bit_or("reached").alias("reached"),
+        *(F.bit_or(word).alias(word) for word in WORDS),
+        (F.zeroifnull(own("reached")) + gained).alias("reached"),
         legs.alias("legs"),
         (F.zeroifnull(own("total_legs")) + gained * legs).alias("total_legs"),
         F.when(gained > 0, legs).otherwise(own("max_legs")).alias("max_legs"),
@@ -81,17 +86,28 @@ def reach_by_common_routes(trips: DataFrame, length: int = TOP_LENGTH) -> DataFr
 
     def step(state: DataFrame) -> DataFrame:
         onward = links.join(state, (F.col(TARGET) == F.col(NODE)) & (is_loop | just_grew))
-        return onward.groupBy(F.col(SOURCE).alias(NODE), "word").agg(*next_state)
+        return onward.groupBy(F.col(SOURCE).alias(NODE), "block").agg(*next_state)
+
+    retired = []
+
+    def still_growing(state: DataFrame) -> DataFrame:
+        growing = materialize(state.where(just_grew).select("block").distinct())
+        retired.append(materialize(state.join(growing, "block", "left_anti").drop(*WORDS)))
+        return state.join(growing, "block", "left_semi")
 
+    word_no = F.floor(F.col("bit") / WORD_BITS)
+    slot, bit = word_no % len(WORDS), F.expr(f"shiftleft(1L, int(bit % {WORD_BITS}))")
     itself = stations.select(
         NODE,
-        F.floor(F.col("bit") / WORD_BITS).alias("word"),
-        F.expr(f"shiftleft(1L, int(bit % {WORD_BITS}))").alias("reached"),
+        F.floor(word_no / len(WORDS)).alias("block"),
+        *(F.when(slot == at, bit).otherwise(0).alias(word) for at, word in enumerate(WORDS)),
+        F.lit(1).cast("long").alias("reached"),
         *(F.lit(0).cast("long").alias(name) for name in ("legs", "total_legs", "max_legs")),
     )
-    others = F.sum(F.bit_count("reached")) - 1
+    last = iterate(itself, step, just_grew, thin_out=still_growing).drop(*WORDS)
+    others = F.sum("reached") - 1
     return (
-        iterate(itself, step, just_grew)
+        reduce(DataFrame.unionByName, retired, last)
         .groupBy(NODE)
         .agg(
             others.alias("reach_count"),

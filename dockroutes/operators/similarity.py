@@ -1,9 +1,9 @@
 """Stations whose riders go to the same places.
 
 Joining histograms on the destination would emit every pair of stations that share one, and nearly
-all share the hub. Instead the stations are hashed into blocks and the similarity matrix is computed
-tile by tile, as matrix products. A tile passes on only the best few partners of each of its
-stations, so the result is exact and no list of pairs is ever shuffled.
+all share the hub. Instead the stations are hashed into blocks and one triangle of the similarity
+matrix is computed tile by tile, as matrix products. A tile passes on only the best few partners of
+each of its stations, so the result is exact and no list of pairs is ever shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dockroutes.schemas import DOUBLE, END, START, TEXT, record
 from dockroutes.storage.scratch import materialize_measured
 
 BLOCK_STATIONS = 2048
+BLOCK_ENTRIES = 500_000
 MIN_BLOCKS = 3
 DESTINATIONS_PER_PRODUCT = 4096
 # Similarities that agree to this many decimals are tied, and the lesser id wins.
@@ -33,8 +34,22 @@ PARTNERS = record(station_id=TEXT, similar_station_id=TEXT, similarity=DOUBLE, r
 def _best_in_tile(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The work of one tile, as a closure that executors can run without this package."""
 
+    def partners(cosines: np.ndarray, row_ids: pd.Index, column_ids: pd.Index) -> pd.DataFrame:
+        rounded = np.where(cosines > 0, cosines.round(TIE_DECIMALS), -1.0)
+        best_columns = np.argsort(-rounded, axis=1, kind="stable")[:, :length]
+        rows, places = np.nonzero(np.take_along_axis(rounded, best_columns, axis=1) >= 0)
+        columns = best_columns[rows, places]
+        return pd.DataFrame(
+            {
+                "station_id": row_ids[rows],
+                "similar_station_id": column_ids[columns],
+                "similarity": cosines[rows, columns],
+                "rounded": rounded[rows, columns],
+            }
+        )
+
     def best(tile: pd.DataFrame) -> pd.DataFrame:
-        sides = tile[tile["is_row"]], tile[~tile["is_row"]]
+        sides = [tile[tile["block"] == tile[edge]] for edge in ("row_block", "column_block")]
         (row_no, row_ids), (column_no, column_ids) = (
             pd.factorize(side[START], sort=True) for side in sides
         )
@@ -55,21 +70,11 @@ def _best_in_tile(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
         norms = [np.sqrt(np.bincount(station_no, counts**2)) for station_no, _, counts in entries]
         cosines = dots / np.outer(*norms)
-        rounded = np.where(dots > 0, cosines.round(TIE_DECIMALS), -1.0)
-        itself = column_ids.get_indexer(row_ids)
-        rounded[np.flatnonzero(itself >= 0), itself[itself >= 0]] = -1.0
-
-        best_columns = np.argsort(-rounded, axis=1, kind="stable")[:, :length]
-        rows, places = np.nonzero(np.take_along_axis(rounded, best_columns, axis=1) >= 0)
-        columns = best_columns[rows, places]
-        return pd.DataFrame(
-            {
-                "station_id": row_ids[rows],
-                "similar_station_id": column_ids[columns],
-                "similarity": cosines[rows, columns],
-                "rounded": rounded[rows, columns],
-            }
-        )
+        if tile["row_block"].iat[0] == tile["column_block"].iat[0]:
+            np.fill_diagonal(cosines, 0)
+            return partners(cosines, row_ids, row_ids)
+        views = (cosines, row_ids, column_ids), (cosines.T.copy(), column_ids, row_ids)
+        return pd.concat([partners(*view) for view in views])
 
     return best
 
@@ -79,16 +84,17 @@ def most_similar_stations(
 ) -> DataFrame:
     """For each start station, the others with the highest cosine of destination histograms."""
     histograms, seen = materialize_measured(
-        count_routes(trips), stations=F.approx_count_distinct(START)
+        count_routes(trips), stations=F.approx_count_distinct(START), entries=F.count("*")
     )
-    blocks = max(MIN_BLOCKS, math.ceil(seen["stations"] / block_stations))
-    own, other = F.pmod(F.xxhash64(START), F.lit(blocks)), F.col("other_block")
-    tile = F.when(F.col("is_row"), own * blocks + other).otherwise(other * blocks + own)
+    needed = max(seen["stations"] / block_stations, seen["entries"] / BLOCK_ENTRIES)
+    blocks = max(MIN_BLOCKS, math.ceil(needed))
+    tile = {"row_block": F.least("block", "other"), "column_block": F.greatest("block", "other")}
     partners = (
-        histograms.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("is_row", F.explode(F.lit([True, False])))
-        .select(*histograms.columns, "is_row", tile.alias("tile"))
-        .groupBy("tile")
+        histograms.withColumn("block", F.pmod(F.xxhash64(START), F.lit(blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns(tile)
+        .drop("other")
+        .groupBy(*tile)
         .applyInPandas(_best_in_tile(length), PARTNERS)
     )
     order = [F.desc("rounded"), F.col("similar_station_id")]
