@@ -14,6 +14,8 @@ from dockroutes.schemas import END, ROUTE, START
 
 # 2^13 registers: a standard error of about 1.2% in at most 8 KiB.
 RIDER_SKETCH_BITS = 13
+# Routes keep 2^16 HyperLogLog registers, but only those that a user has touched.
+ROUTE_REGISTER_BITS = 16
 # Quantiles are off by at most a thousandth of the rows.
 QUANTILE_ACCURACY = 1000
 # A frequent-items sketch that tracks m items miscounts by at most this many N/m.
@@ -29,15 +31,32 @@ def _rider_sketch() -> Column:
 
 
 def estimate_route_riders(trips: DataFrame) -> DataFrame:
-    """Each route's exact ``trip_count`` and the estimated number of different users."""
-    return (
+    """Each route's exact ``trip_count`` and the estimated number of different users.
+
+    The estimate is read off HyperLogLog registers alone, so neither repeated rows nor their order
+    can move it. A register is a row, so a quiet route costs no more than it has users.
+    """
+    size, rank_bits = 2**ROUTE_REGISTER_BITS, 62 - ROUTE_REGISTER_BITS
+    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    registers = (
         routed(trips)
-        .groupBy(*ROUTE)
+        .groupBy(*ROUTE, F.pmod(user, F.lit(size)))
         .agg(
             F.count("*").alias("trip_count"),
-            F.hll_sketch_estimate(_rider_sketch()).alias("user_estimate"),
+            F.min(F.shiftrightunsigned(user, 64 - rank_bits)).alias("least"),
+            (F.min(user) != F.max(user)).alias("is_shared"),
         )
     )
+    # A register's 2^-rank is summed as a whole number, which no order of adding can round.
+    scaled = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin("least")) - 1)
+    untouched = size - F.count("least")
+    harmonic = size**2 / (2 * math.log(2)) / (untouched + F.sum(scaled) / 2**rank_bits)
+    estimate = F.when(untouched > size / 100, -size * F.log(untouched / size)).otherwise(harmonic)
+    at_least = F.count("least") + F.count_if("is_shared")
+    return registers.groupBy(*ROUTE).agg(
+        F.sum("trip_count").alias("trip_count"),
+        F.greatest(F.round(estimate).cast("long"), at_least).alias("user_estimate"),
+    )
 
 
 def monthly_rider_summaries(trips: DataFrame) -> DataFrame:
