@@ -122,8 +122,8 @@ def journeys(trips: DataFrame, max_stop: timedelta = timedelta(minutes=15)) -> D
     )
 
 
-def count_document_routes(documents: DataFrame, period: Period) -> DataFrame:
-    """The period's route counts in each user's latest document, with that ``doc_id``.
+def latest_documents(documents: DataFrame) -> DataFrame:
+    """Each known user's latest document; a null time is the earliest, and the greater id wins ties.
 
     The document is chosen on its narrow columns, so outdated route lists are never unpacked.
     """
@@ -132,6 +132,10 @@ def count_document_routes(documents: DataFrame, period: Period) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max(F.struct("updated_at", "doc_id"))["doc_id"].alias("doc_id"))
     )
-    chosen = documents.join(latest.select("doc_id"), "doc_id", "left_semi")
-    rides = chosen.select("user_id", "doc_id", F.inline("routes"))
+    return documents.join(latest.select("doc_id"), "doc_id", "left_semi")
+
+
+def count_document_routes(documents: DataFrame, period: Period) -> DataFrame:
+    """The period's route counts in each user's latest document, with that ``doc_id``."""
+    rides = latest_documents(documents).select("user_id", "doc_id", F.inline("routes"))
     return count_routes(in_period(rides, period), "user_id", "doc_id")

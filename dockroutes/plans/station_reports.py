@@ -19,10 +19,13 @@ from dockroutes.periods import Period
 from dockroutes.results import JobResult, finished
 from dockroutes.schemas import END, LOADED_TRIPS, START
 from dockroutes.sources.request_files import StationRequest, read_station_request
+from dockroutes.sources.tables import read_table
 from dockroutes.sources.trip_files import read_trip_files
 from dockroutes.storage import files
 
 EMPTY_REQUEST = StationRequest("", Period(datetime.max, datetime.min))
+# For each kind of station request, its report and the end of a trip that the report lists.
+STATION_REPORTS = {"start": (reports.destinations, END), "end": (reports.origins, START)}
 
 
 def save_text_report(counts: DataFrame, key: str, output: str) -> DataFrame:
@@ -91,3 +94,25 @@ def run_arrivals_report(
     )
     counts = reports.arrivals(trips, request.period)
     return finished("arrivals report", save_text_report(counts, END, output), **metrics)
+
+
+def run_table_report(
+    spark: SparkSession,
+    trips: str,
+    kind: str,
+    station_id: str,
+    period: Period,
+    output: str,
+    length: int | None = None,
+) -> JobResult:
+    """Report on one start or end station from a saved route table, without the trip files.
+
+    In a table that is filed by month, only the months of the period are read.
+    """
+    files.require_output(output)
+    if kind not in STATION_REPORTS or not station_id:
+        raise ValueError(f"A request needs a station and a kind out of {list(STATION_REPORTS)}")
+    report, far_end = STATION_REPORTS[kind]
+    rides = read_table(spark, trips, "trips", for_period=period)
+    counts = report(rides, station_id, period, length)
+    return finished(f"{kind} station report", save_text_report(counts, far_end, output))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockroutes.functions.times import wall_clock
 from dockroutes.operators.counts import add_up, count_monthly_routes, count_routes
-from dockroutes.operators.filters import in_period
+from dockroutes.operators.filters import in_period, routed
 from dockroutes.operators.ranking import TOP_LENGTH
 from dockroutes.periods import Period
 from dockroutes.results import JobResult, finished
@@ -103,8 +103,8 @@ def merge_monthly_lists(
 
     The trips serve only to check that every start station has its list; if not, the job refuses.
     """
-    stations = _monthly_counts(read_table(spark, trips, "trips")).select("period", START).distinct()
-    top = TopListStore(spark, store, "start").overall_top(materialize(stations), length)
+    stations = _monthly_counts(read_table(spark, trips, "trips"))
+    top = TopListStore(spark, store, "start").overall_top(stations, length)
     return finished("list merge", _by_month(top))
 
 
@@ -121,7 +121,7 @@ def store_requested_lists(
     )
 
     def store_and_check(kind: str) -> DataFrame:
-        lists = TopListStore(spark, store, kind)
+        lists = TopListStore(spark, store, kind, "range")
         wanted = asked.where(F.col("job_name") == kind)
         lists.save(counts.join(wanted, F.col(lists.station) == F.col("station_id"), "left_semi"))
         return lists.missing(add_up(counts, "period", lists.station)).select(
@@ -130,3 +130,37 @@ def store_requested_lists(
 
     starts, ends = map(store_and_check, LIST_OWNER)
     return finished("requested lists", starts.unionByName(ends))
+
+
+def fill_and_merge_lists(
+    spark: SparkSession,
+    trips: str,
+    store: str,
+    period: Period,
+    output: str,
+    length: int = TOP_LENGTH,
+) -> JobResult:
+    """A period's most used routes from its stored start lists, after adding those that lack.
+
+    The stations that had no list go to ``<output>/missing`` and the result to ``<output>/top``.
+    Only those stations' routes are counted, so a rerun adds just what is still missing.
+    """
+    files.require_output(output)
+    lists = TopListStore(spark, files.require_output(store), "start", "range")
+    rides = routed(in_period(read_table(spark, trips, "trips", for_period=period), period))
+    needed, seen = materialize_measured(
+        rides.select(F.lit(period.label).alias("period"), START).distinct(), lists=F.count("*")
+    )
+    missing = files.save_table(lists.missing(needed, length).select(START), f"{output}/missing")
+    if added := missing.count():
+        lists.save(period_counts(rides.join(missing, START, "left_semi"), period), length)
+
+    tally = {"reused_lists": seen["lists"] - added, "added_lists": added}
+    top = (
+        lists.overall_top(needed, length)
+        .join(missing.withColumn("list_source", F.lit("added")), START, "left")
+        .select("route_rank", *ROUTE, "trip_count", "list_source")
+        .fillna("reused", "list_source")
+        .withColumns({name: F.lit(count).cast("long") for name, count in tally.items()})
+    )
+    return finished("list fill and merge", files.save_table(top, f"{output}/top"), **tally)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from dockroutes.functions.times import month_of
-from dockroutes.operators.counts import count_daily_routes
+from dockroutes.operators.counts import add_up, count_daily_routes
 from dockroutes.operators.sketches import monthly_rider_summaries
 from dockroutes.operators.stations import current_names, register_changes
 from dockroutes.results import JobResult, finished
 from dockroutes.schemas import DATE, LONG, ROUTE, START, STATIONS, TEXT, record
 from dockroutes.sources.tables import read_table
 from dockroutes.storage import files
-from dockroutes.storage.scratch import materialize_measured
+from dockroutes.storage.scratch import materialize, materialize_measured
 from dockroutes.storage.table import BucketedTable, MonthlyTable
 
 DAILY_ROUTE_COUNTS = record(
@@ -26,6 +26,7 @@ DAILY_ROUTE_COUNTS = record(
     trip_count=LONG,
     batch_count=LONG,
     last_batch=DATE,
+    last_count=LONG,
 )
 RIDER_SUMMARIES = record(
     start_station_id=TEXT, period_month=DATE, trip_count=LONG, riders=BinaryType()
@@ -37,26 +38,43 @@ def daily_count_table(spark: SparkSession, output: str) -> MonthlyTable:
     return MonthlyTable(spark, output, DAILY_ROUTE_COUNTS, "trip_date")
 
 
-def merge_batch(table: MonthlyTable, daily_counts: DataFrame, batch: date) -> bool:
-    """Add the daily route counts of one batch of trips, late ones included, to the table.
+def merge_batch(table: MonthlyTable, daily_counts: DataFrame, batch: date, trips: int) -> bool:
+    """Add the daily route counts of a batch of so many ``trips``, late ones included.
 
-    Only the months that the batch has trips in are rewritten. Returns False for a batch that has
-    been merged before, which is not counted again.
+    Only the months that the batch has trips in are rewritten. Returns False for a batch that was
+    merged before and is unchanged. If the latest batch has grown, its share of each row, kept as
+    ``last_count``, is replaced. Any other change to a merged batch is refused.
     """
+    change_id, applied = f"{batch}_{trips:020}", table.applied_changes()
+    if change_id in applied:
+        return False
+    if any(name.startswith(str(batch)) for name in applied) and change_id < applied[-1]:
+        raise ValueError(f"The trips saved in {batch:%Y-%m} have changed; count into a new folder")
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        redone = (F.col("last_batch") == batch).cast("long")
+        without_batch = {
+            "trip_count": F.col("trip_count") - redone * F.col("last_count"),
+            "batch_count": F.col("batch_count") - redone,
+            "last_count": (1 - redone) * F.col("last_count"),
+        }
+        latest = F.max(F.struct("last_batch", "last_count"))
         return (
-            stored.unionByName(new)
+            stored.withColumns(without_batch)
+            .unionByName(new)
             .groupBy("trip_date", *ROUTE)
             .agg(
-                F.sum("trip_count").alias("trip_count"),
-                F.sum("batch_count").alias("batch_count"),
-                F.max("last_batch").alias("last_batch"),
+                *(F.sum(name).alias(name) for name in ("trip_count", "batch_count")),
+                *(latest[name].alias(name) for name in ("last_batch", "last_count")),
             )
         )
 
-    lineage = {"batch_count": F.lit(1).cast("long"), "last_batch": F.lit(batch)}
-    return table.merge(daily_counts.withColumns(lineage), combine, batch.isoformat())
+    lineage = {
+        "batch_count": F.lit(1).cast("long"),
+        "last_batch": F.lit(batch),
+        "last_count": F.col("trip_count"),
+    }
+    return table.merge(daily_counts.withColumns(lineage), combine, change_id)
 
 
 def update_daily_counts(
@@ -64,23 +82,19 @@ def update_daily_counts(
 ) -> JobResult:
     """Merge, in order, each calendar month of ``saved_at`` that the daily counts still lack.
 
-    A month is merged once and for all. While trips are still being saved, give a day of the current
-    month as ``open_month``; that month and any later one are then left for another run. The trips
-    are read once, however many batches there are.
+    The latest month is merged anew whenever it has grown. With ``open_month``, the month of that
+    day and any later one are left for another run. The trips are read once for all batches.
     """
     table = daily_count_table(spark, files.require_output(output))
     rows = read_table(spark, trips, "trips", "saved_at")
-    batch = month_of(F.col("saved_at")).alias("batch")
-    counts, seen = materialize_measured(
-        count_daily_routes(rows, batch), batches=F.collect_set("batch")
-    )
+    counts = materialize(count_daily_routes(rows, month_of(F.col("saved_at")).alias("batch")))
     first_open = open_month.replace(day=1) if open_month else date.max
+    batches = add_up(counts, "batch").where(F.col("batch") < first_open)
     merged = [
-        merge_batch(table, counts.where(F.col("batch") == month).drop("batch"), month)
-        for month in sorted(seen["batches"])
-        if month < first_open
+        merge_batch(table, counts.where(F.col("batch") == month).drop("batch"), month, size)
+        for month, size in sorted(batches.collect())
     ]
-    return finished("daily counts", table.read(), merged_batches=sum(merged))
+    return finished("daily counts", table.read().drop("last_count"), merged_batches=sum(merged))
 
 
 def register_table(spark: SparkSession, output: str) -> BucketedTable:

@@ -38,7 +38,7 @@ def single_value(name: str, parameter: Value | list[Value] | DataFrame) -> Value
     return next(iter(parameter), None)
 
 
-def _buckets_for(spark: SparkSession, trips: str) -> int:
+def buckets_for(spark: SparkSession, trips: str) -> int:
     needed = math.ceil(files.size_in_bytes(spark, trips) / INPUT_BYTES_PER_BUCKET)
     return max(DEFAULT_BUCKETS, needed)
 
@@ -83,7 +83,7 @@ def run_user_report(
 def run_all_users_report(spark: SparkSession, trips: str, period: Period, output: str) -> JobResult:
     """Save every user's named route counts for lookup by user, replacing only this period's."""
     files.require_output(output)
-    table = user_report_table(spark, output, period, _buckets_for(spark, trips))
+    table = user_report_table(spark, output, period, buckets_for(spark, trips))
     table.overwrite(user_routes(read_table(spark, trips, "trips", "user_id"), period))
     return finished("all users report", table.read(), buckets=table.buckets)
 
@@ -91,7 +91,7 @@ def run_all_users_report(spark: SparkSession, trips: str, period: Period, output
 def store_trips_by_user(spark: SparkSession, trips: str, output: str) -> JobResult:
     """Save the trips of known users so that one user's can be fetched without reading the rest."""
     files.require_output(output)
-    table = user_trip_table(spark, output, _buckets_for(spark, trips))
+    table = user_trip_table(spark, output, buckets_for(spark, trips))
     table.overwrite(complete(read_table(spark, trips, "trips", "user_id"), "user_id"))
     return finished("trips by user", table.read(), buckets=table.buckets)
 

@@ -48,4 +48,10 @@ CURRENT_NAMES_SQL = f"""(
         PARTITION BY station_id ORDER BY start_time DESC NULLS LAST, station_name DESC
     ) = 1
 )"""
+LATEST_DOCUMENTS_SQL = """(
+    SELECT * FROM user_docs WHERE user_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST, doc_id DESC
+    ) = 1
+)"""
 RIDE_SECONDS_SQL = "floor((epoch_us(end_time) - epoch_us(start_time)) / 1000000)::BIGINT"

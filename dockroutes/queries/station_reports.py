@@ -5,26 +5,51 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockroutes.plans import all_sources
 from dockroutes.plans import station_reports as jobs
+from dockroutes.plans.ingest import load_trip_lines
+from dockroutes.queries.fleet import PAIR_DOCK_EVENTS_SQL
 from dockroutes.queries.ingest import INGEST_TRIPS_CSV_SQL, LOAD_REQUESTS_SQL
+from dockroutes.queries.standard import (
+    COLD_SEASON,
+    IN_SEASON_SQL,
+    LATEST_DOCUMENTS_SQL,
+    MOST_USED_SQL,
+    ROUTE_SQL,
+)
 from dockroutes.results import JobResult
+from dockroutes.schemas import LONG, TEXT, record
 from dockroutes.sources.lines import RESTORED_LINE_END, restore_files
-from dockroutes.sources.tables import load_table
+from dockroutes.sources.request_files import read_station_request
+from dockroutes.sources.tables import load_table, table_path
+from dockroutes.storage import files
 from dockroutes.storage.scratch import scratch_folder, scratch_scope
 
+TABLE_REPORTS = record(
+    job_name=TEXT,
+    station_id=TEXT,
+    far_station_id=TEXT,
+    trip_count=LONG,
+    station_rank=LONG,
+    report_line=TEXT,
+)
 FIRST_REQUESTS_SQL = f"""(
     SELECT * FROM ({LOAD_REQUESTS_SQL}) WHERE load_status = 'ok'
     QUALIFY row_number() OVER (PARTITION BY job_name ORDER BY line_id) = 1
 )"""
 
 
+def _request_files(spark: SparkSession, data_dir: str, job_name: str) -> str:
+    requests = load_table(spark, data_dir, "request_lines").where(F.col("job_name") == job_name)
+    return restore_files(requests.orderBy("line_id"))
+
+
 def _run_on_archive(
     spark: SparkSession, data_dir: str, job_name: str, job: Callable[..., JobResult]
 ) -> DataFrame:
-    requests = load_table(spark, data_dir, "request_lines").where(F.col("job_name") == job_name)
     output = scratch_folder(spark)
     with scratch_scope(spark):
-        request_files = restore_files(requests.orderBy("line_id"))
+        request_files = _request_files(spark, data_dir, job_name)
         trip_files = restore_files(load_table(spark, data_dir, "trip_lines"))
         return job(spark, trip_files, request_files, output, line_end=RESTORED_LINE_END).rows
 
@@ -74,3 +99,67 @@ JOIN {FIRST_REQUESTS_SQL} ON job_name = 'start'
     AND start_time > time_start AND start_time < time_end
 GROUP BY end_station_id
 """
+
+
+def station_reports_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first start request and the first end request, answered from the loaded route table."""
+    output, answers = scratch_folder(spark), files.no_rows(spark, TABLE_REPORTS)
+    loaded = load_trip_lines(load_table(spark, data_dir, "trip_lines"), output)
+    table = f"{output}/lines/outcome=loaded"
+    for kind in jobs.STATION_REPORTS:
+        with scratch_scope(spark):
+            request_files = _request_files(spark, data_dir, kind)
+            request, _ = read_station_request(spark, request_files, RESTORED_LINE_END)
+        if request and loaded.metrics["loaded_lines"]:
+            station, period = request.station_id, request.period
+            report = jobs.run_table_report(spark, table, kind, station, period, f"{output}/{kind}")
+            answers = answers.union(report.rows.select(F.lit(kind), F.lit(station), "*"))
+    return answers
+
+
+STATION_REPORTS_FROM_TABLE_SQL = f"""
+SELECT job_name, station_id,
+    if(job_name = 'start', end_station_id, start_station_id) AS far_station_id,
+    count(*) AS trip_count,
+    row_number() OVER (PARTITION BY job_name ORDER BY count(*) DESC, far_station_id)
+        AS station_rank,
+    far_station_id || ': ' || count(*) AS report_line
+FROM ({INGEST_TRIPS_CSV_SQL})
+JOIN {FIRST_REQUESTS_SQL} ON start_time BETWEEN time_start AND time_end
+    AND station_id = CASE job_name WHEN 'start' THEN start_station_id
+        WHEN 'end' THEN end_station_id END
+GROUP BY job_name, station_id, far_station_id
+"""
+
+
+def all_sources_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cold season's routes over trips, trip files, user documents and dock events."""
+    tables = {name: table_path(data_dir, name) for name in ("trips", "user_docs", "dock_events")}
+    output = scratch_folder(spark)
+    with scratch_scope(spark):
+        trip_files = restore_files(load_table(spark, data_dir, "trip_lines"))
+        return all_sources.run_all_sources_report(
+            spark, COLD_SEASON, output, trip_files=trip_files, line_end=RESTORED_LINE_END, **tables
+        ).rows
+
+
+ALL_SOURCES_ROUTE_REPORT_SQL = f"""
+WITH rides AS (
+    SELECT 'table' AS source, start_time, {ROUTE_SQL} FROM trips
+    UNION ALL SELECT 'file', start_time, {ROUTE_SQL} FROM ({INGEST_TRIPS_CSV_SQL})
+    UNION ALL SELECT 'document', entry.start_time, entry.start_station_id, entry.end_station_id
+        FROM (SELECT unnest(routes) AS entry FROM {LATEST_DOCUMENTS_SQL})
+    UNION ALL SELECT 'dock', start_time, {ROUTE_SQL} FROM ({PAIR_DOCK_EVENTS_SQL})
+), counts AS (
+    SELECT {ROUTE_SQL},
+        count(*) FILTER (source = 'table') AS table_count,
+        count(*) FILTER (source = 'file') AS file_count,
+        count(*) FILTER (source = 'document') AS document_count,
+        count(*) FILTER (source = 'dock') AS dock_count,
+        count(*) AS trip_count
+    FROM rides
+    WHERE {IN_SEASON_SQL} AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, row_number() OVER ({MOST_USED_SQL}) AS route_rank FROM counts
+"""

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockroutes.plans import top_lists, upkeep
+from dockroutes.plans import top_lists, upkeep, user_documents
 from dockroutes.queries.standard import (
     COLD_SEASON,
     CURRENT_NAMES_SQL,
     LAST_REFRESH,
+    LATEST_DOCUMENTS_SQL,
     MONTHLY_ROUTE_COUNTS_SQL,
     MOST_USED_SQL,
     ROUTE_SQL,
@@ -51,7 +52,7 @@ FROM {MONTHLY_ROUTE_COUNTS_SQL} QUALIFY route_rank <= 10
 
 def save_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each start station's top ten of the whole cold season, as read back from the store."""
-    store = TopListStore(spark, scratch_folder(spark), "start")
+    store = TopListStore(spark, scratch_folder(spark), "start", "range")
     store.save(top_lists.period_counts(load_table(spark, data_dir, "trips"), COLD_SEASON))
     return store.read(COLD_SEASON.label).select(*RANKED_ROUTES.names)
 
@@ -181,3 +182,52 @@ SELECT station_id, coalesce(n.station_name, s.station_name) AS station_name,
     END AS change_kind
 FROM stations s FULL JOIN {CURRENT_NAMES_SQL} n USING (station_id)
 """
+
+
+def fill_and_merge_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cold season's top ten from a store that at first holds only the requested lists."""
+    trips, requests = (table_path(data_dir, name) for name in ("trips", "requests"))
+    store, output = scratch_folder(spark), scratch_folder(spark)
+    top_lists.store_requested_lists(spark, trips, requests, COLD_SEASON, store)
+    return top_lists.fill_and_merge_lists(spark, trips, store, COLD_SEASON, output).rows
+
+
+FILL_AND_MERGE_TOP_ROUTES_SQL = f"""
+WITH counts AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM requests WHERE job_name = 'start' AND station_id = start_station_id
+            AND time_start = '{COLD_SEASON.start}' AND time_end = '{COLD_SEASON.end}'
+    ) AS was_stored
+    FROM {SEASON_ROUTE_COUNTS_SQL}
+)
+SELECT row_number() OVER ({MOST_USED_SQL}) AS route_rank, {ROUTE_SQL}, trip_count,
+    if(was_stored, 'reused', 'added') AS list_source,
+    (SELECT count(DISTINCT start_station_id) FROM counts WHERE was_stored) AS reused_lists,
+    (SELECT count(DISTINCT start_station_id) FROM counts WHERE NOT was_stored) AS added_lists
+FROM counts QUALIFY route_rank <= 10
+"""
+
+
+def user_docs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the users' documents after all saved trips have been added to them."""
+    documents, trips = (table_path(data_dir, name) for name in ("user_docs", "trips"))
+    return user_documents.update_user_documents(spark, documents, trips, scratch_folder(spark)).rows
+
+
+USER_DOCS_UPSERT_SQL = f"""
+WITH documents AS {LATEST_DOCUMENTS_SQL}, entries AS (
+    SELECT user_id, place, entry.start_time, entry.start_station_id, entry.end_station_id
+    FROM (
+        SELECT user_id, unnest(routes) AS entry, unnest(range(len(routes))) AS place FROM documents
+    )
+    UNION ALL BY NAME
+    SELECT DISTINCT user_id, trip_id, saved_at, start_time, {ROUTE_SQL}
+    FROM trips WHERE user_id IS NOT NULL
+)
+SELECT user_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY place NULLS LAST, saved_at, trip_id)
+        AS entry_no,
+    start_time, {ROUTE_SQL},
+    greatest(documents.updated_at, max(saved_at) OVER (PARTITION BY user_id)) AS updated_at
+FROM entries LEFT JOIN documents USING (user_id)
+"""

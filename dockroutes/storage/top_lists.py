@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockroutes.operators.ranking import TOP_LENGTH, top_per_group
 from dockroutes.schemas import END, LONG, ROUTE, START, TEXT, record
+from dockroutes.storage import files
 from dockroutes.storage.table import StoredTable
 
 LIST_ENTRIES = record(
@@ -18,11 +19,12 @@ LIST_ENTRIES = record(
     list_length=LONG,
 )
 LIST_OWNER = {"start": START, "end": END}
-STATIONS_NAMED_IN_ERROR = 50
+PERIOD_KINDS = ("month", "range")
+EXAMPLES_IN_ERROR = 50
 
 
 class IncompleteStoreError(RuntimeError):
-    """Some lists are not stored. The message names the first; ``missing`` holds them all."""
+    """Some lists are not stored. ``missing`` holds them all, as does the folder named."""
 
     def __init__(self, message: str, missing: DataFrame) -> None:
         super().__init__(message)
@@ -32,18 +34,22 @@ class IncompleteStoreError(RuntimeError):
 class TopListStore:
     """The lists of start stations (``kind="start"``) or of end stations (``kind="end"``).
 
-    A period is any text that names the time counted, such as a month or a ``Period.label``. Each
+    A period is text that names the time counted: a month's first day or, with ``periods="range"``,
+    a ``Period.label``. The two kinds overlap in time, so they lie apart in the folder. Each
     period is one partition, sorted by station, and each entry records the length its list was cut
     to, which tells a full list from one that holds all of a station's routes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, kind: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, kind: str, periods: str = "month") -> None:
         if kind not in LIST_OWNER:
             raise ValueError(f"A list kind is one of {list(LIST_OWNER)}, not {kind!r}")
+        if periods not in PERIOD_KINDS:
+            raise ValueError(f"A period kind is one of {list(PERIOD_KINDS)}, not {periods!r}")
         self.station = LIST_OWNER[kind]
         self._list = ["period", self.station]
+        own_folder = f"{folder}/{kind}" if periods == "month" else f"{folder}/{kind}-{periods}"
         self._table = StoredTable(
-            spark, f"{folder}/{kind}", LIST_ENTRIES, F.col("period"), [self.station, "route_rank"]
+            spark, own_folder, LIST_ENTRIES, F.col("period"), [self.station, "route_rank"]
         )
 
     def read(self, period: str | None = None) -> DataFrame:
@@ -70,9 +76,11 @@ class TopListStore:
         exact once every station has its list. Until then this raises
         :class:`IncompleteStoreError`. ``station_count`` is the number of lists merged.
         """
+        needed, periods = self._table.partitions_of(needed.select(*self._list).distinct())
         self._require(needed, length)
-        entries = self.read().join(needed, "period", "left_semi")
-        lists = self._list_heads().groupBy("period").agg(F.count("*").alias("station_count"))
+        entries = self._table.read(periods)
+        is_head = F.col("route_rank") == 1
+        lists = entries.groupBy("period").agg(F.count_if(is_head).alias("station_count"))
         top = top_per_group(entries.select("period", *ROUTE, "trip_count"), ["period"], length)
         return top.join(lists, "period")
 
@@ -109,10 +117,13 @@ class TopListStore:
         return self.read().where(F.col("route_rank") == 1)
 
     def _require(self, needed: DataFrame, length: int) -> None:
-        missing = self.missing(needed, length).select(*self._list).distinct()
-        first = missing.orderBy(*self._list).take(STATIONS_NAMED_IN_ERROR)
-        if first:
-            names = ", ".join(f"{station!r} in {period}" for period, station in first)
+        missing = self.missing(needed, length)
+        if examples := missing.orderBy(*self._list).take(EXAMPLES_IN_ERROR):
+            folder = f"{self._table.folder}/missing"
+            missing = files.save_documents(missing.orderBy(*self._list), folder)
+            names = ", ".join(f"{station!r} in {period}" for period, station in examples)
             raise IncompleteStoreError(
-                f"{missing.count()} list(s) of length {length} are not stored: {names}", missing
+                f"{missing.count()} list(s) of length {length} are not stored, such as {names}. "
+                f"All of them are listed in {folder}",
+                missing,
             )

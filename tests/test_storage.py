@@ -4,10 +4,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockroutes.graph.network import iterate
 from dockroutes.schemas import DATE, LONG, TEXT, record
 from dockroutes.storage import files, scratch
-from dockroutes.storage.table import BucketedTable, MonthlyTable, StoredTable
+from dockroutes.storage.table import BucketedTable, MonthlyTable, StoredTable, UnfinishedTableError
 from dockroutes.storage.top_lists import IncompleteStoreError, TopListStore
 from tests.support import Stopped, assert_same_rows, data_files, frame, stop_once
 
@@ -65,6 +67,24 @@ def test_a_partition_torn_while_publishing_is_restored(spark, tmp_path, table, m
     assert_same_rows(table.read(), [(JANUARY, "a", 1), (JANUARY, "b", 10), (FEBRUARY, "a", 2)])
 
 
+def test_a_half_replaced_table_is_refused_until_it_is_replaced(spark, table, monkeypatch):
+    rows = frame(spark, COUNTS, [(JANUARY, "z", 9)])
+    stop_once(monkeypatch, files, "write_table")
+    with pytest.raises(Stopped):
+        table.overwrite(rows)
+    with pytest.raises(UnfinishedTableError):
+        table.read()
+    table.overwrite(rows)
+    assert_same_rows(table.read(), rows)
+
+
+def test_iterating_keeps_one_state_however_many_steps_it_takes(spark):
+    with scratch.scratch_scope(spark):
+        last = iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 id"), F.col("id") < 30)
+        scope = Path(urlparse(last.inputFiles()[0]).path).parents[1]
+        assert len(list(scope.iterdir())) == 1
+
+
 def test_a_lookup_opens_one_bucket_of_the_number_that_was_recorded(spark, tmp_path):
     rows = [(JANUARY, f"s{number}", number) for number in range(40)]
     BucketedTable(spark, str(tmp_path), COUNTS, "station", 5).overwrite(frame(spark, COUNTS, rows))
@@ -139,6 +159,7 @@ def test_the_overall_top_is_refused_until_every_list_is_stored_and_long_enough(s
     with pytest.raises(IncompleteStoreError, match="'b' in p") as refusal:
         store.overall_top(counts, 2)
     assert_same_rows(refusal.value.missing, [("p", "b")])
+    assert_same_rows(spark.read.json(str(refusal.value).split()[-1]), [("p", "b")])
 
     store.save(counts.where("start_station_id = 'b'"), length=2)
     assert_same_rows(

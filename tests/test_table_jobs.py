@@ -179,6 +179,7 @@ def test_daily_counts_resume_with_the_next_batch(spark, trips, output):
 
     assert [merged(open_month=date(2024, 3, 15)), merged(), merged()] == [2, 1, 0]
     late = upkeep.daily_count_table(spark, output).read().where("end_station_id = '3'")
+    late = late.drop("last_count")
     assert_same_rows(
         late.where("start_station_id = '1'").drop(*ROUTE),
         [(date(2024, 1, 1), 3, 1, date(2024, 3, 1)), (date(2024, 2, 10), 1, 1, date(2024, 2, 1))],
