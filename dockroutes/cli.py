@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from dockroutes.periods import Period
 from dockroutes.plans import (
+    all_sources,
     ingest,
     period_reports,
     returns,
@@ -22,6 +23,7 @@ from dockroutes.plans import (
     station_reports,
     top_lists,
     upkeep,
+    user_documents,
     user_reports,
 )
 from dockroutes.queries.catalog import QUERIES
@@ -30,6 +32,7 @@ from dockroutes.session import build_session
 from dockroutes.sources.lines import stream_lines
 from dockroutes.sources.tables import read_table, stream_table
 from dockroutes.storage import files
+from dockroutes.storage.table import UnfinishedTableError
 from dockroutes.storage.top_lists import LIST_OWNER, IncompleteStoreError
 from dockroutes.streaming import docks, trips
 from dockroutes.streaming.job import StreamClosedError
@@ -64,6 +67,10 @@ def run_stream(
     job_class, table = STREAMS[stream]
     if (job_class is trips.StandingRequests) != bool(requests):
         raise ValueError("A requests table is needed for standing-requests, and only for that")
+    if files_per_batch and issubclass(job_class, docks.TimelyEventsJob) and job_class.settles:
+        raise ValueError(
+            f"{stream} takes no --files-per-batch: one file would settle the hours of the others"
+        )
     tables = [read_table(spark, requests, "requests")] if requests else []
     job = job_class(spark, output, *tables)
     if table == "trip_lines":
@@ -72,7 +79,7 @@ def run_stream(
         source = stream_table(spark, inbox, table, files_per_batch)
     if every:
         job.start(source, every).awaitTermination()
-    else:
+    elif not (close and job.is_closed()):
         job.catch_up(source)
     if close:
         job.close()
@@ -92,12 +99,16 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "start-report": station_reports.run_start_station_report,
     "end-report": station_reports.run_end_station_report,
     "arrivals-report": station_reports.run_arrivals_report,
+    "table-report": station_reports.run_table_report,
+    "all-sources-report": all_sources.run_all_sources_report,
     "top-routes": period_reports.run_top_routes_report,
     "period-reports": period_reports.run_period_reports,
     "charts": period_reports.export_charts,
     "user-report": user_reports.run_user_report,
     "all-users-report": user_reports.run_all_users_report,
     "user-documents": user_reports.run_user_document_report,
+    "update-documents": user_documents.update_user_documents,
+    "fetch-document": user_documents.fetch_user_document,
     "trips-by-user": user_reports.store_trips_by_user,
     "user-trips": user_reports.fetch_user_trips,
     "load-trips": ingest.load_trip_files,
@@ -110,6 +121,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "refresh-lists": top_lists.refresh_monthly_lists,
     "merge-lists": top_lists.merge_monthly_lists,
     "requested-lists": top_lists.store_requested_lists,
+    "fill-and-merge": top_lists.fill_and_merge_lists,
     "daily-counts": upkeep.update_daily_counts,
     "update-register": upkeep.update_register,
     "rider-summaries": upkeep.store_rider_summaries,
@@ -139,8 +151,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "saved_since": {**TIME, "help": "take in the trips saved at or after this time"},
     "open_month": {"type": date.fromisoformat, "help": "a day of the month still in progress"},
     "user_id": {"help": "the user to report on"},
+    "station_id": {"help": "the station to report on"},
     "length": {"type": int, "help": "length of a list"},
-    "kind": {"choices": list(LIST_OWNER), "help": "the end of a route that the lists belong to"},
+    "kind": {"choices": list(LIST_OWNER), "help": "the end of a route to list or report by"},
     "strict": {"action": "store_true", "help": "fail on a damaged line"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "work a backlog off in batches of this many files"},
@@ -156,6 +169,7 @@ REFUSALS = (
     FileNotFoundError,
     IncompleteStoreError,
     StreamClosedError,
+    UnfinishedTableError,
     AnalysisException,
 )
 

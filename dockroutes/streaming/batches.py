@@ -3,30 +3,44 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockroutes.schemas import LONG, TEXT, extended
 from dockroutes.storage import files
 
+BATCHES_PER_COMPACTION = 32
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only Parquet table with one partition per batch."""
+    """An append-only Parquet table, partitioned by any column ``filed_by`` and by batch."""
 
     spark: SparkSession
     folder: str
     schema: StructType
+    filed_by: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add a batch's rows, in place of any from an earlier attempt at the same batch."""
-        files.write_table(rows.select(*self.schema.names), f"{self.folder}/batch={batch_id}")
+        rows = rows.select(*self.schema.names)
+        if self.filed_by is None:
+            files.write_table(rows, f"{self.folder}/batch={batch_id}")
+        else:
+            filed = rows.hint("rebalance", self.filed_by).withColumn("batch", F.lit(str(batch_id)))
+            files.write_table(filed, self.folder, [self.filed_by, "batch"], keep_others=True)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return files.read_if_present(self.spark, self.folder, self.schema)
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before the given one."""
+        rows = files.read_if_present(self.spark, self.folder, extended(self.schema, batch=TEXT))
+        if before_batch is not None:
+            rows = rows.where(F.col("batch").try_cast("long") < before_batch)
+        return rows.drop("batch")
 
 
 @dataclass(frozen=True)
@@ -78,9 +92,57 @@ class CarryOver:
         files.write_table(rows.select(*self.schema.names).hint("rebalance"), target)
         files.write_marker(self.spark, f"{target}/_BATCH", batch_id)
 
+    def latest_batch(self, before_batch: float = math.inf) -> int:
+        """The batch whose rows :meth:`read` gives, or -1."""
+        slot = self._latest_slot(before_batch)
+        return files.read_marker(self.spark, f"{self.folder}/{slot}/_BATCH") if slot else -1
+
     def _latest_slot(self, before_batch: float) -> str | None:
         written = {
             files.read_marker(self.spark, f"{self.folder}/{slot}/_BATCH"): slot for slot in "ab"
         }
         earlier = [batch for batch in written if batch is not None and batch < before_batch]
         return written[max(earlier)] if earlier else None
+
+
+class ChangingTable:
+    """A table with one row per key, to which a batch writes only the rows that it changes.
+
+    A change replaces the row of its key or, if the table is ``additive``, is added to it. Readers
+    apply the recent ``changes`` to the ``base``. Every so many batches the two are compacted into a
+    new base, and the folders of those changes are used again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        additive: bool = False,
+    ) -> None:
+        self.schema, self.keys, self.additive = schema, keys, additive
+        self._base = CarryOver(spark, f"{folder}/base", schema)
+        self._changes = BatchLog(spark, f"{folder}/changes", extended(schema, changed_in=LONG))
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes. Every batch must call this, even if it has none."""
+        slot = batch_id % BATCHES_PER_COMPACTION
+        self._changes.append(changes.withColumn("changed_in", F.lit(batch_id).cast("long")), slot)
+        if slot == BATCHES_PER_COMPACTION - 1:
+            self._base.write(self._resolved(batch_id, batch_id + 1), batch_id)
+
+    def read(self, before_batch: float = math.inf) -> DataFrame:
+        """The table as it stands, or as it stood before the batch now being written."""
+        return self._resolved(before_batch, before_batch)
+
+    def _resolved(self, base_before: float, changes_before: float) -> DataFrame:
+        since, batch = self._base.latest_batch(base_before), F.col("changed_in")
+        recent = self._changes.read().where((batch > since) & (batch < changes_before))
+        base = self._base.read(base_before).withColumn("changed_in", F.lit(since))
+        values = (
+            (F.sum(name) if self.additive else F.max_by(name, batch)).alias(name)
+            for name in self.schema.names
+            if name not in self.keys
+        )
+        return base.unionByName(recent).groupBy(*self.keys).agg(*values).select(*self.schema.names)

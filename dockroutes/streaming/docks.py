@@ -1,13 +1,13 @@
 """Streams of dock events, which arrive repeated and out of order.
 
 Events come in the order of ``received_at``, give or take ``DELIVERY_JITTER``. That is the store's
-own clock, so it drives the watermark; a dock whose clock runs ahead cannot push others' events out.
+own clock, so it moves the horizon; a dock whose clock runs ahead cannot push others' events out.
 An event received more than a job's ``lateness`` after it happened goes to the job's ``late`` table.
 Every event still to come is therefore no older than the *horizon*: the latest receipt, less the
 jitter and the lateness. Whatever lies before the horizon is final.
 
-A delivery that breaks this order cannot change what is final. Its events go to ``late`` as well,
-until the watermark has passed them; after that they are taken for copies and ignored.
+A delivery that breaks this order cannot change what is final. Its events go to ``late`` as well.
+Copies are told by the ids stored in ``seen``, so every event is used or set aside exactly once.
 """
 
 from __future__ import annotations
@@ -19,17 +19,29 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockroutes.functions.times import EPOCH, epoch_seconds, wall_clock
+from dockroutes.functions.times import EPOCH, epoch_seconds, month_of, wall_clock
 from dockroutes.operators import dock_events as docks
-from dockroutes.schemas import DOCK_EVENTS, LONG, PAIRED_TRIPS, TEXT, TIME, record
+from dockroutes.operators.filters import with_start_month
+from dockroutes.schemas import (
+    DATE,
+    DOCK_EVENTS,
+    LONG,
+    PAIRED_TRIPS,
+    START_MONTH,
+    TEXT,
+    TIME,
+    extended,
+    record,
+)
 from dockroutes.storage.scratch import materialize, materialize_measured
-from dockroutes.storage.table import DEFAULT_BUCKETS, BucketedTable, MonthlyTable
-from dockroutes.streaming.batches import BatchLog, CarryOver, Horizon
+from dockroutes.storage.table import MonthlyTable
+from dockroutes.streaming.batches import BatchLog, CarryOver, ChangingTable, Horizon
 from dockroutes.streaming.job import BatchwiseJob
 
 DELIVERY_JITTER = timedelta(hours=1)
 CLOSING_BATCH = "closing"
 
+SEEN_EVENTS = record(event_id=LONG, received_second=LONG, received_month=DATE)
 WAITING_EVENTS = record(
     event_id=LONG, board_id=TEXT, user_id=TEXT, event_time=TIME, kind=TEXT, station_id=TEXT
 )
@@ -43,24 +55,6 @@ SESSIONS = record(
 )
 
 
-def _first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, in the first batch that delivers it; for a stream in update mode.
-
-    ``dropDuplicates`` would send all copies of an event to one task. An aggregation merges them
-    before the shuffle, and the batch times tell a new event from one that came again.
-    """
-    # A watermark needs an instant; counting seconds makes one without the session's zone.
-    receipt = F.timestamp_seconds(epoch_seconds(F.col("received_at")))
-    return (
-        events.withColumns({"receipt": receipt, "batch_time": F.current_timestamp()})
-        .withWatermark("receipt", f"{DELIVERY_JITTER.total_seconds():.0f} seconds")
-        .groupBy("receipt", *DOCK_EVENTS.names)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*DOCK_EVENTS.names)
-    )
-
-
 class BoardStatus(BatchwiseJob):
     """Keep each board's last known station and state.
 
@@ -70,15 +64,15 @@ class BoardStatus(BatchwiseJob):
 
     keeps_state = True
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.table = BucketedTable(spark, f"{output}/boards", BOARD_STATES, "board_id", buckets)
+        self.table = ChangingTable(spark, f"{output}/boards", BOARD_STATES, ["board_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return docks.board_states(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, ["board_id"])
+        self.table.write(batch, batch_id)
 
     def rows(self) -> DataFrame:
         return self.table.read()
@@ -87,14 +81,16 @@ class BoardStatus(BatchwiseJob):
 class TimelyEventsJob(BatchwiseJob):
     """A job that takes each pick-up and return once and sets the late ones aside."""
 
-    keeps_state = True
     # The id that an event must have to be of use to the job.
     owner = "board_id"
+    # Whether results before the horizon are final. If so, a delivery must be taken in as a whole.
+    settles = True
 
     def __init__(self, spark: SparkSession, output: str, lateness: timedelta) -> None:
         super().__init__(spark, output)
         self.lateness = lateness
         self.late = BatchLog(spark, f"{output}/late", DOCK_EVENTS)
+        self.seen = BatchLog(spark, f"{output}/seen", SEEN_EVENTS, "received_month")
         self.horizon = Horizon(spark, f"{output}/_HORIZON")
 
     @abstractmethod
@@ -102,33 +98,45 @@ class TimelyEventsJob(BatchwiseJob):
         """Take in a batch's timely events, knowing that no later one precedes the horizon."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries(stream.where(docks.is_ride_event(self.owner)))
+        return stream.where(docks.is_ride_event(self.owner))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        happened, final_before = F.col("event_time"), wall_clock(self.horizon.before(batch_id))
-        is_late = (F.col("received_at") > happened + self.lateness) | (happened < final_before)
-        events, seen = materialize_measured(
-            batch,
-            self.spark,
-            latest_receipt=epoch_seconds(F.max("received_at")),
-            late=F.count_if(is_late),
-        )
-        if seen["late"]:
+        received, happened = F.col("received_at"), F.col("event_time")
+        first, last = batch.agg(*(epoch_seconds(edge(received)) for edge in (F.min, F.max))).first()
+        if first is None:
+            return
+        is_late = received > happened + self.lateness
+        if self.settles:
+            is_late |= happened < wall_clock(self.horizon.before(batch_id))
+        new = batch.distinct().join(self._seen_in(first, last, batch_id), "event_id", "left_anti")
+        events, tally = materialize_measured(new, self.spark, late=F.count_if(is_late))
+
+        receipt = {"received_second": epoch_seconds(received), "received_month": month_of(received)}
+        self.seen.append(events.withColumns(receipt), batch_id)
+        if tally["late"]:
             self.late.append(events.where(is_late), batch_id)
-        if seen["latest_receipt"] is not None:
-            latest_receipt = EPOCH + timedelta(seconds=seen["latest_receipt"])
-            earliest_to_come = latest_receipt - DELIVERY_JITTER - self.lateness
-            horizon = self.horizon.advance(earliest_to_come, batch_id)
-            self.take(events.where(~is_late).drop("received_at"), horizon, batch_id)
+        earliest_to_come = EPOCH + timedelta(seconds=last) - DELIVERY_JITTER - self.lateness
+        horizon = self.horizon.advance(earliest_to_come, batch_id)
+        self.take(events.where(~is_late).drop("received_at"), horizon, batch_id)
+
+    def _seen_in(self, first: int, last: int, before_batch: int) -> DataFrame:
+        """The stored ids received in a span of seconds. A copy has its original's receipt."""
+        months = (month_of(wall_clock(EPOCH + timedelta(seconds=edge))) for edge in (first, last))
+        in_months = self.seen.read(before_batch).where(F.col("received_month").between(*months))
+        return in_months.where(F.col("received_second").between(first, last))
 
     def metrics(self) -> dict[str, Any]:
         return {"late_events": self.late.read().count()}
 
 
 class HourlyStationFlow(TimelyEventsJob):
-    """Keep the pick-ups and returns per station and hour, the current hour included."""
+    """Keep the pick-ups and returns per station and hour, the current hour included.
+
+    Counts can be added to at any time, so the order of deliveries does not matter.
+    """
 
     owner = "station_id"
+    settles = False
 
     def __init__(
         self, spark: SparkSession, output: str, lateness: timedelta = timedelta(hours=3)
@@ -154,22 +162,22 @@ class LivePairing(TimelyEventsJob):
         self, spark: SparkSession, output: str, lateness: timedelta = timedelta(hours=24)
     ) -> None:
         super().__init__(spark, output, lateness)
-        self.routes = BatchLog(spark, f"{output}/routes", PAIRED_TRIPS)
+        filed = extended(PAIRED_TRIPS, start_month=DATE)
+        self.routes = BatchLog(spark, f"{output}/routes", filed, START_MONTH)
         self.waiting = CarryOver(spark, f"{output}/waiting", WAITING_EVENTS)
 
     def take(self, events: DataFrame, horizon: datetime, batch_id: int) -> None:
         known = self.waiting.read(batch_id).unionByName(events)
         is_final = F.col("event_time") < wall_clock(horizon)
-        self.routes.append(docks.pair_events(known.where(is_final)), batch_id)
+        self.routes.append(with_start_month(docks.pair_events(known.where(is_final))), batch_id)
         still_out = docks.last_events(known.where(is_final)).where(F.col("kind") == docks.PICKUP)
         self.waiting.write(known.where(~is_final).unionByName(still_out), batch_id)
 
-    def close(self) -> None:
-        super().close()
-        self.routes.append(docks.pair_events(self.waiting.read()), CLOSING_BATCH)
+    def settle(self) -> None:
+        self.routes.append(with_start_month(docks.pair_events(self.waiting.read())), CLOSING_BATCH)
 
     def rows(self) -> DataFrame:
-        return self.routes.read()
+        return self.routes.read().drop(START_MONTH)
 
 
 class OverdueAlerts(TimelyEventsJob):
@@ -196,8 +204,7 @@ class OverdueAlerts(TimelyEventsJob):
         self.alerts.append(docks.overdue_pickups(known, self.allowed).where(is_decided), batch_id)
         self.waiting.write(known.where(~is_decided), batch_id)
 
-    def close(self) -> None:
-        super().close()
+    def settle(self) -> None:
         self.alerts.append(docks.overdue_pickups(self.waiting.read(), self.allowed), CLOSING_BATCH)
 
     def rows(self) -> DataFrame:

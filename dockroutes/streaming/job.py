@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 import threading
 from abc import ABC, abstractmethod
+from collections import Counter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,9 @@ from dockroutes.sources.replay import Replay
 from dockroutes.storage import files
 from dockroutes.storage.scratch import scratch_scope
 
-logger = logging.getLogger(__name__)
-
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_PARTITIONS_SETTING = "spark.dockroutes.statePartitions"
+KEEP_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 
 # Streams that start side by side must not restore each other's settings.
 _starting = threading.Lock()
@@ -40,6 +39,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = files.require_output(output)
+        self.observed: Counter[str] = Counter()
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -50,16 +50,26 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def metrics(self) -> dict[str, Any]:
-        """Figures over everything that the job has taken in so far."""
-        return {}
+        """The job's figures: by default, the sums of what this instance's runs have observed."""
+        return dict(self.observed)
+
+    def settle(self) -> None:
+        """Write whatever the job still holds back. Doing so twice must do no harm."""
+
+    def is_closed(self) -> bool:
+        """Whether the end of the input has been declared, even if settling was interrupted."""
+        names = ("_CLOSING", "_CLOSED")
+        return any(files.exists(self.spark, f"{self.output}/{name}") for name in names)
 
     def close(self) -> None:
-        """Declare that no more input will come. Jobs that hold rows back settle them now."""
+        """Declare that no more input will come, and settle. After a stop, call this again."""
+        files.write_marker(self.spark, f"{self.output}/_CLOSING", True)
+        self.settle()
         files.write_marker(self.spark, f"{self.output}/_CLOSED", True)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or only until the present input is done."""
-        if files.exists(self.spark, f"{self.output}/_CLOSED"):
+        if self.is_closed():
             raise StreamClosedError(f"The stream in {self.output} has been closed")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
@@ -69,11 +79,12 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in all input that has arrived since the last run, then stop."""
-        query = self.start(stream)
-        query.awaitTermination()
-        states = [state for progress in query.recentProgress for state in progress.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            logger.warning("%s ignored %d rows delivered out of order", self.output, dropped)
+        with overridden(self.spark, KEEP_ALL_PROGRESS):
+            query = self.start(stream)
+            query.awaitTermination()
+        for progress in query.recentProgress:
+            for figures in progress.observedMetrics.values():
+                self.observed.update(figures.asDict())
 
     def result(self) -> JobResult:
         """The main table and the metrics as they stand."""
@@ -87,15 +98,18 @@ class StreamJob(ABC):
         return self.result()
 
     def _state_settings(self) -> dict[str, str]:
-        """Keep the state in one partition per core, unless a setting names another number.
+        """Keep the state in one partition per local core, unless a setting names another number.
 
         Every state partition writes files in every batch, and Spark never merges them, so a number
-        of shuffle partitions chosen for large batch jobs would swamp the stream.
+        of shuffle partitions chosen for large batch jobs would swamp the stream. The number is
+        fixed for good at the first start, when a cluster may have few of its cores, so there the
+        default is the number of shuffle partitions.
         """
-        shuffles = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
-        per_core = min(shuffles, self.spark.sparkContext.defaultParallelism)
+        context, default = self.spark.sparkContext, int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        if context.master.split("[")[0] == "local":
+            default = min(default, context.defaultParallelism)
         return {
-            SHUFFLE_PARTITIONS: self.spark.conf.get(STATE_PARTITIONS_SETTING, str(per_core)),
+            SHUFFLE_PARTITIONS: self.spark.conf.get(STATE_PARTITIONS_SETTING, str(default)),
             # No job emits rows when only the watermark moves; old state goes with the next input.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }

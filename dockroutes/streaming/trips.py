@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dockroutes.functions.times import epoch_seconds, wall_clock
 from dockroutes.operators.counts import add_up, count_daily_routes, count_routes
-from dockroutes.operators.filters import routed
+from dockroutes.operators.filters import routed, with_start_month
 from dockroutes.operators.ranking import TOP_LENGTH, top_per_group
 from dockroutes.operators.requests import answer_station_requests
 from dockroutes.schemas import (
@@ -22,17 +22,18 @@ from dockroutes.schemas import (
     RANKED_ROUTES,
     ROUTE,
     START,
+    START_MONTH,
     TEXT,
     TIME,
     TRIPS,
     extended,
     record,
 )
-from dockroutes.sources.trip_files import trips_from_lines
+from dockroutes.sources.trip_files import parse_trip_lines
 from dockroutes.storage import files
-from dockroutes.storage.scratch import materialize_measured
-from dockroutes.storage.table import DEFAULT_BUCKETS, BucketedTable, MonthlyTable
-from dockroutes.streaming.batches import BatchLog
+from dockroutes.storage.scratch import materialize, materialize_measured
+from dockroutes.storage.table import MonthlyTable
+from dockroutes.streaming.batches import BatchLog, ChangingTable
 from dockroutes.streaming.job import BatchwiseJob, StreamJob
 
 UNIQUE_TRIPS = record(
@@ -56,15 +57,20 @@ TRENDING_ROUTES = record(
 class TripCapture(StreamJob):
     """Append the trips in a stream of CSV lines to a route table, exactly once.
 
-    Bad lines are skipped. The job keeps no state, so no trip is ever too late.
+    The table is partitioned by ``start_month``. Bad lines are skipped and counted, also in each
+    batch's progress report. The job keeps no state, so no trip is ever too late.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        trips = trips_from_lines(stream)
-        return trips.writeStream.format("parquet").option("path", f"{self.output}/routes")
+        reason = F.col("reject_reason")
+        lines = parse_trip_lines(stream).observe("lines", F.count(reason).alias("rejected_lines"))
+        trips = with_start_month(lines.where(reason.isNull()).select(*LOADED_TRIPS.names))
+        writer = trips.writeStream.format("parquet").partitionBy(START_MONTH)
+        return writer.option("path", f"{self.output}/routes")
 
     def rows(self) -> DataFrame:
-        return files.read_if_present(self.spark, f"{self.output}/routes", LOADED_TRIPS)
+        filed = extended(LOADED_TRIPS, start_month=DATE)
+        return files.read_if_present(self.spark, f"{self.output}/routes", filed).drop(START_MONTH)
 
 
 class UniqueTrips(BatchwiseJob):
@@ -98,9 +104,9 @@ class RouteTotals(BatchwiseJob):
 
     keeps_state = True
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.table = BucketedTable(spark, f"{output}/totals", ROUTE_TOTALS, START, buckets)
+        self.table = ChangingTable(spark, f"{output}/totals", ROUTE_TOTALS, ROUTE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -114,7 +120,7 @@ class RouteTotals(BatchwiseJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, ROUTE)
+        self.table.write(batch, batch_id)
 
     def rows(self) -> DataFrame:
         return self.table.read()
@@ -129,27 +135,20 @@ class LiveTopRoutes(BatchwiseJob):
 
     keeps_state = True
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        length: int = TOP_LENGTH,
-        buckets: int = DEFAULT_BUCKETS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, length: int = TOP_LENGTH) -> None:
         super().__init__(spark, output)
         self.length = length
-        self.table = BucketedTable(spark, f"{output}/lists", RANKED_ROUTES, START, buckets)
+        self.table = ChangingTable(spark, f"{output}/lists", RANKED_ROUTES, [START, "route_rank"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_routes(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def rerank(listed: DataFrame, changed: DataFrame) -> DataFrame:
-            contenders = listed.drop("route_rank").unionByName(changed)
-            current = contenders.groupBy(*ROUTE).agg(F.max("trip_count").alias("trip_count"))
-            return top_per_group(current, [START], self.length)
-
-        self.table.merge(batch, rerank)
+        changed, listed = materialize(batch, self.spark), self.table.read(batch_id)
+        touched = listed.join(changed.select(START).distinct(), START, "left_semi")
+        contenders = touched.drop("route_rank").unionByName(changed)
+        current = contenders.groupBy(*ROUTE).agg(F.max("trip_count").alias("trip_count"))
+        self.table.write(materialize(top_per_group(current, [START], self.length)), batch_id)
 
     def rows(self) -> DataFrame:
         return self.table.read()
@@ -161,20 +160,18 @@ class StandingRequests(BatchwiseJob):
     Each batch is answered by itself and added to the stored answers once, under its batch id.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, requests: DataFrame, buckets: int = DEFAULT_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, requests: DataFrame) -> None:
         super().__init__(spark, output)
         self.requests = requests
-        self.table = BucketedTable(
-            spark, f"{output}/answers", STANDING_ANSWERS, "request_id", buckets
+        self.table = ChangingTable(
+            spark, f"{output}/answers", STANDING_ANSWERS, ["request_id", END], additive=True
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         answers = answer_station_requests(batch, self.requests, ["start"]).select(
             "request_id", F.col("far_station_id").alias(END), "trip_count"
         )
-        self.table.add(answers, ["request_id", END], f"batch-{batch_id}")
+        self.table.write(answers, batch_id)
 
     def rows(self) -> DataFrame:
         return self.table.read()

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from dockroutes import cli
+from dockroutes.streaming.trips import LiveTopRoutes
 from tests.support import assert_same_rows, trip, write_table
 
 PERIOD = ["--period", "2024-01-01", "2024-01-31 23:59:59"]
@@ -28,7 +29,7 @@ def test_a_stream_takes_in_its_inbox(spark, tmp_path, trips):
     folders = ["--inbox", str(tmp_path / "in"), "--output", str(tmp_path)]
     cli.main(["stream", "top-routes", *folders, "--files-per-batch", "1"])
     assert (tmp_path / "checkpoint/commits/1").exists()
-    stored = spark.read.parquet(str(tmp_path / "lists/rows")).drop("part")
+    stored = LiveTopRoutes(spark, str(tmp_path)).rows()
     assert_same_rows(stored, [("a", "b", 2, 1), ("b", "a", 1, 1)])
 
 

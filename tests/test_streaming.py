@@ -1,19 +1,32 @@
 """Streams under hand-made batch boundaries, stops and restarts."""
 
-from itertools import count
+import re
+from itertools import count, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dockroutes.cli import STREAMS, run_stream
+from dockroutes.periods import Period
+from dockroutes.plans.period_reports import run_top_routes_report
 from dockroutes.queries.catalog import sql_for
 from dockroutes.session import overridden
 from dockroutes.sources.lines import stream_lines
 from dockroutes.sources.replay import replay_table
 from dockroutes.sources.tables import load_table, stream_table
-from dockroutes.streaming import docks, trips
+from dockroutes.storage import files
+from dockroutes.streaming import batches, docks, trips
 from dockroutes.streaming.job import SHUFFLE_PARTITIONS, STATE_PARTITIONS_SETTING
 from tests.awkward_data import AwkwardData
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, trip, write_table
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_files,
+    trip,
+    write_table,
+)
 
 
 class Feed:
@@ -39,12 +52,15 @@ def event(event_id, kind, hour, received=None, board="b1"):
 def test_capture_skips_bad_lines_and_resumes_with_new_files_only(spark, tmp_path):
     inbox, line = tmp_path / "inbox", "60,3/10/2024 2:30:00,,3,Quay,,,{}\n"
     inbox.mkdir()
+    rejected = 0
     # The second line of the first file is deliberately cut off.
     for name, text in [("a", line.format(1) + '"60","3/1\n'), ("b", line.format(2) * 2), ("c", "")]:
         (inbox / f"{name}.csv").write_text(text)
         job = trips.TripCapture(spark, str(tmp_path / "out"))
         job.catch_up(stream_lines(spark, str(inbox)))
+        rejected += job.observed["rejected_lines"]
     assert_same_rows(job.rows().select("end_station_id"), [("1",), ("2",), ("2",)])
+    assert rejected == 1
 
 
 def test_a_copy_of_a_trip_is_recognised_however_much_later_it_comes(spark, tmp_path):
@@ -69,13 +85,13 @@ def test_state_has_its_own_number_of_partitions(spark, tmp_path):
     assert len(list((tmp_path / "out/checkpoint/state/0").glob("[0-9]*"))) == 2
 
 
-def test_the_ids_of_old_events_are_forgotten(spark, tmp_path):
+def test_a_copy_of_an_event_is_recognised_from_its_own_months_ids(spark, tmp_path):
     feed = Feed(spark, tmp_path, "dock_events", docks.HourlyStationFlow)
-    feed.deliver(*(event(hour, "pickup", hour) for hour in range(0, 100, 2)))
-    write_table(feed.inbox / "next", "dock_events", [event(100, "pickup", 100)])
-    query = feed.job().start(feed.stream)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    feed.deliver(event(1, "pickup", 1), event(2, "pickup", 1000))
+    for path in data_files(tmp_path / "out/seen/received_month=2024-02-01"):
+        path.write_bytes(b"deliberately not Parquet")
+    job = feed.deliver(event(1, "pickup", 1), event(3, "return", 1))
+    assert_same_rows(job.rows(), [("3", at(hours=1), 1, 1), ("3", at(hours=1000), 1, 0)])
 
 
 def test_pairing_waits_for_stragglers_and_keeps_open_pickups(spark, tmp_path):
@@ -114,16 +130,103 @@ def test_an_alert_is_raised_only_once_no_timely_return_can_come(spark, tmp_path)
     assert_same_rows(job.rows().select("event_id"), [(2,), (5,)])
 
 
-def test_a_delivery_out_of_order_is_reported(spark, tmp_path, caplog):
-    feed = Feed(spark, tmp_path, "dock_events", docks.HourlyStationFlow)
+def test_events_delivered_behind_the_horizon_are_all_set_aside(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "dock_events", docks.UserSessions)
     feed.deliver(event(1, "pickup", 50))
-    job = feed.deliver(event(2, "pickup", 49.5), event(3, "pickup", 10))
-    assert_same_rows(job.rows(), [("3", at(hours=49), 1, 0), ("3", at(hours=50), 1, 0)])
-    assert_same_rows(job.late.read(), [event(3, "pickup", 10)])
+    feed.deliver(event(2, "pickup", 49.5), event(3, "pickup", 10))
+    job = feed.deliver(event(4, "pickup", 11), event(3, "pickup", 10))
+    assert_same_rows(job.rows(), [("u1", at(hours=49.5), at(hours=50), 2, 2)])
+    assert_same_rows(job.late.read(), [event(3, "pickup", 10), event(4, "pickup", 11)])
+
+
+def test_an_inbox_split_by_board_loses_nothing_or_the_batch_size_is_refused(spark, tmp_path):
+    inbox = str(tmp_path / "in")
+    for n in range(4):
+        rows = [event(n, "pickup", 1, board=f"b{n}"), event(9 + n, "return", 90, board=f"b{n}")]
+        write_table(f"{inbox}/{n}", "dock_events", rows)
+    result = run_stream(spark, "hourly-flow", inbox, str(tmp_path / "out"), files_per_batch=1)
+    assert_same_rows(result.rows, [("3", at(hours=1), 4, 0), ("3", at(hours=90), 0, 4)])
+    for stream in ("pairing", "overdue-alerts", "user-sessions"):
+        with pytest.raises(ValueError, match="files-per-batch"):
+            run_stream(spark, stream, inbox, str(tmp_path / stream), files_per_batch=1)
+
+
+def test_a_batch_writes_only_the_rows_it_changes(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "trips", trips.RouteTotals)
+    feed.deliver(*(trip(n, f"s{n}", "x") for n in range(200)))
+    job = feed.deliver(trip(200, "s7", "x"))
+    assert spark.read.parquet(*map(str, data_files(tmp_path / "out/totals"))).count() == 201
+    assert_same_rows(job.rows().groupBy("trip_count").count(), [(1, 199), (2, 1)])
+
+
+def test_period_reports_open_only_their_months_of_streamed_routes(spark, tmp_path):
+    (tmp_path / "capture").mkdir()
+    lines = "".join(f"60,{month}/9/2024 8:00:00,,3,,,,3\n" for month in (1, 2, 3))
+    (tmp_path / "capture/a.csv").write_text(lines)
+    kinds = enumerate(product((1, 940, 1700), ("pickup", "return")))
+    write_table(tmp_path / "pairing", "dock_events", [event(n, k, h) for n, (h, k) in kinds])
+    for stream in ("capture", "pairing"):
+        output = tmp_path / f"{stream}-out"
+        run_stream(spark, stream, str(tmp_path / stream), str(output), close=True)
+        routes = output / "routes"
+        for path in data_files(routes) - data_files(routes / "start_month=2024-02-01"):
+            path.write_bytes(b"deliberately not Parquet")
+        period = Period(at(days=35), at(days=50))
+        report = run_top_routes_report(spark, str(routes), period, str(output))
+        assert_same_rows(report.rows, [(1, "3", "3", 1)])
+
+
+RIDES = [[trip(1, "a", "b"), trip(2, "a", "b")], [trip(2, "a", "b"), trip(3, "a", "c")]]
+EVENTS = [
+    [event(1, "pickup", 1), event(2, "return", 5), event(3, "pickup", 50)],
+    [event(3, "pickup", 50), event(4, "return", 51), event(5, "pickup", 52)],
+]
+
 
-    job = feed.deliver(event(4, "pickup", 11))
-    assert_same_rows(job.rows(), [("3", at(hours=49), 1, 0), ("3", at(hours=50), 1, 0)])
-    assert "ignored 1 rows delivered out of order" in caplog.text
+@pytest.mark.parametrize(
+    ("stream", "deliveries", "column", "wanted"),
+    [
+        ("unique-trips", RIDES, "trip_id", [1, 2, 3]),
+        ("top-routes", RIDES, "trip_count", [3, 1]),
+        ("pairing", EVENTS, "return_event_id", [2, 4]),
+        ("overdue-alerts", EVENTS, "event_id", [1, 5]),
+        *(
+            pytest.param(*case, marks=pytest.mark.thorough)
+            for case in [
+                ("route-totals", RIDES, "trip_count", [3, 1]),
+                ("trending-routes", RIDES, "trip_count", [3, 1] * 7),
+                ("board-status", EVENTS, "last_event_id", [5]),
+                ("hourly-flow", EVENTS, "pickup_count", [1, 0, 1, 0, 1]),
+                ("user-sessions", EVENTS, "event_count", [1] * 5),
+            ]
+        ),
+    ],
+)
+def test_a_stop_at_every_marker_loses_nothing(
+    spark, tmp_path, monkeypatch, stream, deliveries, column, wanted
+):
+    write_marker, stopped_at = files.write_marker, set()
+
+    def stop_at_each_new_marker(session, path, content):
+        place = number, re.sub("[0-9a-f]{32}", "", path)
+        if place not in stopped_at and not path.endswith(".dockroutes"):
+            stopped_at.add(place)
+            raise Stopped(path)
+        write_marker(session, path, content)
+
+    monkeypatch.setattr(files, "write_marker", stop_at_each_new_marker)
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    for number, rows in enumerate(deliveries):
+        write_table(tmp_path / f"in/{number}", STREAMS[stream][1], rows)
+        result = None
+        while result is None:
+            try:
+                result = run_stream(spark, stream, *folders, close=rows is deliveries[-1])
+            except (Stopped, StreamingQueryException) as stop:
+                assert isinstance(stop, Stopped) or "Stopped" in str(stop)
+    assert stopped_at
+    assert_same_rows(result.rows.select(column), [(value,) for value in wanted])
 
 
 def test_a_straggler_joins_two_sessions(spark, tmp_path):
