@@ -8,7 +8,7 @@ part per trigger, and Spark deals these parts out.
    the inside of every copied passage without sorting it.
 2. Where different documents still share a trigger, the bytes are fetched. The suffix arrays of
    dictionary and parse give the corpus order, in which equal strings are neighbours.
-3. A trigger with too many different contexts for one task is counted out string by string.
+3. A trigger with too many different contexts for one task is dealt out string by string.
 """
 
 from __future__ import annotations
@@ -134,19 +134,38 @@ def _repeats_in_order(phrases: pa.Table, parsing: Parsing) -> pa.Table:
     return stretches.filter(farthest >= 0)
 
 
-def _repeats_by_string(phrases: DataFrame, parsing: Parsing) -> DataFrame:
-    """What :func:`_repeats_in_order` finds, by an aggregate and a join that Spark can split."""
-    distance = F.col("distance")
-    string = F.col("context").substr(parsing.reach + 1 - distance, F.lit(parsing.length))
-    strings = phrases.withColumn("distance", F.explode(F.sequence("near", "far"))).select(
-        *ROW_KEY, "trigger", "distance", string.alias("string")
-    )
-    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("earliest"))
-    return (
-        strings.join(as_lookup(earliest), "string")
-        .where(F.col("doc_id") > F.col("earliest"))
-        .select(*ROW_KEY, "trigger", distance.alias("far"), distance.alias("near"))
-    )
+def _single_strings(batches: Iterator[pa.RecordBatch], parsing: Parsing) -> Iterator[Records]:
+    """Each string of these phrase occurrences as an occurrence of its own, keyed by its bytes."""
+    for batch in filter(len, batches):
+        data, bounds = arrays.text_bytes(batch["context"])
+        far, near = (batch[name].to_numpy().astype(int) for name in ("far", "near"))
+        row, distance = arrays.owners(far - near + 1), arrays.ranges(near, far - near + 1)
+        starts, lengths = bounds[row] + parsing.reach - distance, np.full(len(row), parsing.length)
+        yield {
+            "key": arrays.hash_spans(data, starts, lengths).view(np.int64),
+            "context": arrays.hash_spans(data, starts + 1, lengths - 1),
+            **{name: batch[name].to_numpy()[row] for name in (*ROW_KEY, "trigger")},
+            "far": distance.astype(np.int8),
+            "near": distance.astype(np.int8),
+            "state": np.full(len(row), FIRST_SEEN, np.int8),
+        }
+
+
+def _settle_strings(strings: Records) -> tuple[Records, Records]:
+    """Like :func:`_settle`, but the repeats of one phrase occurrence go on as one record."""
+    decided, pending = _settle(strings)
+    repeated = take(decided, decided["state"] == REPEATED)
+    repeated = take(repeated, np.lexsort([repeated[name] for name in ("trigger", *ROW_KEY)]))
+    begins = arrays.changes(*(repeated[name] for name in ("trigger", *ROW_KEY)))
+    repeated["far"] = arrays.over_runs(np.maximum, repeated["far"], begins)
+    repeated["near"] = arrays.over_runs(np.minimum, repeated["near"], begins)
+    return take(repeated, begins), pending
+
+
+def _repeats_by_string(phrases: DataFrame, count: int, parsing: Parsing) -> DataFrame:
+    """What :func:`_repeats_in_order` finds, with a trigger's strings spread over all buckets."""
+    strings, layout = partial(_single_strings, parsing=parsing), PHRASE | {"key": np.int64}
+    return sieve(phrases, strings, _settle_strings, layout, count * (parsing.reach + 1))
 
 
 def _partial_repeats(texts: DataFrame, contested: DataFrame, parsing: Parsing) -> DataFrame:
@@ -159,20 +178,26 @@ def _partial_repeats(texts: DataFrame, contested: DataFrame, parsing: Parsing) -
     trigger_text = F.substring("context", parsing.reach + 1, parsing.trigger_bytes)
     phrases, seen = materialize_measured(cut, phrases=F.count("*"))
     phrases = phrases.withColumn("key", F.xxhash64(trigger_text))
-    sizes = phrases.groupBy("key").count()
-    crowded = materialize(sizes.where(F.col("count") > MAX_SORTED_PER_TRIGGER).select("key"))
+    crowded, in_crowds = materialize_measured(
+        phrases.groupBy("key").count().where(F.col("count") > MAX_SORTED_PER_TRIGGER),
+        phrases=F.sum("count"),
+    )
 
     def in_order(bucket: pa.Table) -> pa.Table:
         return _repeats_in_order(bucket, parsing)
 
     buckets = bucket_count(texts.sparkSession, seen["phrases"], PHRASES_PER_SORT)
-    return (
+    by_order = (
         phrases.join(crowded, "key", "left_anti")
         .withColumn("key", F.pmod("key", F.lit(buckets)))
         .groupBy("key")
         .applyInArrow(in_order, "doc_id long, text_hash int, trigger int, far long, near long")
-        .unionByName(_repeats_by_string(phrases.join(crowded, "key", "left_semi"), parsing))
     )
+    if not in_crowds["phrases"]:
+        return by_order
+    crowds = phrases.join(crowded, "key", "left_semi")
+    by_string = _repeats_by_string(crowds, in_crowds["phrases"], parsing)
+    return by_order.unionByName(by_string.select(*by_order.columns))
 
 
 def _merged(starts: Column, ends: Column) -> Column:
