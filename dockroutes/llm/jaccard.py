@@ -178,13 +178,13 @@ def _tiled(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     band, partner = F.col("band"), F.col("partner")
     own = block(band, F.pmod("set_id", F.element_at("layout", band)))
     partners = F.concat(blocks_of(band - 1), blocks_of(band), blocks_of(band + 1))
+    # As separate columns, Spark would take the join's partitioning by anchor to be good enough.
+    tile = F.struct("anchor", F.least(own, partner), F.greatest(own, partner))
     return (
         placed.join(materialize(layouts), "anchor")
         .withColumn("partner", F.explode(partners))
         .select(
-            "anchor",
-            F.least(own, partner).alias("left_block"),
-            F.greatest(own, partner).alias("right_block"),
+            tile.alias("tile"),
             (own <= partner).alias("on_left"),
             F.filter("anchors", lambda anchor: anchor < F.col("anchor")).alias("earlier_anchors"),
             *candidates.columns,
@@ -201,8 +201,7 @@ def _per_tile(
     def compared(tile: pa.Table) -> pa.Table:
         return compare(tile, threshold)
 
-    by_tile = _tiled(candidates, threshold).groupBy("anchor", "left_block", "right_block")
-    return by_tile.applyInArrow(compared, schema)
+    return _tiled(candidates, threshold).groupBy("tile").applyInArrow(compared, schema)
 
 
 def _groups(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:

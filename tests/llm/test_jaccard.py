@@ -10,7 +10,8 @@ import pytest
 from dockroutes.llm import arrays, jaccard, queries, sieve, tiles
 from dockroutes.llm.components import least_reachable
 from dockroutes.schemas import LONG, record
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, sample_rows
+from dockroutes.session import overridden
+from tests.llm.support import ODD_TEXTS, documents, edited, plan_of, prose, sample_rows
 from tests.support import assert_same_rows, data_dir, frame
 
 
@@ -86,10 +87,17 @@ def test_a_shared_passage_puts_no_documents_into_a_tile(spark):
     originals = [f"{passage} {prose(draw, 60)}" for _ in range(50)]
     texts = [*originals, *(f"{text} end" for text in originals)]
     _, _, candidates = jaccard._sets_of(documents(spark, enumerate(texts)), 5, Fraction(4, 5))
-    per_anchor = jaccard._tiled(candidates, Fraction(4, 5)).select("anchor", "set_id").distinct()
+    tiled = jaccard._tiled(candidates, Fraction(4, 5))
+    per_anchor = tiled.select("tile.anchor", "set_id").distinct()
     assert {row["count"] for row in per_anchor.groupBy("anchor").count().collect()} == {2}
 
 
+def test_the_tiles_of_one_anchor_are_dealt_out_separately(spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs, _ = jaccard.similar_pairs(documents(spark, [(1, "a b"), (2, "a b c")]), 1, 0.5)
+        assert "hashpartitioning(tile" in plan_of(pairs)
+
+
 def test_signatures_never_understate_an_overlap_and_rule_out_strangers():
     pool = np.random.default_rng(4).integers(-(2**63), 2**63, 1000)
     sets = [np.sort(pool[start : start + 300]) for start in (0, 10, 100, 600)]
