@@ -32,12 +32,7 @@ from dockroutes.llm.components import least_reachable
 from dockroutes.llm.corpus import ROW_KEY, columns_of, join_findings, keyed_texts, row_key
 from dockroutes.llm.sieve import Records, concat, sieve, split_lone, take
 from dockroutes.operators.skew import as_lookup
-from dockroutes.storage.scratch import (
-    materialize,
-    materialize_measured,
-    materialize_outcome,
-    release,
-)
+from dockroutes.storage.scratch import materialize, materialize_measured, materialize_outcome
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -113,17 +108,19 @@ def _sets_of(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFram
         .groupBy("set_id", "n_shingles")
         .agg(F.min(F.struct(*ROW_KEY)).alias("first"), F.count("*").alias("copies"))
     )
-    postings = partial(_postings, width=width)
-    shared = sieve(texts.where(has_id), postings, _settle, POSTING, seen["shingles"] or 0)
-    candidates = materialize(
-        shared.groupBy("set_id")
-        .agg(F.sort_array(F.collect_set("key")).alias("shingles"))
-        .join(sets, "set_id")
-        .where(F.size("shingles") >= _least_overlap(threshold))
-        .select("set_id", "first.doc_id", "copies", "n_shingles", "shingles")
-    )
-    release(shared)
-    return members, sets, candidates
+
+    def candidates() -> DataFrame:
+        postings = partial(_postings, width=width)
+        return (
+            sieve(texts.where(has_id), postings, _settle, POSTING, seen["shingles"] or 0)
+            .groupBy("set_id")
+            .agg(F.sort_array(F.collect_set("key")).alias("shingles"))
+            .join(sets, "set_id")
+            .where(F.size("shingles") >= _least_overlap(threshold))
+            .select("set_id", "first.doc_id", "copies", "n_shingles", "shingles")
+        )
+
+    return members, sets, materialize_outcome(docs.sparkSession, candidates)
 
 
 def _anchors(candidates: DataFrame, threshold: Fraction) -> DataFrame:

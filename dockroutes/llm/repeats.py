@@ -165,7 +165,7 @@ def _settle_strings(strings: Records) -> tuple[Records, Records]:
 def _repeats_by_string(phrases: DataFrame, count: int, parsing: Parsing) -> DataFrame:
     """What :func:`_repeats_in_order` finds, with a trigger's strings spread over all buckets."""
     strings, layout = partial(_single_strings, parsing=parsing), PHRASE | {"key": np.int64}
-    return sieve(phrases, strings, _settle_strings, layout, count * (parsing.reach + 1))
+    return sieve(phrases, strings, _settle_strings, layout, count * (parsing.reach + 1), passes=1)
 
 
 def _partial_repeats(texts: DataFrame, contested: DataFrame, parsing: Parsing) -> DataFrame:

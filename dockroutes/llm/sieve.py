@@ -12,6 +12,7 @@ key never piles up anywhere. What is still pending when a bucket ends is dropped
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from dockroutes.storage.scratch import materialize
 Records = dict[str, np.ndarray]
 
 RECORDS_AT_ONCE = 1 << 20
+PASSES = 2
 # What a task sends depends on the order of its rows. Should a repeated task send something else,
 # these settings make Spark repeat all its readers instead of mixing the two attempts.
 CHECKED_RETRIES = {
@@ -88,16 +90,20 @@ def sieve(
     settle: Callable[[Records], tuple[Records, Records]],
     layout: dict[str, type],
     expected: int,
+    passes: int = PASSES,
 ) -> DataFrame:
-    """A stored table of the records that ``settle`` decides, out of about ``expected`` in all.
+    """The stored records that ``settle`` decides, out of about ``expected`` in all.
 
     ``layout`` gives each field's NumPy type. The field ``key`` must start out as a 64-bit hash.
-    Its high half picks the bucket, so the layout may keep only the low half.
+    Its high half picks the bucket, so the layout may keep only the low half. The rows are read
+    once per pass, for a share of the keys, and only one pass's shuffle is on disk at a time.
     """
-    buckets = bucket_count(rows.sparkSession, expected, RECORDS_AT_ONCE)
+    buckets = bucket_count(rows.sparkSession, expected // passes, RECORDS_AT_ONCE)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _gathered(records_of(batches), RECORDS_AT_ONCE):
+    def deal(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = records_of(batches)
+        own = (take(part, np.flatnonzero(part["key"] % passes == share)) for part in parts)
+        for records in _gathered(own, RECORDS_AT_ONCE):
             decided, pending = settle(records)
             home = (pending["key"] >> 32 & 0xFFFFFFFF) % buckets
             evenly = np.linspace(0, buckets, len(decided["key"]), endpoint=False, dtype=np.int64)
@@ -114,6 +120,10 @@ def sieve(
 
     packed = ", ".join(["bucket long", "decided boolean", *(f"{name} binary" for name in layout)])
     fields = pa.schema((name, pa.from_numpy_dtype(kind)) for name, kind in layout.items())
-    dealt = rows.mapInArrow(deal, packed).groupBy("bucket")
-    with overridden(rows.sparkSession, CHECKED_RETRIES):
+
+    def one_pass(share: int) -> DataFrame:
+        dealt = rows.mapInArrow(partial(deal, share), packed).groupBy("bucket")
         return materialize(dealt.applyInArrow(meet, from_arrow_schema(fields)))
+
+    with overridden(rows.sparkSession, CHECKED_RETRIES):
+        return reduce(DataFrame.unionByName, map(one_pass, range(passes)))
