@@ -23,12 +23,7 @@ from dockroutes.llm.corpus import or_empty
 from dockroutes.llm.quotes import parse_message
 from dockroutes.operators.ordered import OrderedGroups
 from dockroutes.operators.skew import as_lookup
-from dockroutes.storage.scratch import (
-    materialize,
-    materialize_measured,
-    materialize_outcome,
-    release,
-)
+from dockroutes.storage.scratch import materialize, materialize_measured, materialize_outcome
 
 MIN_QUOTED_WORDS = 2
 MESSAGES_PER_PART = 256
@@ -112,23 +107,25 @@ def _depth_first(tree: DataFrame) -> DataFrame:
     """Each node's ``position`` in depth-first order and its ``depth``, both from 0.
 
     Every step of the tour adds the counts of the step that it points back to, and takes over that
-    step's pointer. The reach doubles each time, and no two steps ever point to the same one.
+    step's pointer. The reach doubles each time, and no two steps ever point to the same one. A
+    step that has reached the start rests, so one long thread does not keep the short ones busy.
     """
-    steps, open_steps = materialize(_tour(tree)), True
-    while open_steps:
-        far = F.struct("before", "entered", "depth").alias("far")
-        behind = steps.select("thread", F.col("step").alias("before"), far)
-        doubled = steps.join(behind, ["thread", "before"], "left").select(
+    is_open, enters = F.col("before").isNotNull(), F.col("step") > 0
+    far = F.struct("before", "entered", "depth").alias("far")
+    moving, open_nodes = materialize(_tour(tree)), True
+    resting = moving.where(~is_open)
+    while open_nodes:
+        moving = moving.where(is_open)
+        behind = resting.unionByName(moving).select("thread", F.col("step").alias("before"), far)
+        doubled = moving.join(behind, ["thread", "before"]).select(
             "thread",
             "step",
             "far.before",
-            *((F.col(n) + F.zeroifnull(f"far.{n}")).alias(n) for n in ("entered", "depth")),
+            *((F.col(name) + F.col(f"far.{name}")).alias(name) for name in ("entered", "depth")),
         )
-        is_open = (F.col("step") > 0) & F.col("before").isNotNull()
-        doubled, seen = materialize_measured(doubled, open=F.count_if(is_open))
-        release(steps)
-        steps, open_steps = doubled, seen["open"]
-    return steps.where(F.col("step") > 0).select(
+        moving, seen = materialize_measured(doubled, open=F.count_if(enters & is_open))
+        resting, open_nodes = resting.unionByName(moving.where(~is_open)), seen["open"]
+    return resting.where(enters).select(
         "thread",
         F.col("step").alias("node"),
         (F.col("entered") - 1).alias("position"),
