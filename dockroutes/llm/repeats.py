@@ -26,7 +26,7 @@ from dockroutes.llm.corpus import ROW_KEY, bucket_count, columns_of, join_findin
 from dockroutes.llm.prefix_free import Parsing
 from dockroutes.llm.sieve import Records, concat, sieve, split_lone, take
 from dockroutes.operators.skew import as_lookup
-from dockroutes.storage.scratch import materialize, materialize_measured, materialize_outcome
+from dockroutes.storage.scratch import materialize_measured, materialize_outcome
 
 REPEAT_BYTES = 50
 PHRASES_PER_SORT = 1 << 15
