@@ -31,6 +31,23 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes of the characters that are white space.
 SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# The code points of the letters and numbers that came after Unicode 16. The ``regex`` package knows
+# them, but the ``tokenizers`` library splits them as it does punctuation.
+NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
+
+def _word_pattern() -> regex.Pattern:
+    """``WORD_PATTERN`` with the letters and numbers of Unicode 16, the common ones tried first."""
+    newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
+    letter, number = rf"[a-zA-Z[\p{{L}}--[{newer}]]]", rf"[0-9[\p{{N}}--[{newer}]]]"
+    return regex.compile(WORD_PATTERN.replace(r"\p{L}", letter).replace(r"\p{N}", number), regex.V1)
 
 
 def _require_plain_byte_bpe(file: dict) -> None:
@@ -70,7 +87,7 @@ class Codec:
         automaton = Automaton(*tables)
         self._labels = pa.array([*labels, b""], pa.binary())
         self._added = added
-        self._words = regex.compile(WORD_PATTERN).findall
+        self._words = _word_pattern().findall
         longest_first = sorted(added, key=len, reverse=True)
         self._split_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
         self._encode_word = lru_cache(REMEMBERED_WORDS)(

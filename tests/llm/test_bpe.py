@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -63,6 +64,15 @@ def test_every_token_of_the_vocabulary_encodes_as_the_library_does(library, code
     assert codec.encode(pa.array(texts)).to_pylist() == wanted
 
 
+def test_every_letter_and_number_of_unicode_encodes_as_the_library_does(library, codec):
+    # An apostrophe starts a word after a letter or number, and joins any other character.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    texts = ["'s".join([*characters[at : at + 500], ""]) for at in range(0, len(characters), 500)]
+    wanted = library.encode_batch(texts, add_special_tokens=False)
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids, own in zip(texts, found, wanted) if ids != own.ids] == []
+
+
 def test_odd_and_very_long_rows_survive_the_round_trip(spark, library):
     texts = [*ODD_TEXTS, "a" * 100_000, " " * 5000, prose(random.Random(1), 100_000)]
     rows = [*enumerate(texts), (4, "x"), (None, "no id")]
