@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,7 +24,7 @@ from dockroutes.llm.automaton import Automaton, compile_merges
 from dockroutes.llm.corpus import keyed_texts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
 REMEMBERED_WORDS = 1 << 18
 
 # How byte-level BPE files split a text into words, and the bytes that they write as themselves.
@@ -85,14 +86,17 @@ class Codec:
 
     def __init__(self, tables: tuple, labels: list[bytes], added: dict[str, int]) -> None:
         automaton = Automaton(*tables)
+
+        def packed_ids(word: str) -> bytes:
+            ids = [added[word]] if word in added else automaton.encode(word.encode())
+            return array("i", ids).tobytes()
+
         self._labels = pa.array([*labels, b""], pa.binary())
         self._added = added
         self._words = _word_pattern().findall
         longest_first = sorted(added, key=len, reverse=True)
         self._split_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
-        self._encode_word = lru_cache(REMEMBERED_WORDS)(
-            lambda word: [added[word]] if word in added else automaton.encode(word.encode())
-        )
+        self._encode_word = lru_cache(REMEMBERED_WORDS)(packed_ids)
         self.token_bytes = np.array(list(map(len, labels)), np.int32)
 
     def _split(self, text: str) -> list[str]:
@@ -106,7 +110,7 @@ class Codec:
         data, bounds = arrays.text_bytes(stretches)
         texts = [data.tobytes()] if at_space else stretches.to_pylist()
         words = chain.from_iterable(self._split(text.decode()) for text in texts)
-        ids = np.fromiter(chain.from_iterable(map(self._encode_word, words)), np.int32)
+        ids = np.frombuffer(b"".join(map(self._encode_word, words)), np.int32)
         return arrays.list_array(ids, np.searchsorted(self.byte_bounds(ids), bounds))
 
     def byte_bounds(self, ids: np.ndarray) -> np.ndarray:
