@@ -26,7 +26,8 @@ from dockroutes.storage.scratch import materialize
 
 Records = dict[str, np.ndarray]
 
-RECORDS_AT_ONCE = 1 << 20
+# Settling takes about six times the memory of the records themselves.
+BYTES_AT_ONCE = 1 << 24
 PASSES = 2
 # What a task sends depends on the order of its rows. Should a repeated task send something else,
 # these settings make Spark repeat all its readers instead of mixing the two attempts.
@@ -98,12 +99,13 @@ def sieve(
     Its high half picks the bucket, so the layout may keep only the low half. The rows are read
     once per pass, for a share of the keys, and only one pass's shuffle is on disk at a time.
     """
-    buckets = bucket_count(rows.sparkSession, expected // passes, RECORDS_AT_ONCE)
+    at_once = BYTES_AT_ONCE // sum(np.dtype(kind).itemsize for kind in layout.values())
+    buckets = bucket_count(rows.sparkSession, expected // passes, at_once)
 
     def deal(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = records_of(batches)
         own = (take(part, np.flatnonzero(part["key"] % passes == share)) for part in parts)
-        for records in _gathered(own, RECORDS_AT_ONCE):
+        for records in _gathered(own, at_once):
             decided, pending = settle(records)
             home = (pending["key"] >> 32 & 0xFFFFFFFF) % buckets
             evenly = np.linspace(0, buckets, len(decided["key"]), endpoint=False, dtype=np.int64)

@@ -56,7 +56,7 @@ def awkward_rows():
 @pytest.mark.parametrize("width, percent", [(4, 85), (1, 50), (5, 100)])
 def test_groups_equal_those_from_all_pairs(spark, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard, "SMALL_BLOCK_SETS", 2)
-    monkeypatch.setattr(sieve, "RECORDS_AT_ONCE", 5000)
+    monkeypatch.setattr(sieve, "BYTES_AT_ONCE", 80_000)
     monkeypatch.setattr(arrays, "PIECE_BYTES", 5000)
     rows = awkward_rows()
     found = jaccard.similarity_groups(documents(spark, rows), width, percent / 100)

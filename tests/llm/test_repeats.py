@@ -47,7 +47,7 @@ def awkward_rows():
 @pytest.mark.parametrize("length, per_trigger", [(50, 1000), (50, 5), (13, 40)])
 def test_removed_bytes_equal_those_from_all_strings(spark, monkeypatch, length, per_trigger):
     monkeypatch.setattr(repeats, "MAX_SORTED_PER_TRIGGER", per_trigger)
-    monkeypatch.setattr(sieve, "RECORDS_AT_ONCE", 1500)
+    monkeypatch.setattr(sieve, "BYTES_AT_ONCE", 46_500)
     monkeypatch.setattr(arrays, "PIECE_BYTES", 1001)
     rows = awkward_rows()
     found = repeats.cut_repeats(documents(spark, rows), length).collect()
