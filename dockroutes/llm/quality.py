@@ -7,7 +7,7 @@ code keep its symbols; unlike a fixed percentile, it rejects nothing from a sour
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -47,8 +47,40 @@ SIGNALS = (
 )
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words stand in a window that the text has more than once."""
+def _twinned(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array whose key a neighbour has too."""
+
+    def has_twin(entry: Column, i: Column) -> Column:
+        return key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+    return F.filter(ordered, has_twin)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A 32-bit hash of each window of words. The runs hashed double in length with every step."""
+
+    def widened(step: int, hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - step, F.lit(0))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, step + 1, count)
+        return F.zip_with(*halves, lambda left, right: left.bitwiseXOR(F.shiftleft(right, step)))
+
+    hashes, width = F.transform(words, lambda word: F.hash(word)), 1
+    while width < WINDOW_WORDS:
+        step = min(width, WINDOW_WORDS - width)
+        hashes, width = let(hashes, partial(widened, step)), width + step
+    return hashes
+
+
+def _repeat_words(words: Column, hashes: Column) -> Column:
+    """How many words stand in a window that the text has more than once.
+
+    Only windows that share a hash are spelt out and compared, so a collision changes nothing.
+    """
+
+    def spelt(place: Column) -> Column:
+        start = place.bitwiseAND(0x7FFFFFFF).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def reach(start: Column, i: Column) -> Column:
@@ -56,29 +88,22 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, reach), F.lit(0), lambda total, part: total + part)
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(place: Column, i: Column) -> Column:
-            return place.window.isin(F.get(ordered, i - 1).window, F.get(ordered, i + 1).window)
-
-        return let(F.sort_array(F.filter(ordered, has_twin).start), covered)
+    # A place is sorted as one number: its hash in the high half, its start in the low.
+    places = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
+    suspects = let(F.sort_array(places), partial(_twinned, key=lambda at: F.shiftright(at, 32)))
+    windows = F.sort_array(F.transform(suspects, spelt))
+    repeated = let(windows, partial(_twinned, key=lambda entry: entry.window))
+    all_different = F.size(F.array_distinct(hashes)) == F.size(hashes)
+    return F.when(all_different, 0).otherwise(let(F.sort_array(repeated.start), covered))
 
-    def counted(windows: Column) -> Column:
-        places = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        all_different = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_different, 0).otherwise(let(F.sort_array(places), repeated))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS)))
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, counted)).otherwise(0)
-
-
-def _measures(text: Column, words: Column, lines: Column) -> Column:
+def _measures(text: Column, words: Column, lines: Column, hashes: Column) -> Column:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeat_words(words),
+        "n_repeat_words": _repeat_words(words, hashes),
         "n_lines": F.size(lines),
         "n_digits": F.regexp_count(text, F.lit("[0-9]")),
         "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
@@ -99,13 +124,19 @@ def measure(docs: DataFrame) -> DataFrame:
     rules fail a text of fewer than 20 words, null and empty ones included, or one with more than
     30% of its words in windows of eight words that it repeats.
     """
-    text = or_empty("text")
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = let(words, lambda bound: let(lines, partial(_measures, text, bound)))
+    text, words = or_empty("text"), F.col("words")
+    split = docs.select(
+        F.struct(*_identity(docs)).alias("identity"),
+        text.alias("text"),
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+    )
+    counts = _measures(F.col("text"), words, F.col("lines"), F.col("hashes"))
+    counted = split.withColumn("hashes", _window_hashes(words)).withColumn("counts", counts)
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * n_repeats > MAX_REPEAT_PERCENT * n_words)
-    return docs.select(*_identity(docs), fields_of(counts)).withColumn("base_failed", failed)
+    measured = counted.select("identity.*", fields_of(F.col("counts")))
+    return measured.withColumn("base_failed", failed)
 
 
 def _ratio(signal: Signal) -> Column:

@@ -27,6 +27,18 @@ def test_measures_of_odd_and_repetitive_texts_match_the_sql(spark):
     assert_matches(quality.measure(documents(spark, rows)), rows, queries.QUALITY_MEASURES_SQL)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    hashes_of = quality._window_hashes
+    monkeypatch.setattr(
+        quality, "_window_hashes", lambda words: F.transform(hashes_of(words), lambda one: one % 2)
+    )
+    draw = random.Random(4)
+    chorus = prose(draw, 11)
+    rows = [(1, prose(draw, 300)), (2, f"{chorus} {prose(draw, 50)} {chorus}")]
+    measured = quality.measure(documents(spark, rows))
+    assert_same_rows(measured.select("doc_id", "n_repeat_words"), [(1, 0), (2, 22)])
+
+
 def test_sketches_merge_exactly_and_keep_their_relative_error(spark):
     values = np.append(np.random.default_rng(2).lognormal(0, 3, 5000), [0.0] * 1000)
     keyed = [(n % 7, x) for n, x in enumerate(values.tolist())]
