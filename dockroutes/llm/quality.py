@@ -111,22 +111,17 @@ def _measures(text: Column, words: Column, lines: Column, hashes: Column) -> Col
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _identity(docs: DataFrame) -> list[Column]:
-    """All that a row's verdict depends on."""
-    text_hash = F.xxhash64(or_empty(docs["text"])).alias("text_hash")
-    return [docs["doc_id"], text_hash, docs["lang"], docs["source"]]
-
-
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, *carried: Column) -> DataFrame:
     """Every row's ``doc_id``, ``text_hash``, ``lang``, ``source``, counts and ``base_failed``.
 
     Words are runs of anything but ASCII white space, and only lines with a word count. The base
     rules fail a text of fewer than 20 words, null and empty ones included, or one with more than
-    30% of its words in windows of eight words that it repeats.
+    30% of its words in windows of eight words that it repeats. ``carried`` columns are passed on.
     """
     text, words = or_empty("text"), F.col("words")
+    text_hash = F.xxhash64(text).alias("text_hash")
     split = docs.select(
-        F.struct(*_identity(docs)).alias("identity"),
+        F.struct("doc_id", text_hash, "lang", "source", *carried).alias("identity"),
         text.alias("text"),
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
@@ -149,7 +144,9 @@ def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) ->
     A text counts once in its group, so no flood of copies can make itself the norm.
     """
     ratios = F.create_map(*(part for s in signals for part in (F.lit(s.name), _ratio(s))))
-    texts = measured.where(~F.col("base_failed")).drop("doc_id").distinct()
+    counts = sorted({name for signal in signals for name in (signal.measure, signal.per)})
+    passed = measured.where(~F.col("base_failed"))
+    texts = passed.select("text_hash", "lang", "source", *counts).distinct()
     values = texts.select("lang", "source", F.explode(ratios).alias("signal", "ratio"))
     return quantiles.sketch(values.dropna(subset="ratio"), ["lang", "source", "signal"], "ratio")
 
@@ -188,6 +185,20 @@ def _is_far_out(signal: Signal, spreads: float) -> Column:
     return too_high | too_low if signal.two_sided else too_high
 
 
+def _judged(
+    measures: DataFrame, signals: Sequence[Signal], spreads: float, min_texts: int
+) -> DataFrame:
+    measured = materialize(measures)
+    sketches = materialize(sketch_signals(measured, signals))
+    limits = materialize(group_quartiles(sketches, min_texts))
+    far_out = F.array(*(F.when(_is_far_out(signal, spreads), signal.name) for signal in signals))
+    return (
+        measured.join(limits, F.struct("lang", "source") == F.col("group"), "left")
+        .select(*measured.columns, F.array_compact(far_out).alias("far_out"))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("far_out") == 0))
+    )
+
+
 def judge_quality(
     docs: DataFrame,
     signals: Sequence[Signal] = SIGNALS,
@@ -200,20 +211,19 @@ def judge_quality(
     ``spreads`` interquartile ranges, or the signal's margin if that is more, beyond the quartile.
     A value exactly on a limit stays.
     """
-    measured = materialize(measure(docs))
-    sketches = materialize(sketch_signals(measured, signals))
-    limits = materialize(group_quartiles(sketches, min_texts))
-    far_out = F.array(*(F.when(_is_far_out(signal, spreads), signal.name) for signal in signals))
-    return (
-        measured.join(limits, F.struct("lang", "source") == F.col("group"), "left")
-        .select(*measured.columns, F.array_compact(far_out).alias("far_out"))
-        .withColumn("kept", ~F.col("base_failed") & (F.size("far_out") == 0))
-    )
+    return _judged(measure(docs), signals, spreads, min_texts)
 
 
-def without_junk(docs: DataFrame, **options: object) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, given these options. Repeated rows fare alike."""
-    rejected = judge_quality(docs, **options).where(~F.col("kept"))
-    key = F.struct("doc_id", "text_hash", "lang", "source")
-    keys = materialize(rejected.select(key.alias("key")))
-    return docs.join(keys, F.struct(*_identity(docs)) == keys["key"], "left_anti")
+def without_junk(
+    docs: DataFrame,
+    signals: Sequence[Signal] = SIGNALS,
+    spreads: float = SPREADS,
+    min_texts: int = MIN_GROUP_TEXTS,
+) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps. Repeated rows fare alike.
+
+    Each row is stored beside its measures and then meets only the limits, one row per group. As
+    long as Spark finds those small enough to broadcast, no text is shuffled.
+    """
+    judged = _judged(measure(docs, F.struct("*").alias("row")), signals, spreads, min_texts)
+    return judged.where("kept").select("row.*")

@@ -76,6 +76,17 @@ def test_limits_follow_the_group_and_small_groups_borrow_theirs(spark):
     assert_same_rows(kept.select(docs.columns[:4]), usual + judged[::3])
 
 
+def test_the_filter_shuffles_no_text_and_passes_on_columns_of_any_name_and_type(spark):
+    draw = random.Random(5)
+    clean = [(n, prose(draw, 40), "en", "news") for n in range(30)]
+    extras = {name: F.lit(None) for name in ("identity", "lines", "hashes", "counts")}
+    docs = documents(spark, [*clean, (30, "short", "en", "news")]).withColumns(extras)
+    kept = quality.without_junk(docs)
+    assert "partitioning" not in plan_of(kept)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select(docs.columns[:4]), clean)
+
+
 def test_the_query_matches_the_sql_and_the_labels_it_never_saw(spark):
     verdicts = queries.quality_verdicts(spark, data_dir("sf0.01"))
     assert_matches(verdicts, sample_rows("documents"), queries.QUALITY_MEASURES_SQL)
